@@ -14,7 +14,9 @@ from tripmart.functions.exact import amount, exact_ratio, hundredths
 from tripmart.functions.labels import payment_label
 from tripmart.operators.rules import DROPOFF, PICKUP
 
-_ONE = F.lit(1)
+def _rows():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _money_sums(*names: str) -> list:
@@ -24,7 +26,7 @@ def _money_sums(*names: str) -> list:
 def hourly_sums(silver: DataFrame) -> DataFrame:
     """Exact sums of validated trips per pickup date and hour (the mergeable part)."""
     return silver.groupBy("pickup_date", "pickup_hour", "pickup_dow").agg(
-        F.count(_ONE).alias("trip_count"),
+        _rows().alias("trip_count"),
         *_money_sums("fare_amount", "trip_distance", "total_amount"),
         F.sum(whole_seconds(PICKUP, DROPOFF)).alias("seconds"),
     )
@@ -57,7 +59,7 @@ def zone_sums(silver: DataFrame, *keys: str) -> DataFrame:
     zone list; the trips themselves are never joined.
     """
     return silver.groupBy("pulocationid", *keys).agg(
-        F.count(_ONE).alias("trips"),
+        _rows().alias("trips"),
         *_money_sums("fare_amount", "tip_amount", "trip_distance", "total_amount"),
         F.count("tip_amount").alias("tips_n"),
     )
@@ -101,7 +103,7 @@ def gold_payment_analysis(silver: DataFrame) -> DataFrame:
     The share of trips uses a total over the aggregated rows (one per payment code).
     """
     agg = silver.groupBy("payment_type").agg(
-        F.count(_ONE).alias("trips"),
+        _rows().alias("trips"),
         *_money_sums("fare_amount", "tip_amount", "total_amount"),
         F.count("tip_amount").alias("tips_n"),
     )

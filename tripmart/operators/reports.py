@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tripmart.config import MonthConfig, Period
 from tripmart.functions.exact import amount, exact_ratio, hundredths
 
-_ONE = F.lit(1)
+def _rows():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 
 def _hour_totals(hourly: DataFrame, *keys) -> DataFrame:
@@ -55,7 +57,7 @@ def day_type(dow) -> F.Column:
 def weekday_weekend_demand(hourly: DataFrame) -> DataFrame:
     """Mean trips per existing hourly row, by weekday/weekend and hour of day."""
     t = hourly.groupBy(day_type("pickup_dow").alias("day_type"), "pickup_hour").agg(
-        F.sum("trip_count").alias("trips"), F.count(_ONE).alias("rows")
+        F.sum("trip_count").alias("trips"), _rows().alias("rows")
     )
     return t.select(
         "day_type", F.col("pickup_hour").cast("int"), exact_ratio("trips", "rows", 0).alias("avg_trips")
@@ -65,7 +67,7 @@ def weekday_weekend_demand(hourly: DataFrame) -> DataFrame:
 def demand_by_hour_from_silver(silver: DataFrame) -> DataFrame:
     """Hourly trips and revenue straight from validated trips (same values as from the hourly table)."""
     t = silver.groupBy("pickup_hour").agg(
-        F.count(_ONE).alias("trips"), F.sum(hundredths("total_amount")).alias("revenue_h")
+        _rows().alias("trips"), F.sum(hundredths("total_amount")).alias("revenue_h")
     )
     return t.select(
         F.col("pickup_hour").cast("int"),
@@ -158,7 +160,7 @@ def tip_rate_by_hour(silver: DataFrame, payment_type: int = 1) -> DataFrame:
         silver.filter(F.col("payment_type") == payment_type)
         .groupBy("pickup_hour")
         .agg(
-            F.count(_ONE).alias("trips"),
+            _rows().alias("trips"),
             F.count("tip_amount").alias("tips_n"),
             F.sum(hundredths("tip_amount")).alias("tip_h"),
             F.sum(hundredths("fare_amount")).alias("fare_h"),
@@ -179,8 +181,8 @@ def month_over_month_demand(
 
     Each side is aggregated to 24 rows before the full outer join on the hour.
     """
-    cur = current.groupBy("pickup_hour").agg(F.count(_ONE).alias("current_trips"))
-    old = prior.groupBy("pickup_hour").agg(F.count(_ONE).alias("prior_trips"))
+    cur = current.groupBy("pickup_hour").agg(_rows().alias("current_trips"))
+    old = prior.groupBy("pickup_hour").agg(_rows().alias("prior_trips"))
     j = old.join(cur, "pickup_hour", "full_outer")
     p = F.coalesce(F.col("prior_trips"), F.lit(0))
     c = F.coalesce(F.col("current_trips"), F.lit(0))
@@ -201,7 +203,7 @@ def approx_fare_quantiles_by_hour(silver: DataFrame, accuracy: int = 10000) -> D
     every task like a sum does and a busy hour never lands on one task as raw values.
     """
     t = silver.groupBy("pickup_hour").agg(
-        F.count(_ONE).alias("trips"),
+        _rows().alias("trips"),
         F.percentile_approx("fare_amount", [0.5, 0.9], accuracy).alias("q"),
     )
     return t.select(
@@ -215,7 +217,7 @@ def approx_fare_quantiles_by_hour(silver: DataFrame, accuracy: int = 10000) -> D
 def approx_trip_minutes_by_zone(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile trip minutes per pickup zone."""
     t = silver.groupBy("pulocationid").agg(
-        F.count(_ONE).alias("trips"),
+        _rows().alias("trips"),
         F.percentile_approx("trip_minutes", [0.5, 0.9], accuracy).alias("q"),
     )
     return t.select(

@@ -18,7 +18,9 @@ from tripmart.operators.gold import with_zone_names, zone_sums
 from tripmart.operators.reports import period_label
 from tripmart.operators.rules import PICKUP
 
-_ONE = F.lit(1)
+def _rows():
+    """Row count of a group."""
+    return F.count(F.lit(1))
 
 # Lookup tables up to this many rows are broadcast to every task when labelling trips.
 BROADCAST_LOOKUP_MAX_ROWS = 100_000
@@ -122,7 +124,7 @@ def card_tipping_by_zone(
 def zone_hour_demand(silver: DataFrame) -> DataFrame:
     """Trips and revenue per pickup zone and hour of day."""
     t = silver.groupBy("pulocationid", "pickup_hour").agg(
-        F.count(_ONE).alias("trips"), F.sum(hundredths("total_amount")).alias("rev_h")
+        _rows().alias("trips"), F.sum(hundredths("total_amount")).alias("rev_h")
     )
     return t.select(
         F.col("pulocationid").cast("int").alias("location_id"),
@@ -147,7 +149,7 @@ def top_zones_per_borough(zone_perf: DataFrame, k: int = 3) -> DataFrame:
 def od_zone_flows(silver: DataFrame) -> DataFrame:
     """Origin-destination matrix: trips, revenue and mean distance per ordered zone pair."""
     t = silver.groupBy("pulocationid", "dolocationid").agg(
-        F.count(_ONE).alias("trips"),
+        _rows().alias("trips"),
         F.sum(hundredths("total_amount")).alias("rev_h"),
         F.sum(hundredths("trip_distance")).alias("dist_h"),
     )
@@ -165,7 +167,7 @@ def airport_share_by_hour(silver: DataFrame, members: tuple[int, ...] = AIRPORT_
     inside = F.col("pulocationid").isin(*members)
     rev = hundredths("total_amount")
     t = silver.groupBy("pickup_hour").agg(
-        F.count(_ONE).alias("trips"),
+        _rows().alias("trips"),
         F.count_if(inside).alias("air"),
         F.sum(rev).alias("rev_h"),
         F.sum(F.when(inside, rev).otherwise(0)).alias("air_rev_h"),
@@ -229,8 +231,8 @@ def before_after_by_borough(silver: DataFrame, zones: DataFrame, cfg: MonthConfi
 
 def lookup_join_coverage(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Per validated pickup id: lookup rows matching it, its trips, and trips an inner join carries."""
-    trips = silver.groupBy("pulocationid").agg(F.count(_ONE).alias("silver_trips"))
-    lookup = zones.groupBy(F.col("locationid").alias("pulocationid")).agg(F.count(_ONE).alias("lookup_rows"))
+    trips = silver.groupBy("pulocationid").agg(_rows().alias("silver_trips"))
+    lookup = zones.groupBy(F.col("locationid").alias("pulocationid")).agg(_rows().alias("lookup_rows"))
     j = trips.join(lookup, "pulocationid", "left")
     rows = F.coalesce(F.col("lookup_rows"), F.lit(0))
     return j.select(
@@ -276,7 +278,7 @@ def zone_window_sums(silver: DataFrame) -> DataFrame:
     """Exact trips and revenue per pickup zone and 15-minute window (the mergeable part)."""
     return silver.groupBy(
         F.col("pulocationid").alias("location_id"), quarter_hour_start(PICKUP).alias("window_start")
-    ).agg(F.count(_ONE).alias("trips"), F.sum(hundredths("total_amount")).alias("rev_h"))
+    ).agg(_rows().alias("trips"), F.sum(hundredths("total_amount")).alias("rev_h"))
 
 
 def finish_zone_windows(sums: DataFrame) -> DataFrame:

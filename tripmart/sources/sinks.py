@@ -42,7 +42,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Export a small report as one CSV file: header line, every field quoted, quotes doubled.
 
     Reports are bounded (at most one row per hour, zone or payment code), so they are
-    written by a single task, which keeps their row order in the file.
+    written by a single task, which keeps their row order in the file. Leading and trailing
+    spaces are kept, since zone names can end in one.
     """
     (
         df.coalesce(1)
@@ -50,6 +51,8 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -57,7 +60,12 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read an export written by :func:`export_csv`."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -128,7 +128,13 @@ def read_zone_lookup(spark: SparkSession, path: str, fmt: str | None = None) ->
     """
     fmt = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+        raw = (
+            spark.read.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
         raw = lower_names(raw)
         return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ZONE_LAYOUT.fields])
     return spark.read.schema(ZONE_LAYOUT).parquet(path)
