@@ -5,9 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-
 from tests.edge_rows import CASES, edge_trips, row, trips_frame
+from tripmart.functions.exact import exact_ratio
 from tripmart.operators import gold, quality, reports, split, zones
 
 CASE_REASON = {n: reason for n, _, reason, _ in CASES}
@@ -92,7 +91,7 @@ def test_exact_half_rounds_away_from_zero(spark):
     rows = [row({"fare_amount": 1.00}), row({"fare_amount": 1.01})]
     hourly = gold.gold_hourly_demand(split.silver_trips(trips_frame(spark, rows)))
     assert hourly.first().avg_fare == 1.01
-    neg = spark.createDataFrame([(-1005,)], "h bigint").select(gold.exact_ratio("h", F.lit(1000), 2).alias("v"))
+    neg = spark.createDataFrame([(-1005,)], "h bigint").select(exact_ratio("h", "1000", 2).alias("v"))
     assert neg.first().v == -1.01
 
 

@@ -1,21 +1,18 @@
-"""Calendar fields of zone-free pickup timestamps."""
+"""Calendar fields of zone-free pickup timestamps, as Spark SQL expression text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def iso_weekday(ts: Column | str) -> Column:
+def iso_weekday_sql(ts: str) -> str:
     """Day of week with Monday 1 .. Sunday 7 (``dayofweek`` would put Sunday first)."""
-    return F.weekday(ts) + 1
+    return f"(weekday({ts}) + 1)"
 
 
-def whole_seconds(start: Column | str, end: Column | str) -> Column:
+def whole_seconds_sql(start: str, end: str) -> str:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", start, end)
+    return f"timestampdiff(SECOND, {start}, {end})"
 
 
-def quarter_hour_start(ts: Column | str) -> Column:
+def quarter_hour_start_sql(ts: str) -> str:
     """The timestamp truncated down to a multiple of 15 minutes, keeping its type."""
-    return F.window(ts, "15 minutes").start
+    return f"window({ts}, '15 minutes').start"

@@ -8,6 +8,10 @@ and a quotient is rounded half away from zero with integer division:
 double. The division runs on ``decimal(38, 0)`` so that scaling a large sum cannot
 overflow a long; it is applied to aggregated rows, so its cost does not grow with the
 trip count.
+
+The helpers build Spark SQL expression text: each output column then costs one
+expression parse on the JVM side instead of one Python-to-JVM call per operator node.
+Arguments are SQL expressions too (usually column names).
 """
 
 from __future__ import annotations
@@ -15,44 +19,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
-_INF = float("inf")
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+_WIDE = "DECIMAL(38,0)"
 
 
-def hundredths(c: Column | str) -> Column:
+def hundredths_sql(x: str) -> str:
     """Whole hundredths of a two-decimal amount as ``bigint``; NULL for NULL, NaN or infinity."""
-    c = _col(c)
-    finite = ~F.isnan(c) & (F.abs(c) < F.lit(_INF))
-    return F.when(finite, F.round(c * 100).try_cast("bigint"))
+    return f"(CASE WHEN NOT isnan({x}) AND abs({x}) < double('inf') THEN try_cast(round({x} * 100) AS BIGINT) END)"
 
 
-def amount(h: Column | str) -> Column:
+def amount_sql(h: str) -> str:
     """An exact count of hundredths back as a double amount."""
-    return _col(h).cast("double") / 100.0
+    return f"(CAST({h} AS DOUBLE) / 100.0)"
 
 
-def exact_ratio(num: Column | str, den: Column | str, digits: int, scale: int = 1) -> Column:
+def ratio_sql(num: str, den: str, digits: int, scale: int = 1) -> str:
     """``scale * num / den`` rounded half away from zero to ``digits`` decimals, as a double.
 
-    ``num`` and ``den`` are integral columns. The result is NULL when either is NULL or
+    ``num`` and ``den`` are integral expressions. The result is NULL when either is NULL or
     ``den`` is zero.
     """
-    n = _col(num).cast(_WIDE) * F.lit(scale * 10**digits).cast(_WIDE)
-    d = _col(den).cast(_WIDE)
-    q = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
-    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    value = signed.cast("double") / float(10**digits) if digits else signed.cast("double")
-    return F.when(d != 0, value)
+    n = f"(CAST({num} AS {_WIDE}) * {scale * 10**digits})"
+    d = f"CAST({den} AS {_WIDE})"
+    q = f"((abs({n}) * 2 + abs({d})) div (abs({d}) * 2))"
+    signed = f"(CASE WHEN ({n} < 0) != ({d} < 0) THEN -{q} ELSE {q} END)"
+    value = f"(CAST({signed} AS DOUBLE) / {float(10**digits)})" if digits else f"CAST({signed} AS DOUBLE)"
+    return f"(CASE WHEN {d} != 0 THEN {value} END)"
 
 
-def rounded(x: Column | str, digits: int) -> Column:
-    """An exact value in hundredths (or any integral unit) rounded to fewer decimals.
+def hundredths(x: str) -> Column:
+    """Column form of :func:`hundredths_sql`."""
+    return F.expr(hundredths_sql(x))
 
-    ``x`` is already a double carrying at most two decimals, such as a stored total; it is
-    converted to hundredths first, then rounded half away from zero to ``digits``.
-    """
-    return exact_ratio(hundredths(x), F.lit(100), digits)
+
+def amount(h: str) -> Column:
+    """Column form of :func:`amount_sql`."""
+    return F.expr(amount_sql(h))
+
+
+def exact_ratio(num: str, den: str, digits: int, scale: int = 1) -> Column:
+    """Column form of :func:`ratio_sql`."""
+    return F.expr(ratio_sql(num, den, digits, scale))
+
+
+def sum_hundredths(x: str) -> Column:
+    """Exact sum of an amount column in hundredths."""
+    return F.expr(f"sum({hundredths_sql(x)})")

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tripmart.config import OTHER_PAYMENT_LABEL, PAYMENT_LABELS
 
 
-def payment_label(code: Column | str, labels: dict[int, str] | None = None) -> Column:
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def payment_label_sql(code: str, labels: dict[int, str] | None = None) -> str:
     """Label of a payment code; unknown codes and NULL get the catch-all label."""
-    code = F.col(code) if isinstance(code, str) else code
     labels = PAYMENT_LABELS if labels is None else labels
-    expr = None
-    for key, text in labels.items():
-        expr = (F.when if expr is None else expr.when)(code == key, F.lit(text))
-    return expr.otherwise(F.lit(OTHER_PAYMENT_LABEL)) if expr is not None else F.lit(OTHER_PAYMENT_LABEL)
+    branches = " ".join(f"WHEN {k} THEN {sql_string(v)}" for k, v in labels.items())
+    return f"(CASE {code} {branches} ELSE {sql_string(OTHER_PAYMENT_LABEL)} END)"

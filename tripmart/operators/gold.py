@@ -6,44 +6,39 @@ whole seconds, and each mean or ratio is rounded half away from zero from those
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.calendar import whole_seconds
-from tripmart.functions.exact import amount, exact_ratio, hundredths
-from tripmart.functions.labels import payment_label
+from tripmart.functions.calendar import whole_seconds_sql
+from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
+from tripmart.functions.labels import payment_label_sql
 from tripmart.operators.rules import DROPOFF, PICKUP
 
-def _rows():
-    """Row count of a group."""
-    return F.count(F.lit(1))
 
-
-def _money_sums(*names: str) -> list:
-    return [F.sum(hundredths(n)).alias(f"{n}_h") for n in names]
+def _sums(*names: str) -> list:
+    return [F.expr(f"sum({hundredths_sql(n)}) AS {n}_h") for n in names]
 
 
 def hourly_sums(silver: DataFrame) -> DataFrame:
     """Exact sums of validated trips per pickup date and hour (the mergeable part)."""
     return silver.groupBy("pickup_date", "pickup_hour", "pickup_dow").agg(
-        _rows().alias("trip_count"),
-        *_money_sums("fare_amount", "trip_distance", "total_amount"),
-        F.sum(whole_seconds(PICKUP, DROPOFF)).alias("seconds"),
+        F.expr("count(1) AS trip_count"),
+        *_sums("fare_amount", "trip_distance", "total_amount"),
+        F.expr(f"sum({whole_seconds_sql(PICKUP, DROPOFF)}) AS seconds"),
     )
 
 
 def finish_hourly(sums: DataFrame) -> DataFrame:
     """Hourly sums turned into the published means and totals."""
-    n = F.col("trip_count")
-    return sums.select(
+    return sums.selectExpr(
         "pickup_date",
-        F.col("pickup_hour").cast("int"),
-        F.col("pickup_dow").cast("int"),
-        n.cast("bigint").alias("trip_count"),
-        exact_ratio("fare_amount_h", n * 100, 2).alias("avg_fare"),
-        exact_ratio("trip_distance_h", n * 100, 2).alias("avg_distance"),
-        exact_ratio("seconds", n * 60, 2).alias("avg_trip_minutes"),
-        amount("total_amount_h").alias("total_revenue"),
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(pickup_dow AS INT) AS pickup_dow",
+        "CAST(trip_count AS BIGINT) AS trip_count",
+        f"{ratio_sql('fare_amount_h', 'trip_count * 100', 2)} AS avg_fare",
+        f"{ratio_sql('trip_distance_h', 'trip_count * 100', 2)} AS avg_distance",
+        f"{ratio_sql('seconds', 'trip_count * 60', 2)} AS avg_trip_minutes",
+        f"{amount_sql('total_amount_h')} AS total_revenue",
     )
 
 
@@ -52,6 +47,9 @@ def gold_hourly_demand(silver: DataFrame) -> DataFrame:
     return finish_hourly(hourly_sums(silver))
 
 
+ZONE_MEASURES = ("trips", "fare_amount_h", "tip_amount_h", "trip_distance_h", "total_amount_h", "tips_n")
+
+
 def zone_sums(silver: DataFrame, *keys: str) -> DataFrame:
     """Exact per-pickup-zone sums of validated trips, one row per ``pulocationid`` and keys.
 
@@ -59,9 +57,9 @@ def zone_sums(silver: DataFrame, *keys: str) -> DataFrame:
     zone list; the trips themselves are never joined.
     """
     return silver.groupBy("pulocationid", *keys).agg(
-        _rows().alias("trips"),
-        *_money_sums("fare_amount", "tip_amount", "trip_distance", "total_amount"),
-        F.count("tip_amount").alias("tips_n"),
+        F.expr("count(1) AS trips"),
+        *_sums("fare_amount", "tip_amount", "trip_distance", "total_amount"),
+        F.expr("count(tip_amount) AS tips_n"),
     )
 
 
@@ -72,28 +70,25 @@ def with_zone_names(sums: DataFrame, zones: DataFrame, *keys: str) -> DataFrame:
     each of its (borough, zone) groups. The per-zone sums have a bounded row count (one per
     valid pickup id and key), which is what makes broadcasting them safe.
     """
-    lookup = zones.select(F.col("locationid").alias("pulocationid"), "borough", "zone")
+    lookup = zones.selectExpr("locationid AS pulocationid", "borough", "zone")
     joined = lookup.join(F.broadcast(sums), "pulocationid", "inner")
-    measures = ["trips", "fare_amount_h", "tip_amount_h", "trip_distance_h", "total_amount_h", "tips_n"]
     return joined.groupBy("borough", "zone", "pulocationid", *keys).agg(
-        *[F.sum(m).alias(m) for m in measures]
+        *[F.expr(f"sum({m}) AS {m}") for m in ZONE_MEASURES]
     )
 
 
 def gold_zone_performance(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Validated trips per pickup zone, with zone names from the lookup (inner join)."""
-    g = with_zone_names(zone_sums(silver), zones)
-    n = F.col("trips")
-    return g.select(
+    return with_zone_names(zone_sums(silver), zones).selectExpr(
         "borough",
         "zone",
-        F.col("pulocationid").cast("int").alias("location_id"),
-        n.cast("bigint").alias("trip_count"),
-        amount("total_amount_h").alias("total_revenue"),
-        exact_ratio("fare_amount_h", n * 100, 2).alias("avg_fare"),
-        exact_ratio("tip_amount_h", F.col("tips_n") * 100, 2).alias("avg_tip"),
-        exact_ratio("trip_distance_h", n * 100, 2).alias("avg_distance"),
-        exact_ratio("total_amount_h", n * 100, 2).alias("revenue_per_trip"),
+        "CAST(pulocationid AS INT) AS location_id",
+        "CAST(trips AS BIGINT) AS trip_count",
+        f"{amount_sql('total_amount_h')} AS total_revenue",
+        f"{ratio_sql('fare_amount_h', 'trips * 100', 2)} AS avg_fare",
+        f"{ratio_sql('tip_amount_h', 'tips_n * 100', 2)} AS avg_tip",
+        f"{ratio_sql('trip_distance_h', 'trips * 100', 2)} AS avg_distance",
+        f"{ratio_sql('total_amount_h', 'trips * 100', 2)} AS revenue_per_trip",
     )
 
 
@@ -103,19 +98,17 @@ def gold_payment_analysis(silver: DataFrame) -> DataFrame:
     The share of trips uses a total over the aggregated rows (one per payment code).
     """
     agg = silver.groupBy("payment_type").agg(
-        _rows().alias("trips"),
-        *_money_sums("fare_amount", "tip_amount", "total_amount"),
-        F.count("tip_amount").alias("tips_n"),
+        F.expr("count(1) AS trips"),
+        *_sums("fare_amount", "tip_amount", "total_amount"),
+        F.expr("count(tip_amount) AS tips_n"),
     )
-    n = F.col("trips")
-    everyone = F.sum("trips").over(Window.partitionBy())
-    return agg.select(
-        F.col("payment_type").cast("bigint"),
-        payment_label("payment_type").alias("payment_label"),
-        n.cast("bigint").alias("trip_count"),
-        exact_ratio(n, everyone, 2, scale=100).alias("pct_of_trips"),
-        exact_ratio("fare_amount_h", n * 100, 2).alias("avg_fare"),
-        exact_ratio("tip_amount_h", F.col("tips_n") * 100, 2).alias("avg_tip"),
-        exact_ratio("tip_amount_h", "fare_amount_h", 2, scale=100).alias("tip_pct_of_fare"),
-        amount("total_amount_h").alias("total_revenue"),
+    return agg.selectExpr(
+        "CAST(payment_type AS BIGINT) AS payment_type",
+        f"{payment_label_sql('payment_type')} AS payment_label",
+        "CAST(trips AS BIGINT) AS trip_count",
+        f"{ratio_sql('trips', 'sum(trips) OVER ()', 2, 100)} AS pct_of_trips",
+        f"{ratio_sql('fare_amount_h', 'trips * 100', 2)} AS avg_fare",
+        f"{ratio_sql('tip_amount_h', 'tips_n * 100', 2)} AS avg_tip",
+        f"{ratio_sql('tip_amount_h', 'fare_amount_h', 2, 100)} AS tip_pct_of_fare",
+        f"{amount_sql('total_amount_h')} AS total_revenue",
     )

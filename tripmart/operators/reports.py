@@ -8,149 +8,139 @@ partition only ever run over aggregated rows (24 hours, a few payment codes).
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.config import MonthConfig, Period
-from tripmart.functions.exact import amount, exact_ratio, hundredths
-
-def _rows():
-    """Row count of a group."""
-    return F.count(F.lit(1))
+from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
+from tripmart.functions.labels import sql_string
 
 
-def _hour_totals(hourly: DataFrame, *keys) -> DataFrame:
+def _hour_totals(hourly: DataFrame, *keys: str) -> DataFrame:
     return hourly.groupBy(*keys).agg(
-        F.sum("trip_count").alias("trips"),
-        F.sum(hundredths("total_revenue")).alias("revenue_h"),
+        F.expr("sum(trip_count) AS trips"), F.expr(f"sum({hundredths_sql('total_revenue')}) AS revenue_h")
     )
 
 
 def demand_by_hour(hourly: DataFrame, days: int = 31) -> DataFrame:
     """Per hour of day: trips, trips per calendar day of the period, revenue, revenue per trip."""
-    t = _hour_totals(hourly, "pickup_hour")
-    return t.select(
-        F.col("pickup_hour").cast("int"),
-        F.col("trips").cast("bigint").alias("total_trips"),
-        exact_ratio("trips", F.lit(days), 0).alias("avg_trips_per_day"),
-        amount("revenue_h").alias("total_revenue"),
-        exact_ratio("revenue_h", F.col("trips") * 100, 2).alias("revenue_per_trip"),
+    return _hour_totals(hourly, "pickup_hour").selectExpr(
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(trips AS BIGINT) AS total_trips",
+        f"{ratio_sql('trips', str(days), 0)} AS avg_trips_per_day",
+        f"{amount_sql('revenue_h')} AS total_revenue",
+        f"{ratio_sql('revenue_h', 'trips * 100', 2)} AS revenue_per_trip",
     ).orderBy("pickup_hour")
 
 
 def hour_demand_rank(hourly: DataFrame) -> DataFrame:
     """Hours from busiest to quietest; tied hours share a rank and leave a gap."""
-    t = hourly.groupBy("pickup_hour").agg(F.sum("trip_count").cast("bigint").alias("total_trips"))
-    rank = F.rank().over(Window.orderBy(F.desc("total_trips")))
-    return t.select(
-        F.col("pickup_hour").cast("int"), "total_trips", rank.cast("int").alias("demand_rank")
+    t = hourly.groupBy("pickup_hour").agg(F.expr("CAST(sum(trip_count) AS BIGINT) AS total_trips"))
+    return t.selectExpr(
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "total_trips",
+        "CAST(rank() OVER (ORDER BY total_trips DESC) AS INT) AS demand_rank",
     ).orderBy("demand_rank", "pickup_hour")
 
 
-def day_type(dow) -> F.Column:
+def day_type_sql(dow: str) -> str:
     """'Weekend' for Saturday (6) and Sunday (7), else 'Weekday'."""
-    dow = F.col(dow) if isinstance(dow, str) else dow
-    return F.when(dow.isin(6, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
+    return f"(CASE WHEN {dow} IN (6, 7) THEN 'Weekend' ELSE 'Weekday' END)"
 
 
 def weekday_weekend_demand(hourly: DataFrame) -> DataFrame:
     """Mean trips per existing hourly row, by weekday/weekend and hour of day."""
-    t = hourly.groupBy(day_type("pickup_dow").alias("day_type"), "pickup_hour").agg(
-        F.sum("trip_count").alias("trips"), _rows().alias("rows")
+    t = hourly.groupBy(F.expr(day_type_sql("pickup_dow")).alias("day_type"), "pickup_hour").agg(
+        F.expr("sum(trip_count) AS trips"), F.expr("count(1) AS hourly_rows")
     )
-    return t.select(
-        "day_type", F.col("pickup_hour").cast("int"), exact_ratio("trips", "rows", 0).alias("avg_trips")
+    return t.selectExpr(
+        "day_type", "CAST(pickup_hour AS INT) AS pickup_hour", f"{ratio_sql('trips', 'hourly_rows', 0)} AS avg_trips"
     ).orderBy("day_type", "pickup_hour")
 
 
 def demand_by_hour_from_silver(silver: DataFrame) -> DataFrame:
     """Hourly trips and revenue straight from validated trips (same values as from the hourly table)."""
     t = silver.groupBy("pickup_hour").agg(
-        _rows().alias("trips"), F.sum(hundredths("total_amount")).alias("revenue_h")
+        F.expr("count(1) AS trips"), F.expr(f"sum({hundredths_sql('total_amount')}) AS revenue_h")
     )
-    return t.select(
-        F.col("pickup_hour").cast("int"),
-        F.col("trips").cast("bigint").alias("total_trips"),
-        amount("revenue_h").alias("total_revenue"),
+    return t.selectExpr(
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(trips AS BIGINT) AS total_trips",
+        f"{amount_sql('revenue_h')} AS total_revenue",
     ).orderBy("pickup_hour")
 
 
 def hour_band_share(hourly: DataFrame, first_hour: int = 15, last_hour: int = 21) -> DataFrame:
     """One row: trips starting within an inclusive band of hours and their share of all trips."""
-    band = F.col("pickup_hour").between(first_hour, last_hour)
-    t = hourly.select(
-        F.coalesce(F.sum(F.when(band, F.col("trip_count")).otherwise(0)), F.lit(0)).alias("band"),
-        F.coalesce(F.sum("trip_count"), F.lit(0)).alias("total"),
+    t = hourly.selectExpr(
+        f"coalesce(sum(CASE WHEN pickup_hour BETWEEN {first_hour} AND {last_hour} THEN trip_count ELSE 0 END), 0) AS band",
+        "coalesce(sum(trip_count), 0) AS total",
     )
-    return t.select(
-        F.col("band").cast("bigint").alias("band_trips"),
-        F.col("total").cast("bigint").alias("total_trips"),
-        exact_ratio("band", "total", 1, scale=100).alias("pct_of_trips"),
+    return t.selectExpr(
+        "CAST(band AS BIGINT) AS band_trips",
+        "CAST(total AS BIGINT) AS total_trips",
+        f"{ratio_sql('band', 'total', 1, 100)} AS pct_of_trips",
     )
 
 
 def peak_hours(by_hour: DataFrame) -> DataFrame:
     """One row: the busiest hour and the hour with the best revenue per trip; ties go early."""
-    h = F.col("pickup_hour")
-    busiest = F.struct(F.col("total_trips"), -h)
-    best = F.struct(F.col("revenue_per_trip"), -h)
-    return by_hour.select(
-        F.max_by(h, busiest).cast("int").alias("busiest_hour"),
-        F.max_by("total_trips", busiest).cast("bigint").alias("busiest_hour_trips"),
-        F.max_by(h, best).cast("int").alias("best_revenue_hour"),
-        F.max_by("revenue_per_trip", best).cast("double").alias("best_revenue_per_trip"),
+    busiest = "struct(total_trips, -pickup_hour)"
+    best = "struct(revenue_per_trip, -pickup_hour)"
+    return by_hour.selectExpr(
+        f"CAST(max_by(pickup_hour, {busiest}) AS INT) AS busiest_hour",
+        f"CAST(max_by(total_trips, {busiest}) AS BIGINT) AS busiest_hour_trips",
+        f"CAST(max_by(pickup_hour, {best}) AS INT) AS best_revenue_hour",
+        f"CAST(max_by(revenue_per_trip, {best}) AS DOUBLE) AS best_revenue_per_trip",
     )
 
 
 def daily_demand(hourly: DataFrame) -> DataFrame:
     """Trips and revenue per pickup date."""
-    t = _hour_totals(hourly, "pickup_date", "pickup_dow")
-    return t.select(
+    return _hour_totals(hourly, "pickup_date", "pickup_dow").selectExpr(
         "pickup_date",
-        F.col("pickup_dow").cast("int"),
-        F.col("trips").cast("bigint").alias("trips"),
-        amount("revenue_h").alias("total_revenue"),
-        exact_ratio("revenue_h", F.col("trips") * 100, 2).alias("revenue_per_trip"),
+        "CAST(pickup_dow AS INT) AS pickup_dow",
+        "CAST(trips AS BIGINT) AS trips",
+        f"{amount_sql('revenue_h')} AS total_revenue",
+        f"{ratio_sql('revenue_h', 'trips * 100', 2)} AS revenue_per_trip",
     ).orderBy("pickup_date")
 
 
-def period_label(date_col, cfg: MonthConfig = MonthConfig()) -> F.Column:
+def period_label_sql(date_col: str, cfg: MonthConfig = MonthConfig()) -> str:
     """Before/after label of a pickup date; the cut date itself is after."""
-    d = F.col(date_col) if isinstance(date_col, str) else date_col
-    return F.when(d < F.lit(cfg.cut_date), F.lit(cfg.before_label)).otherwise(F.lit(cfg.after_label))
+    return (
+        f"(CASE WHEN {date_col} < DATE '{cfg.cut_date.isoformat()}' THEN {sql_string(cfg.before_label)}"
+        f" ELSE {sql_string(cfg.after_label)} END)"
+    )
 
 
 def before_after_comparison(hourly: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:
     """Trips per observed day and revenue per trip before and after the cut date."""
-    t = hourly.groupBy(period_label("pickup_date", cfg).alias("period")).agg(
-        F.count_distinct("pickup_date").alias("days"),
-        F.sum("trip_count").alias("trips"),
-        F.sum(hundredths("total_revenue")).alias("revenue_h"),
+    t = hourly.groupBy(F.expr(period_label_sql("pickup_date", cfg)).alias("period")).agg(
+        F.expr("count(DISTINCT pickup_date) AS days"),
+        F.expr("sum(trip_count) AS trips"),
+        F.expr(f"sum({hundredths_sql('total_revenue')}) AS revenue_h"),
     )
-    return t.select(
+    return t.selectExpr(
         "period",
-        F.col("days").cast("bigint"),
-        F.col("trips").cast("bigint"),
-        exact_ratio("trips", "days", 0).alias("trips_per_day"),
-        exact_ratio("revenue_h", F.col("trips") * 100, 2).alias("revenue_per_trip"),
+        "CAST(days AS BIGINT) AS days",
+        "CAST(trips AS BIGINT) AS trips",
+        f"{ratio_sql('trips', 'days', 0)} AS trips_per_day",
+        f"{ratio_sql('revenue_h', 'trips * 100', 2)} AS revenue_per_trip",
     )
 
 
 def dow_hour_demand(hourly: DataFrame, period: Period = Period.month(2025, 1)) -> DataFrame:
     """Trips per weekday and hour, averaged over that weekday's calendar dates in the period."""
-    counts = period.weekday_counts()
-    dow = F.col("pickup_dow")
-    calendar_days = None
-    for d, n in counts.items():
-        calendar_days = (F.when if calendar_days is None else calendar_days.when)(dow == d, F.lit(n))
-    t = hourly.groupBy("pickup_dow", "pickup_hour").agg(F.sum("trip_count").alias("trips"))
-    return t.select(
-        F.col("pickup_dow").cast("int"),
-        F.col("pickup_hour").cast("int"),
-        F.col("trips").cast("bigint"),
-        calendar_days.cast("bigint").alias("calendar_days"),
-        exact_ratio("trips", calendar_days, 0).alias("avg_trips_per_day"),
+    branches = " ".join(f"WHEN {d} THEN {n}" for d, n in period.weekday_counts().items())
+    calendar_days = f"(CASE pickup_dow {branches} END)"
+    t = hourly.groupBy("pickup_dow", "pickup_hour").agg(F.expr("sum(trip_count) AS trips"))
+    return t.selectExpr(
+        "CAST(pickup_dow AS INT) AS pickup_dow",
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(trips AS BIGINT) AS trips",
+        f"CAST({calendar_days} AS BIGINT) AS calendar_days",
+        f"{ratio_sql('trips', calendar_days, 0)} AS avg_trips_per_day",
     ).orderBy("pickup_dow", "pickup_hour")
 
 
@@ -160,17 +150,17 @@ def tip_rate_by_hour(silver: DataFrame, payment_type: int = 1) -> DataFrame:
         silver.filter(F.col("payment_type") == payment_type)
         .groupBy("pickup_hour")
         .agg(
-            _rows().alias("trips"),
-            F.count("tip_amount").alias("tips_n"),
-            F.sum(hundredths("tip_amount")).alias("tip_h"),
-            F.sum(hundredths("fare_amount")).alias("fare_h"),
+            F.expr("count(1) AS trips"),
+            F.expr("count(tip_amount) AS tips_n"),
+            F.expr(f"sum({hundredths_sql('tip_amount')}) AS tip_h"),
+            F.expr(f"sum({hundredths_sql('fare_amount')}) AS fare_h"),
         )
     )
-    return t.select(
-        F.col("pickup_hour").cast("int"),
-        F.col("trips").cast("bigint").alias("card_trips"),
-        exact_ratio("tip_h", F.col("tips_n") * 100, 2).alias("avg_tip"),
-        exact_ratio("tip_h", "fare_h", 2, scale=100).alias("tip_pct_of_fare"),
+    return t.selectExpr(
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(trips AS BIGINT) AS card_trips",
+        f"{ratio_sql('tip_h', 'tips_n * 100', 2)} AS avg_tip",
+        f"{ratio_sql('tip_h', 'fare_h', 2, 100)} AS tip_pct_of_fare",
     ).orderBy("pickup_hour")
 
 
@@ -181,18 +171,18 @@ def month_over_month_demand(
 
     Each side is aggregated to 24 rows before the full outer join on the hour.
     """
-    cur = current.groupBy("pickup_hour").agg(_rows().alias("current_trips"))
-    old = prior.groupBy("pickup_hour").agg(_rows().alias("prior_trips"))
-    j = old.join(cur, "pickup_hour", "full_outer")
-    p = F.coalesce(F.col("prior_trips"), F.lit(0))
-    c = F.coalesce(F.col("current_trips"), F.lit(0))
-    return j.select(
-        F.col("pickup_hour").cast("int"),
-        p.cast("bigint").alias("prior_trips"),
-        c.cast("bigint").alias("current_trips"),
-        exact_ratio(p, F.lit(prior_days), 0).alias("prior_per_day"),
-        exact_ratio(c, F.lit(current_days), 0).alias("current_per_day"),
-        exact_ratio(c - p, p, 1, scale=100).alias("pct_change"),
+    cur = current.groupBy("pickup_hour").agg(F.expr("count(1) AS current_n"))
+    old = prior.groupBy("pickup_hour").agg(F.expr("count(1) AS prior_n"))
+    j = old.join(cur, "pickup_hour", "full_outer").selectExpr(
+        "pickup_hour", "coalesce(prior_n, 0) AS p", "coalesce(current_n, 0) AS c"
+    )
+    return j.selectExpr(
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(p AS BIGINT) AS prior_trips",
+        "CAST(c AS BIGINT) AS current_trips",
+        f"{ratio_sql('p', str(prior_days), 0)} AS prior_per_day",
+        f"{ratio_sql('c', str(current_days), 0)} AS current_per_day",
+        f"{ratio_sql('c - p', 'p', 1, 100)} AS pct_change",
     ).orderBy("pickup_hour")
 
 
@@ -203,34 +193,26 @@ def approx_fare_quantiles_by_hour(silver: DataFrame, accuracy: int = 10000) -> D
     every task like a sum does and a busy hour never lands on one task as raw values.
     """
     t = silver.groupBy("pickup_hour").agg(
-        _rows().alias("trips"),
-        F.percentile_approx("fare_amount", [0.5, 0.9], accuracy).alias("q"),
+        F.expr("count(1) AS trips"), F.expr(f"percentile_approx(fare_amount, array(0.5, 0.9), {accuracy}) AS q")
     )
-    return t.select(
-        F.col("pickup_hour").cast("int"),
-        F.col("trips").cast("bigint"),
-        F.col("q")[0].alias("fare_p50"),
-        F.col("q")[1].alias("fare_p90"),
+    return t.selectExpr(
+        "CAST(pickup_hour AS INT) AS pickup_hour", "CAST(trips AS BIGINT) AS trips", "q[0] AS fare_p50", "q[1] AS fare_p90"
     ).orderBy("pickup_hour")
 
 
 def approx_trip_minutes_by_zone(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile trip minutes per pickup zone."""
     t = silver.groupBy("pulocationid").agg(
-        _rows().alias("trips"),
-        F.percentile_approx("trip_minutes", [0.5, 0.9], accuracy).alias("q"),
+        F.expr("count(1) AS trips"), F.expr(f"percentile_approx(trip_minutes, array(0.5, 0.9), {accuracy}) AS q")
     )
-    return t.select(
-        F.col("pulocationid").cast("int").alias("location_id"),
-        F.col("trips").cast("bigint"),
-        F.col("q")[0].alias("minutes_p50"),
-        F.col("q")[1].alias("minutes_p90"),
+    return t.selectExpr(
+        "CAST(pulocationid AS INT) AS location_id",
+        "CAST(trips AS BIGINT) AS trips",
+        "q[0] AS minutes_p50",
+        "q[1] AS minutes_p90",
     ).orderBy("location_id")
 
 
 def payment_summary(payments: DataFrame) -> DataFrame:
     """The payment table, most used method first."""
     return payments.orderBy(F.desc("trip_count"), "payment_type")
-
-
-

@@ -11,6 +11,7 @@ With NULLs a rule has three outcomes, so each rule carries two predicates:
 
 A row can be neither, for example a NULL fare: it is rejected with the catch-all reason.
 Amounts must also be finite to be valid: NaN and infinity are treated like a missing value.
+Predicates are Spark SQL text, so a whole rule list becomes one parsed expression.
 """
 
 from __future__ import annotations
@@ -34,99 +35,91 @@ class Rule:
     """One quality rule: its rejection reason, its two predicates and its profile counters."""
 
     reason: str
-    valid: Column
-    fails: Column
-    counters: tuple[tuple[str, Column], ...]
+    valid: str
+    fails: str
+    counters: tuple[tuple[str, str], ...]
     in_overlap: bool = True
 
 
-def _ts(value) -> Column:
-    return F.lit(value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value} 00:00:00").cast(
-        "timestamp_ntz"
-    )
+def _ts(day) -> str:
+    return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
 
 
-def _positive(name: str, reason: str, counter: str) -> Rule:
-    c = F.col(name)
-    return Rule(
-        reason,
-        valid=(c > 0) & (c < F.lit(float("inf"))),
-        fails=c <= 0,
-        counters=((counter, c <= 0),),
-    )
-
-
-def period_bounds(cfg: MonthConfig) -> tuple[Column, Column]:
+def period_bounds(cfg: MonthConfig) -> tuple[str, str]:
     """The period as zone-free timestamp literals ``[start, end)``."""
     return _ts(cfg.period.start), _ts(cfg.period.end)
 
 
-def outside_period(cfg: MonthConfig, pickup: Column | None = None) -> Column:
+def outside_period_sql(cfg: MonthConfig, pickup: str = PICKUP) -> str:
     """TRUE when a non-null pickup lies outside the period."""
-    p = F.col(PICKUP) if pickup is None else pickup
     start, end = period_bounds(cfg)
-    return (p < start) | (p >= end)
+    return f"({pickup} < {start} OR {pickup} >= {end})"
+
+
+def _positive(column: str, reason: str) -> Rule:
+    fails = f"{column} <= 0"
+    return Rule(reason, valid=f"{column} > 0 AND {column} < double('inf')", fails=fails, counters=((reason, fails),))
 
 
 def trip_rules(cfg: MonthConfig = MonthConfig()) -> list[Rule]:
     """The rules in priority order; the first failing rule names the rejection."""
-    pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
     lo_p, hi_p = cfg.passengers
     lo_l, hi_l = cfg.location_ids
-    pax = F.col("passenger_count")
-    pu, do = F.col("pulocationid"), F.col("dolocationid")
     start, end = period_bounds(cfg)
-    bad_location = ~pu.between(lo_l, hi_l) | ~do.between(lo_l, hi_l)
-    bad_pax = pax.isNull() | (pax < lo_p) | (pax > hi_p)
+    bad_pax = f"passenger_count IS NULL OR passenger_count < {lo_p} OR passenger_count > {hi_p}"
+    bad_location = f"pulocationid NOT BETWEEN {lo_l} AND {hi_l} OR dolocationid NOT BETWEEN {lo_l} AND {hi_l}"
+    outside = outside_period_sql(cfg)
     return [
         Rule(
             "missing_timestamp",
-            valid=pickup.isNotNull() & dropoff.isNotNull(),
-            fails=pickup.isNull() | dropoff.isNull(),
-            counters=(("missing_pickup_ts", pickup.isNull()), ("missing_dropoff_ts", dropoff.isNull())),
+            valid=f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL",
+            fails=f"{PICKUP} IS NULL OR {DROPOFF} IS NULL",
+            counters=(("missing_pickup_ts", f"{PICKUP} IS NULL"), ("missing_dropoff_ts", f"{DROPOFF} IS NULL")),
             in_overlap=False,
         ),
         Rule(
             "invalid_time_order",
-            valid=dropoff > pickup,
-            fails=dropoff <= pickup,
-            counters=(("bad_time_order", dropoff <= pickup),),
+            valid=f"{DROPOFF} > {PICKUP}",
+            fails=f"{DROPOFF} <= {PICKUP}",
+            counters=(("bad_time_order", f"{DROPOFF} <= {PICKUP}"),),
         ),
-        _positive("trip_distance", "nonpositive_distance", "nonpositive_distance"),
-        _positive("fare_amount", "nonpositive_fare", "nonpositive_fare"),
-        _positive("total_amount", "nonpositive_total", "nonpositive_total"),
+        _positive("trip_distance", "nonpositive_distance"),
+        _positive("fare_amount", "nonpositive_fare"),
+        _positive("total_amount", "nonpositive_total"),
         Rule(
             "invalid_passenger_count",
-            valid=(pax >= lo_p) & (pax <= hi_p),
+            valid=f"passenger_count >= {lo_p} AND passenger_count <= {hi_p}",
             fails=bad_pax,
             counters=(("bad_passenger_count", bad_pax),),
         ),
         Rule(
             "invalid_location_id",
-            valid=(pu >= lo_l) & (pu <= hi_l) & (do >= lo_l) & (do <= hi_l),
+            valid=(
+                f"pulocationid >= {lo_l} AND pulocationid <= {hi_l}"
+                f" AND dolocationid >= {lo_l} AND dolocationid <= {hi_l}"
+            ),
             fails=bad_location,
             counters=(("bad_location_id", bad_location),),
         ),
         Rule(
             "outside_period",
-            valid=(pickup >= start) & (pickup < end),
-            fails=(pickup < start) | (pickup >= end),
-            counters=(("outside_period", (pickup < start) | (pickup >= end)),),
+            valid=f"{PICKUP} >= {start} AND {PICKUP} < {end}",
+            fails=outside,
+            counters=(("outside_period", outside),),
         ),
     ]
 
 
-def all_valid(rules: list[Rule]) -> Column:
+def all_valid_sql(rules: list[Rule]) -> str:
     """Conjunction of every rule's ``valid``: TRUE, FALSE or NULL (unknown)."""
-    expr = rules[0].valid
-    for r in rules[1:]:
-        expr = expr & r.valid
-    return expr
+    return "(" + " AND ".join(f"({r.valid})" for r in rules) + ")"
+
+
+def all_valid(rules: list[Rule]) -> Column:
+    return F.expr(all_valid_sql(rules))
 
 
 def first_failure(rules: list[Rule]) -> Column:
     """Reason of the first rule the row provably fails, else the catch-all reason."""
-    expr = None
-    for r in rules:
-        expr = (F.when if expr is None else expr.when)(r.fails, F.lit(r.reason))
-    return expr.otherwise(F.lit(MISSING_REQUIRED_VALUE))
+    branches = " ".join(f"WHEN {r.fails} THEN '{r.reason}'" for r in rules)
+    return F.expr(f"CASE {branches} ELSE '{MISSING_REQUIRED_VALUE}' END")

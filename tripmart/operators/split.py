@@ -11,31 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.config import MonthConfig
-from tripmart.functions.calendar import iso_weekday, whole_seconds
-from tripmart.functions.exact import exact_ratio, hundredths
-from tripmart.operators.rules import DROPOFF, PICKUP, all_valid, first_failure, trip_rules
-
-SILVER_COLUMNS = (
-    "vendorid",
-    PICKUP,
-    DROPOFF,
-    "passenger_count",
-    "trip_distance",
-    "pulocationid",
-    "dolocationid",
-    "payment_type",
-    "fare_amount",
-    "tip_amount",
-    "tolls_amount",
-    "total_amount",
-    "pickup_date",
-    "pickup_hour",
-    "pickup_dow",
-    "trip_minutes",
-    "tip_pct_of_fare",
-    "pickup_year",
-    "pickup_month",
+from tripmart.functions.calendar import iso_weekday_sql, whole_seconds_sql
+from tripmart.functions.exact import hundredths_sql, ratio_sql
+from tripmart.operators.rules import DROPOFF, PICKUP, all_valid, all_valid_sql, first_failure, trip_rules
+
+# Validated table: the kept raw columns, then the derived ones.
+SILVER_EXPRESSIONS = (
+    ("vendorid", "CAST(vendorid AS INT)"),
+    (PICKUP, PICKUP),
+    (DROPOFF, DROPOFF),
+    ("passenger_count", "CAST(passenger_count AS INT)"),
+    ("trip_distance", "trip_distance"),
+    ("pulocationid", "CAST(pulocationid AS INT)"),
+    ("dolocationid", "CAST(dolocationid AS INT)"),
+    ("payment_type", "CAST(payment_type AS BIGINT)"),
+    ("fare_amount", "fare_amount"),
+    ("tip_amount", "tip_amount"),
+    ("tolls_amount", "tolls_amount"),
+    ("total_amount", "total_amount"),
+    ("pickup_date", f"to_date({PICKUP})"),
+    ("pickup_hour", f"hour({PICKUP})"),
+    ("pickup_dow", iso_weekday_sql(PICKUP)),
+    ("trip_minutes", f"CAST({whole_seconds_sql(PICKUP, DROPOFF)} AS DOUBLE) / 60.0"),
+    ("tip_pct_of_fare", ratio_sql(hundredths_sql("tip_amount"), hundredths_sql("fare_amount"), 2, 100)),
+    ("pickup_year", f"year({PICKUP})"),
+    ("pickup_month", f"month({PICKUP})"),
 )
+SILVER_COLUMNS = tuple(name for name, _ in SILVER_EXPRESSIONS)
 
 REJECTED_COLUMNS = (
     "vendorid",
@@ -60,35 +62,13 @@ def valid_trips(trips: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame
 
 def silver_trips(trips: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:
     """The validated trip table: 12 raw columns, passengers as int, calendar and tip fields."""
-    pickup = F.col(PICKUP)
-    tip_pct = exact_ratio(hundredths("tip_amount"), hundredths("fare_amount"), 2, scale=100)
-    return valid_trips(trips, cfg).select(
-        F.col("vendorid").cast("int").alias("vendorid"),
-        pickup.alias(PICKUP),
-        F.col(DROPOFF),
-        F.col("passenger_count").cast("int").alias("passenger_count"),
-        "trip_distance",
-        F.col("pulocationid").cast("int").alias("pulocationid"),
-        F.col("dolocationid").cast("int").alias("dolocationid"),
-        F.col("payment_type").cast("bigint").alias("payment_type"),
-        "fare_amount",
-        "tip_amount",
-        "tolls_amount",
-        "total_amount",
-        F.to_date(pickup).alias("pickup_date"),
-        F.hour(pickup).alias("pickup_hour"),
-        iso_weekday(pickup).alias("pickup_dow"),
-        (whole_seconds(pickup, DROPOFF).cast("double") / 60.0).alias("trip_minutes"),
-        tip_pct.alias("tip_pct_of_fare"),
-        F.year(pickup).alias("pickup_year"),
-        F.month(pickup).alias("pickup_month"),
-    )
+    return valid_trips(trips, cfg).selectExpr(*[f"{expr} AS {name}" for name, expr in SILVER_EXPRESSIONS])
 
 
 def rejected_trips(trips: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:
     """Every raw row that is not validated, with the first failing rule as its reason."""
     rules = trip_rules(cfg)
-    return trips.filter(~F.coalesce(all_valid(rules), F.lit(False))).select(
+    return trips.filter(F.expr(f"NOT coalesce({all_valid_sql(rules)}, false)")).select(
         *[c for c in REJECTED_COLUMNS if c != "rejection_reason"],
         first_failure(rules).alias("rejection_reason"),
     )
@@ -101,22 +81,21 @@ def reconcile(bronze: DataFrame, silver: DataFrame, rejected: DataFrame) -> Data
         silver.select(F.count(F.lit(1))).scalar().cast("bigint").alias("silver_rows"),
         rejected.select(F.count(F.lit(1))).scalar().cast("bigint").alias("rejected_rows"),
     )
-    total = F.col("silver_rows") + F.col("rejected_rows")
-    return counts.select(
+    return counts.selectExpr(
         "bronze_rows",
         "silver_rows",
         "rejected_rows",
-        total.alias("silver_plus_rejected"),
-        F.when(F.col("bronze_rows") == total, "PASS").otherwise("FAIL").alias("reconciliation_status"),
+        "silver_rows + rejected_rows AS silver_plus_rejected",
+        "CASE WHEN bronze_rows = silver_rows + rejected_rows THEN 'PASS' ELSE 'FAIL' END AS reconciliation_status",
     )
 
 
 def null_predicate_loss(trips: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:
     """One row splitting raw rows by the three-valued outcome of the validity conjunction."""
-    v = all_valid(trip_rules(cfg))
-    return trips.select(
-        F.count(F.lit(1)).cast("bigint").alias("bronze_rows"),
-        F.count_if(v).cast("bigint").alias("valid_rows"),
-        F.count_if(~v).cast("bigint").alias("invalid_rows"),
-        F.count_if(v.isNull()).cast("bigint").alias("unknown_rows"),
+    v = all_valid_sql(trip_rules(cfg))
+    return trips.selectExpr(
+        "CAST(count(1) AS BIGINT) AS bronze_rows",
+        f"CAST(count_if({v}) AS BIGINT) AS valid_rows",
+        f"CAST(count_if(NOT {v}) AS BIGINT) AS invalid_rows",
+        f"CAST(count_if({v} IS NULL) AS BIGINT) AS unknown_rows",
     )

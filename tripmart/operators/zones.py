@@ -8,24 +8,24 @@ every trip, the wide trip table, broadcasts the zone list only after checking it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.config import AIRPORT_ZONES, MonthConfig
-from tripmart.functions.calendar import quarter_hour_start
-from tripmart.functions.exact import amount, exact_ratio, hundredths
+from tripmart.functions.calendar import quarter_hour_start_sql
+from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
 from tripmart.operators.gold import with_zone_names, zone_sums
-from tripmart.operators.reports import period_label
+from tripmart.operators.reports import period_label_sql
 from tripmart.operators.rules import PICKUP
 
-def _rows():
-    """Row count of a group."""
-    return F.count(F.lit(1))
-
 # Lookup tables up to this many rows are broadcast to every task when labelling trips.
 BROADCAST_LOOKUP_MAX_ROWS = 100_000
 
 
+def _ids(values: tuple[int, ...]) -> str:
+    return ", ".join(str(int(v)) for v in values)
+
+
 def top_zones_by_volume(zone_perf: DataFrame, k: int = 15) -> DataFrame:
     """The k zones with most trips, ties to the smaller id."""
     return zone_perf.orderBy(F.desc("trip_count"), "location_id").limit(k).select(
@@ -46,47 +46,44 @@ def revenue_concentration(zone_perf: DataFrame, cuts: tuple[int, ...] = (5, 10,
     The running sum uses the default range frame, so zones tied with the n-th all count and
     the result does not depend on how ties are ordered.
     """
-    rev = hundredths("total_revenue")
-    order = Window.orderBy(F.desc("rev_h"))
-    ranked = zone_perf.select(rev.alias("rev_h")).select(
-        F.row_number().over(order).alias("n"),
-        F.sum("rev_h").over(order).alias("running"),
-        F.sum("rev_h").over(Window.partitionBy()).alias("grand"),
+    ranked = zone_perf.selectExpr(f"{hundredths_sql('total_revenue')} AS rev_h").selectExpr(
+        "row_number() OVER (ORDER BY rev_h DESC) AS n",
+        "sum(rev_h) OVER (ORDER BY rev_h DESC) AS running",
+        "sum(rev_h) OVER () AS grand",
     )
-    return ranked.filter(F.col("n").isin(*cuts)).select(
-        F.col("n").cast("int").alias("zones_included"),
-        exact_ratio("running", "grand", 1, scale=100).alias("pct_of_total_revenue"),
+    return ranked.filter(f"n IN ({_ids(cuts)})").selectExpr(
+        "CAST(n AS INT) AS zones_included", f"{ratio_sql('running', 'grand', 1, 100)} AS pct_of_total_revenue"
     )
 
 
 def borough_rollup(zone_perf: DataFrame) -> DataFrame:
     """Trips and revenue per borough, most trips first; no subtotal rows."""
     t = zone_perf.groupBy("borough").agg(
-        F.sum("trip_count").alias("trips"), F.sum(hundredths("total_revenue")).alias("rev_h")
+        F.expr("sum(trip_count) AS trips"), F.expr(f"sum({hundredths_sql('total_revenue')}) AS rev_h")
     )
-    return t.select(
+    return t.selectExpr(
         "borough",
-        F.col("trips").cast("bigint"),
-        amount("rev_h").alias("revenue"),
-        exact_ratio("rev_h", F.col("trips") * 100, 2).alias("revenue_per_trip"),
+        "CAST(trips AS BIGINT) AS trips",
+        f"{amount_sql('rev_h')} AS revenue",
+        f"{ratio_sql('rev_h', 'trips * 100', 2)} AS revenue_per_trip",
     ).orderBy(F.desc("trips"), "borough")
 
 
 def zone_group_share(zone_perf: DataFrame, members: tuple[int, ...] = AIRPORT_ZONES) -> DataFrame:
     """One row: trips and revenue of a set of zones and their shares of all zones."""
-    inside = F.col("location_id").isin(*members)
-    rev = hundredths("total_revenue")
-    t = zone_perf.select(
-        F.coalesce(F.sum(F.when(inside, F.col("trip_count")).otherwise(0)), F.lit(0)).alias("gt"),
-        F.coalesce(F.sum(F.when(inside, rev).otherwise(0)), F.lit(0)).alias("gr"),
-        F.coalesce(F.sum("trip_count"), F.lit(0)).alias("at"),
-        F.coalesce(F.sum(rev), F.lit(0)).alias("ar"),
+    inside = f"location_id IN ({_ids(members)})"
+    rev = hundredths_sql("total_revenue")
+    t = zone_perf.selectExpr(
+        f"coalesce(sum(CASE WHEN {inside} THEN trip_count ELSE 0 END), 0) AS gt",
+        f"coalesce(sum(CASE WHEN {inside} THEN {rev} ELSE 0 END), 0) AS gr",
+        "coalesce(sum(trip_count), 0) AS at",
+        f"coalesce(sum({rev}), 0) AS ar",
     )
-    return t.select(
-        F.col("gt").cast("bigint").alias("group_trips"),
-        amount("gr").alias("group_revenue"),
-        exact_ratio("gt", "at", 1, scale=100).alias("pct_of_trips"),
-        exact_ratio("gr", "ar", 1, scale=100).alias("pct_of_revenue"),
+    return t.selectExpr(
+        "CAST(gt AS BIGINT) AS group_trips",
+        f"{amount_sql('gr')} AS group_revenue",
+        f"{ratio_sql('gt', 'at', 1, 100)} AS pct_of_trips",
+        f"{ratio_sql('gr', 'ar', 1, 100)} AS pct_of_revenue",
     )
 
 
@@ -104,17 +101,17 @@ def card_tipping_by_zone(
     card = silver.filter(F.col("payment_type") == payment_type)
     named = with_zone_names(zone_sums(card), zones)
     t = named.groupBy("borough", "zone").agg(
-        F.sum("trips").alias("trips"),
-        F.sum("tip_amount_h").alias("tip_h"),
-        F.sum("tips_n").alias("tips_n"),
-        F.sum("fare_amount_h").alias("fare_h"),
+        F.expr("sum(trips) AS trips"),
+        F.expr("sum(tip_amount_h) AS tip_h"),
+        F.expr("sum(tips_n) AS tips_n"),
+        F.expr("sum(fare_amount_h) AS fare_h"),
     )
-    out = t.filter(F.col("trips") >= min_trips).select(
+    out = t.filter(F.col("trips") >= min_trips).selectExpr(
         "borough",
         "zone",
-        F.col("trips").cast("bigint").alias("card_trips"),
-        exact_ratio("tip_h", F.col("tips_n") * 100, 2).alias("avg_tip"),
-        exact_ratio("tip_h", "fare_h", 2, scale=100).alias("tip_pct_of_fare"),
+        "CAST(trips AS BIGINT) AS card_trips",
+        f"{ratio_sql('tip_h', 'tips_n * 100', 2)} AS avg_tip",
+        f"{ratio_sql('tip_h', 'fare_h', 2, 100)} AS tip_pct_of_fare",
     )
     return out.orderBy(
         F.desc_nulls_last("tip_pct_of_fare"), F.asc_nulls_first("borough"), F.asc_nulls_first("zone")
@@ -124,24 +121,29 @@ def card_tipping_by_zone(
 def zone_hour_demand(silver: DataFrame) -> DataFrame:
     """Trips and revenue per pickup zone and hour of day."""
     t = silver.groupBy("pulocationid", "pickup_hour").agg(
-        _rows().alias("trips"), F.sum(hundredths("total_amount")).alias("rev_h")
+        F.expr("count(1) AS trips"), F.expr(f"sum({hundredths_sql('total_amount')}) AS rev_h")
     )
-    return t.select(
-        F.col("pulocationid").cast("int").alias("location_id"),
-        F.col("pickup_hour").cast("int"),
-        F.col("trips").cast("bigint"),
-        amount("rev_h").alias("total_revenue"),
-        exact_ratio("rev_h", F.col("trips") * 100, 2).alias("revenue_per_trip"),
+    return t.selectExpr(
+        "CAST(pulocationid AS INT) AS location_id",
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(trips AS BIGINT) AS trips",
+        f"{amount_sql('rev_h')} AS total_revenue",
+        f"{ratio_sql('rev_h', 'trips * 100', 2)} AS revenue_per_trip",
     )
 
 
 def top_zones_per_borough(zone_perf: DataFrame, k: int = 3) -> DataFrame:
     """The k busiest zones of each borough (NULL borough is its own group)."""
-    w = Window.partitionBy("borough").orderBy(F.desc("trip_count"), "location_id")
+    ranked = zone_perf.selectExpr(
+        "borough",
+        "location_id",
+        "zone",
+        "trip_count",
+        "row_number() OVER (PARTITION BY borough ORDER BY trip_count DESC, location_id) AS zone_rank",
+    )
     return (
-        zone_perf.select("borough", "location_id", "zone", "trip_count", F.row_number().over(w).alias("zone_rank"))
-        .filter(F.col("zone_rank") <= k)
-        .select("borough", F.col("zone_rank").cast("int"), "location_id", "zone", "trip_count")
+        ranked.filter(F.col("zone_rank") <= k)
+        .selectExpr("borough", "CAST(zone_rank AS INT) AS zone_rank", "location_id", "zone", "trip_count")
         .orderBy(F.asc_nulls_first("borough"), "zone_rank")
     )
 
@@ -149,97 +151,89 @@ def top_zones_per_borough(zone_perf: DataFrame, k: int = 3) -> DataFrame:
 def od_zone_flows(silver: DataFrame) -> DataFrame:
     """Origin-destination matrix: trips, revenue and mean distance per ordered zone pair."""
     t = silver.groupBy("pulocationid", "dolocationid").agg(
-        _rows().alias("trips"),
-        F.sum(hundredths("total_amount")).alias("rev_h"),
-        F.sum(hundredths("trip_distance")).alias("dist_h"),
+        F.expr("count(1) AS trips"),
+        F.expr(f"sum({hundredths_sql('total_amount')}) AS rev_h"),
+        F.expr(f"sum({hundredths_sql('trip_distance')}) AS dist_h"),
     )
-    return t.select(
-        F.col("pulocationid").cast("int"),
-        F.col("dolocationid").cast("int"),
-        F.col("trips").cast("bigint"),
-        amount("rev_h").alias("total_revenue"),
-        exact_ratio("dist_h", F.col("trips") * 100, 2).alias("avg_distance"),
+    return t.selectExpr(
+        "CAST(pulocationid AS INT) AS pulocationid",
+        "CAST(dolocationid AS INT) AS dolocationid",
+        "CAST(trips AS BIGINT) AS trips",
+        f"{amount_sql('rev_h')} AS total_revenue",
+        f"{ratio_sql('dist_h', 'trips * 100', 2)} AS avg_distance",
     )
 
 
 def airport_share_by_hour(silver: DataFrame, members: tuple[int, ...] = AIRPORT_ZONES) -> DataFrame:
     """Per hour of day, the share of trips and revenue that start in the given zones."""
-    inside = F.col("pulocationid").isin(*members)
-    rev = hundredths("total_amount")
+    inside = f"pulocationid IN ({_ids(members)})"
+    rev = hundredths_sql("total_amount")
     t = silver.groupBy("pickup_hour").agg(
-        _rows().alias("trips"),
-        F.count_if(inside).alias("air"),
-        F.sum(rev).alias("rev_h"),
-        F.sum(F.when(inside, rev).otherwise(0)).alias("air_rev_h"),
+        F.expr("count(1) AS trips"),
+        F.expr(f"count_if({inside}) AS air"),
+        F.expr(f"sum({rev}) AS rev_h"),
+        F.expr(f"sum(CASE WHEN {inside} THEN {rev} ELSE 0 END) AS air_rev_h"),
     )
-    return t.select(
-        F.col("pickup_hour").cast("int"),
-        F.col("trips").cast("bigint"),
-        F.col("air").cast("bigint").alias("airport_trips"),
-        exact_ratio("air", "trips", 1, scale=100).alias("pct_airport_trips"),
-        exact_ratio("air_rev_h", "rev_h", 1, scale=100).alias("pct_airport_revenue"),
+    return t.selectExpr(
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(trips AS BIGINT) AS trips",
+        "CAST(air AS BIGINT) AS airport_trips",
+        f"{ratio_sql('air', 'trips', 1, 100)} AS pct_airport_trips",
+        f"{ratio_sql('air_rev_h', 'rev_h', 1, 100)} AS pct_airport_revenue",
     ).orderBy("pickup_hour")
 
 
 def zone_volume_revenue_ranks(zone_perf: DataFrame) -> DataFrame:
     """Each zone's rank by trips against its rank by revenue (ties share a rank)."""
-    by_volume = Window.orderBy(F.desc("trip_count"))
-    by_revenue = Window.orderBy(F.desc("rev_h"))
-    t = zone_perf.withColumn("rev_h", hundredths("total_revenue")).select(
+    t = zone_perf.withColumn("rev_h", F.expr(hundredths_sql("total_revenue"))).selectExpr(
         "location_id",
         "borough",
         "zone",
         "trip_count",
         "total_revenue",
-        F.rank().over(by_volume).cast("int").alias("volume_rank"),
-        F.rank().over(by_revenue).cast("int").alias("revenue_rank"),
+        "CAST(rank() OVER (ORDER BY trip_count DESC) AS INT) AS volume_rank",
+        "CAST(rank() OVER (ORDER BY rev_h DESC) AS INT) AS revenue_rank",
     )
-    return t.withColumn("rank_shift", (F.col("volume_rank") - F.col("revenue_rank")).cast("int"))
+    return t.withColumn("rank_shift", F.expr("CAST(volume_rank - revenue_rank AS INT)"))
 
 
 def borough_hour_demand(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Each borough's share of the trips of every hour of day."""
     named = with_zone_names(zone_sums(silver, "pickup_hour"), zones, "pickup_hour")
-    t = named.groupBy("borough", "pickup_hour").agg(F.sum("trips").alias("trips"))
-    hour_total = F.sum("trips").over(Window.partitionBy("pickup_hour"))
-    return t.select(
+    t = named.groupBy("borough", "pickup_hour").agg(F.expr("sum(trips) AS trips"))
+    return t.selectExpr(
         "borough",
-        F.col("pickup_hour").cast("int"),
-        F.col("trips").cast("bigint"),
-        exact_ratio("trips", hour_total, 2, scale=100).alias("pct_of_hour"),
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(trips AS BIGINT) AS trips",
+        f"{ratio_sql('trips', 'sum(trips) OVER (PARTITION BY pickup_hour)', 2, 100)} AS pct_of_hour",
     )
 
 
 def before_after_by_borough(silver: DataFrame, zones: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:
     """Before-and-after comparison per pickup borough; days count all validated trips' dates."""
-    labelled = silver.withColumn("period", period_label("pickup_date", cfg))
-    days = labelled.groupBy("period").agg(F.count_distinct("pickup_date").alias("days"))
+    labelled = silver.withColumn("period", F.expr(period_label_sql("pickup_date", cfg)))
+    days = labelled.groupBy("period").agg(F.expr("count(DISTINCT pickup_date) AS days"))
     named = with_zone_names(zone_sums(labelled, "period"), zones, "period")
-    t = named.groupBy("borough", "period").agg(
-        F.sum("trips").alias("trips"), F.sum("total_amount_h").alias("rev_h")
-    )
-    j = t.join(days, "period", "inner")
-    return j.select(
+    t = named.groupBy("borough", "period").agg(F.expr("sum(trips) AS trips"), F.expr("sum(total_amount_h) AS rev_h"))
+    return t.join(days, "period", "inner").selectExpr(
         "borough",
         "period",
-        F.col("days").cast("bigint"),
-        F.col("trips").cast("bigint"),
-        exact_ratio("trips", "days", 0).alias("trips_per_day"),
-        exact_ratio("rev_h", F.col("trips") * 100, 2).alias("revenue_per_trip"),
+        "CAST(days AS BIGINT) AS days",
+        "CAST(trips AS BIGINT) AS trips",
+        f"{ratio_sql('trips', 'days', 0)} AS trips_per_day",
+        f"{ratio_sql('rev_h', 'trips * 100', 2)} AS revenue_per_trip",
     )
 
 
 def lookup_join_coverage(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Per validated pickup id: lookup rows matching it, its trips, and trips an inner join carries."""
-    trips = silver.groupBy("pulocationid").agg(_rows().alias("silver_trips"))
-    lookup = zones.groupBy(F.col("locationid").alias("pulocationid")).agg(_rows().alias("lookup_rows"))
-    j = trips.join(lookup, "pulocationid", "left")
-    rows = F.coalesce(F.col("lookup_rows"), F.lit(0))
-    return j.select(
-        F.col("pulocationid").cast("int").alias("location_id"),
-        rows.cast("bigint").alias("lookup_rows"),
-        F.col("silver_trips").cast("bigint"),
-        (F.col("silver_trips") * rows).cast("bigint").alias("joined_trips"),
+    trips = silver.groupBy("pulocationid").agg(F.expr("count(1) AS silver_trips"))
+    lookup = zones.groupBy(F.col("locationid").alias("pulocationid")).agg(F.expr("count(1) AS lookup_rows"))
+    return trips.join(lookup, "pulocationid", "left").selectExpr(
+        "CAST(pulocationid AS INT) AS location_id",
+        "CAST(coalesce(lookup_rows, 0) AS BIGINT) AS lookup_rows",
+        "CAST(silver_trips AS BIGINT) AS silver_trips",
+        "CAST(silver_trips * coalesce(lookup_rows, 0) AS BIGINT) AS joined_trips",
     )
 
 
@@ -256,16 +250,8 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_RO
 def silver_trips_with_zones(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Validated trips with pickup and dropoff borough and zone names (left joins on the ids)."""
     small = bounded_broadcast(zones.select("locationid", "borough", "zone"))
-    pick = small.select(
-        F.col("locationid").alias("pulocationid"),
-        F.col("borough").alias("pickup_borough"),
-        F.col("zone").alias("pickup_zone"),
-    )
-    drop = small.select(
-        F.col("locationid").alias("dolocationid"),
-        F.col("borough").alias("dropoff_borough"),
-        F.col("zone").alias("dropoff_zone"),
-    )
+    pick = small.selectExpr("locationid AS pulocationid", "borough AS pickup_borough", "zone AS pickup_zone")
+    drop = small.selectExpr("locationid AS dolocationid", "borough AS dropoff_borough", "zone AS dropoff_zone")
     cols = silver.columns
     return (
         silver.join(pick, "pulocationid", "left")
@@ -277,17 +263,17 @@ def silver_trips_with_zones(silver: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_window_sums(silver: DataFrame) -> DataFrame:
     """Exact trips and revenue per pickup zone and 15-minute window (the mergeable part)."""
     return silver.groupBy(
-        F.col("pulocationid").alias("location_id"), quarter_hour_start(PICKUP).alias("window_start")
-    ).agg(_rows().alias("trips"), F.sum(hundredths("total_amount")).alias("rev_h"))
+        F.col("pulocationid").alias("location_id"), F.expr(quarter_hour_start_sql(PICKUP)).alias("window_start")
+    ).agg(F.expr("count(1) AS trips"), F.expr(f"sum({hundredths_sql('total_amount')}) AS rev_h"))
 
 
 def finish_zone_windows(sums: DataFrame) -> DataFrame:
     """Zone window sums with revenue in dollars."""
-    return sums.select(
-        F.col("location_id").cast("int"),
+    return sums.selectExpr(
+        "CAST(location_id AS INT) AS location_id",
         "window_start",
-        F.col("trips").cast("bigint"),
-        amount("rev_h").alias("total_revenue"),
+        "CAST(trips AS BIGINT) AS trips",
+        f"{amount_sql('rev_h')} AS total_revenue",
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import MonthConfig, Period
-from tripmart.functions.exact import amount, hundredths
+from tripmart.functions.exact import amount_sql, hundredths_sql
 from tripmart.operators import gold, quality, reports, split, zones
 from tripmart.plans import exports, incremental, monthly_build
 from tripmart.sources import sinks, trips as src
@@ -193,11 +193,11 @@ def gold_payment_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.replace_table(spark, _payments(spark, tables_dir), path)
 
 
-def _trip_revenue(df: DataFrame, name: str, trips, revenue_column: str) -> DataFrame:
-    return df.select(
-        F.lit(name).alias("table_name"),
-        F.coalesce(trips, F.lit(0)).alias("t"),
-        F.coalesce(F.sum(hundredths(revenue_column)), F.lit(0)).alias("r"),
+def _trip_revenue(df: DataFrame, name: str, trips: str, revenue_column: str) -> DataFrame:
+    return df.selectExpr(
+        f"'{name}' AS table_name",
+        f"coalesce({trips}, 0) AS t",
+        f"coalesce(sum({hundredths_sql(revenue_column)}), 0) AS r",
     )
 
 
@@ -207,30 +207,25 @@ def gold_totals_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     The validated table is written once and the aggregates are built from what was stored.
     """
     stored = build_silver_trips(spark, tables_dir)
-    counted = F.sum("trip_count")
+    lookup = _zones(spark, tables_dir)
     rows = (
-        _trip_revenue(stored, "silver_trips", F.count(F.lit(1)), "total_amount")
-        .unionByName(_trip_revenue(gold.gold_hourly_demand(stored), "gold_hourly_demand", counted, "total_revenue"))
+        _trip_revenue(stored, "silver_trips", "count(1)", "total_amount")
+        .unionByName(_trip_revenue(gold.gold_hourly_demand(stored), "gold_hourly_demand", "sum(trip_count)", "total_revenue"))
         .unionByName(
             _trip_revenue(
-                gold.gold_zone_performance(stored, _zones(spark, tables_dir)),
-                "gold_zone_performance",
-                counted,
-                "total_revenue",
+                gold.gold_zone_performance(stored, lookup), "gold_zone_performance", "sum(trip_count)", "total_revenue"
             )
         )
         .unionByName(
-            _trip_revenue(gold.gold_payment_analysis(stored), "gold_payment_analysis", counted, "total_revenue")
+            _trip_revenue(gold.gold_payment_analysis(stored), "gold_payment_analysis", "sum(trip_count)", "total_revenue")
         )
     )
-    base = rows.filter(F.col("table_name") == "silver_trips")
-    silver_t = base.select("t").scalar()
-    silver_r = base.select("r").scalar()
-    return rows.select(
+    base = _trip_revenue(stored, "silver_trips", "count(1)", "total_amount").selectExpr("struct(t, r) AS b").scalar()
+    return rows.withColumn("b", base).selectExpr(
         "table_name",
-        F.col("t").cast("bigint").alias("trips"),
-        amount("r").alias("revenue"),
-        ((F.col("t") == silver_t) & (F.col("r") == silver_r)).alias("matches_silver"),
+        "CAST(t AS BIGINT) AS trips",
+        f"{amount_sql('r')} AS revenue",
+        "(t = b.t AND r = b.r) AS matches_silver",
     )
 
 

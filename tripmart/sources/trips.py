@@ -8,7 +8,7 @@ months can be processed and stored together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,10 +95,9 @@ def read_trips(spark: SparkSession, path: str, layout: T.StructType = CURRENT_LA
     return conform_trips(spark.read.schema(layout).parquet(path))
 
 
-def _whole_number(c: Column) -> Column:
+def _whole_number_sql(c: str) -> str:
     """A double holding a whole count as ``bigint``; NaN and infinities become NULL."""
-    finite = ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
-    return F.when(finite, F.round(c).try_cast("bigint"))
+    return f"(CASE WHEN NOT isnan({c}) AND abs({c}) < double('inf') THEN try_cast(round({c}) AS BIGINT) END)"
 
 
 def conform_trips(df: DataFrame, layout: T.StructType = CURRENT_LAYOUT) -> DataFrame:
@@ -107,17 +106,18 @@ def conform_trips(df: DataFrame, layout: T.StructType = CURRENT_LAYOUT) -> DataF
     cols = []
     for f in layout.fields:
         src = have.get(f.name)
+        target = f.dataType.simpleString()
         if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            cols.append(f"CAST(NULL AS {target}) AS {f.name}")
         elif src.dataType == f.dataType:
-            cols.append(F.col(src.name).alias(f.name))
+            cols.append(f"`{src.name}` AS {f.name}")
         elif isinstance(f.dataType, (T.LongType, T.IntegerType)) and isinstance(
             src.dataType, (T.DoubleType, T.FloatType)
         ):
-            cols.append(_whole_number(F.col(src.name)).cast(f.dataType).alias(f.name))
+            cols.append(f"CAST({_whole_number_sql(f'`{src.name}`')} AS {target}) AS {f.name}")
         else:
-            cols.append(F.col(src.name).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+            cols.append(f"CAST(`{src.name}` AS {target}) AS {f.name}")
+    return df.selectExpr(*cols)
 
 
 def read_zone_lookup(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
