@@ -136,3 +136,13 @@ def test_repeated_rows_stay_repeated(spark):
     assert split.silver_trips(trips).count() == 4
     r = quality.repeated_row_profile(trips).first()
     assert (r.total_rows, r.distinct_rows, r.extra_copies, r.repeated_contents, r.largest_copy_count) == (4, 2, 2, 1, 3)
+
+
+def test_per_row_ratio_matches_wide_path(spark):
+    from tripmart.functions.exact import ratio_sql, row_ratio_sql
+
+    values = [(200, 1000), (-1, 1000), (5, 3), (-5, 3), (0, 7), (7, 0), (None, 5), (10**15, 3), (-(10**16), 7), (1, 10**17)]
+    df = spark.createDataFrame(values, "n bigint, d bigint")
+    got = df.selectExpr(f"{row_ratio_sql('n', 'd', 2, 100)} AS fast", f"{ratio_sql('n', 'd', 2, 100)} AS wide").collect()
+    assert all(r.fast == r.wide for r in got)
+    assert [r.wide for r in got][:6] == [20.0, -0.1, 166.67, -166.67, 0.0, None]

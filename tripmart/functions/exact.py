@@ -46,6 +46,29 @@ def ratio_sql(num: str, den: str, digits: int, scale: int = 1) -> str:
     return f"(CASE WHEN {d} != 0 THEN {value} END)"
 
 
+# Operands below this magnitude keep every intermediate of the long-integer path in range.
+_LONG_SAFE = 10**14
+
+
+def row_ratio_sql(num: str, den: str, digits: int, scale: int = 1) -> str:
+    """:func:`ratio_sql` for per-row use: 64-bit integer arithmetic when the operands are in
+    range (every realistic amount), the decimal path otherwise. Both give the same value.
+    """
+    k = scale * 10**digits
+    if k >= _LONG_SAFE:
+        return ratio_sql(num, den, digits, scale)
+    limit = _LONG_SAFE // k
+    n = f"({num} * {k})"
+    q = f"((abs({n}) * 2 + abs({den})) div (abs({den}) * 2))"
+    signed = f"(CASE WHEN ({num} < 0) != ({den} < 0) THEN -{q} ELSE {q} END)"
+    fast = f"(CAST({signed} AS DOUBLE) / {float(10**digits)})" if digits else f"CAST({signed} AS DOUBLE)"
+    return (
+        f"(CASE WHEN {den} = 0 THEN NULL"
+        f" WHEN abs({num}) < {limit} AND abs({den}) < {_LONG_SAFE} THEN {fast}"
+        f" ELSE {ratio_sql(num, den, digits, scale)} END)"
+    )
+
+
 def hundredths(x: str) -> Column:
     """Column form of :func:`hundredths_sql`."""
     return F.expr(hundredths_sql(x))

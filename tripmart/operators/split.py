@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmart.config import MonthConfig
 from tripmart.functions.calendar import iso_weekday_sql, whole_seconds_sql
-from tripmart.functions.exact import hundredths_sql, ratio_sql
+from tripmart.functions.exact import hundredths_sql, row_ratio_sql
 from tripmart.operators.rules import DROPOFF, PICKUP, all_valid, all_valid_sql, first_failure, trip_rules
 
 # Validated table: the kept raw columns, then the derived ones.
@@ -33,7 +33,7 @@ SILVER_EXPRESSIONS = (
     ("pickup_hour", f"hour({PICKUP})"),
     ("pickup_dow", iso_weekday_sql(PICKUP)),
     ("trip_minutes", f"CAST({whole_seconds_sql(PICKUP, DROPOFF)} AS DOUBLE) / 60.0"),
-    ("tip_pct_of_fare", ratio_sql(hundredths_sql("tip_amount"), hundredths_sql("fare_amount"), 2, 100)),
+    ("tip_pct_of_fare", row_ratio_sql("tip_h", "fare_h", 2, 100)),
     ("pickup_year", f"year({PICKUP})"),
     ("pickup_month", f"month({PICKUP})"),
 )
@@ -61,8 +61,15 @@ def valid_trips(trips: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame
 
 
 def silver_trips(trips: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:
-    """The validated trip table: 12 raw columns, passengers as int, calendar and tip fields."""
-    return valid_trips(trips, cfg).selectExpr(*[f"{expr} AS {name}" for name, expr in SILVER_EXPRESSIONS])
+    """The validated trip table: 12 raw columns, passengers as int, calendar and tip fields.
+
+    Tip and fare hundredths are computed once in their own projection, so the per-trip tip
+    rate refers to two plain columns and stays small enough for whole-stage code generation.
+    """
+    valid = valid_trips(trips, cfg).selectExpr(
+        "*", f"{hundredths_sql('tip_amount')} AS tip_h", f"{hundredths_sql('fare_amount')} AS fare_h"
+    )
+    return valid.selectExpr(*[f"{expr} AS {name}" for name, expr in SILVER_EXPRESSIONS])
 
 
 def rejected_trips(trips: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:

@@ -23,13 +23,19 @@ def published_reports(
 
 
 def export_reports(spark: SparkSession, named: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each report to ``out_dir/<name>`` and return ``report_name, data_rows`` read back."""
-    counts = []
+    """Write each report to ``out_dir/<name>`` and return ``report_name, data_rows`` read back.
+
+    The returned counts come from one query over the written files.
+    """
+    counts = None
     for name, df in named.items():
         path = f"{out_dir}/{name}"
         export_csv(df, path)
-        counts.append((name, read_csv_export(spark, path).count()))
-    return spark.createDataFrame(counts, "report_name string, data_rows bigint")
+        part = read_csv_export(spark, path).selectExpr(
+            f"'{name}' AS report_name", "CAST(count(1) AS BIGINT) AS data_rows"
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
 
 
 def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

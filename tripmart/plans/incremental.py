@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.config import MonthConfig, Period
-from tripmart.operators.split import rejected_trips, silver_trips
+from tripmart.operators.split import reconcile, rejected_trips, silver_trips
 from tripmart.plans.monthly_build import ReconciliationError
 from tripmart.sources.sinks import write_partitioned
 from tripmart.sources.trips import CURRENT_LAYOUT, read_trips
@@ -46,18 +46,17 @@ def load_month(
         only_present_partitions=True,
     )
     start = month.period.start
-    silver_rows = (
-        spark.read.parquet(silver_path)
-        .filter((F.col("pickup_year") == start.year) & (F.col("pickup_month") == start.month))
-        .count()
+    stored_silver = spark.read.parquet(silver_path).filter(
+        (F.col("pickup_year") == start.year) & (F.col("pickup_month") == start.month)
     )
-    rejected_rows = spark.read.parquet(rejected_path).filter(F.col("source_month") == label).count()
-    bronze_rows = trips.count()
-    if bronze_rows != silver_rows + rejected_rows:
+    stored_rejected = spark.read.parquet(rejected_path).filter(F.col("source_month") == label)
+    check = reconcile(trips, stored_silver, stored_rejected).first()
+    if check["reconciliation_status"] != "PASS":
         raise ReconciliationError(
-            f"{label}: raw {bronze_rows} != validated {silver_rows} + rejected {rejected_rows}"
+            f"{label}: raw {check['bronze_rows']} != validated {check['silver_rows']}"
+            f" + rejected {check['rejected_rows']}"
         )
-    return label, bronze_rows, silver_rows, rejected_rows
+    return label, check["bronze_rows"], check["silver_rows"], check["rejected_rows"]
 
 
 def incremental_load(

@@ -414,11 +414,17 @@ def monthly_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the five published reports as quoted CSV; rows written per report."""
-    named = exports.published_reports(
-        _hourly(spark, tables_dir), _zone_perf(spark, tables_dir), _payments(spark, tables_dir), CFG
-    )
-    return exports.export_reports(spark, named, f"{job_folder(spark, 'export_report_csv')}/exports")
+    """Export the five published reports as quoted CSV; rows written per report.
+
+    The three aggregate tables are stored once and every report reads the stored copy, so
+    the raw trips are scanned once per aggregate table rather than once per report.
+    """
+    tables = monthly_build.MonthTables(job_folder(spark, "export_report_csv"))
+    hourly = sinks.replace_table(spark, _hourly(spark, tables_dir), tables.hourly)
+    zone_perf = sinks.replace_table(spark, _zone_perf(spark, tables_dir), tables.zones)
+    payments = sinks.replace_table(spark, _payments(spark, tables_dir), tables.payments)
+    named = exports.published_reports(hourly, zone_perf, payments, CFG)
+    return exports.export_reports(spark, named, tables.exports)
 
 
 def stream_validate_split(spark: SparkSession, tables_dir: str) -> DataFrame:

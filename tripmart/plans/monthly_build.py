@@ -109,5 +109,16 @@ def build_month(
         ("gold_zone_performance", tables.zones),
         ("gold_payment_analysis", tables.payments),
     ]
-    counts = [(name, spark.read.parquet(path).count()) for name, path in written]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return stored_row_counts(spark, written)
+
+
+def stored_row_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
+    """``table_name, row_count`` of Parquet tables as read back from storage, in the given order.
+
+    One query counts all of them; each branch reads only file footers and row groups.
+    """
+    out = None
+    for name, path in tables:
+        part = spark.read.parquet(path).selectExpr(f"'{name}' AS table_name", "CAST(count(1) AS BIGINT) AS row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
