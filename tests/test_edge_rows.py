@@ -146,3 +146,20 @@ def test_per_row_ratio_matches_wide_path(spark):
     got = df.selectExpr(f"{row_ratio_sql('n', 'd', 2, 100)} AS fast", f"{ratio_sql('n', 'd', 2, 100)} AS wide").collect()
     assert all(r.fast == r.wide for r in got)
     assert [r.wide for r in got][:6] == [20.0, -0.1, 166.67, -166.67, 0.0, None]
+
+
+def test_fare_component_mismatch(spark):
+    rows = [row({}, 1), row({"total_amount": 14.0}, 1), row({"mta_tax": None, "total_amount": 12.5}, 1), row({"total_amount": None}, 1)]
+    r = quality.fare_component_mismatch(trips_frame(spark, rows)).first()
+    assert (r.compared_rows, r.mismatched_rows, r.net_difference, r.max_abs_difference) == (3, 1, 1.0, 1.0)
+    assert r.pct_mismatched == 33.333
+
+
+def test_trip_duration_bands(spark):
+    import datetime as dt
+
+    start = dt.datetime(2025, 1, 6, 8, 0, 0)
+    lengths = [30, 600, 600, 5000, 20000, 200000]
+    rows = [row({"tpep_dropoff_datetime": start + dt.timedelta(seconds=s)}, 1) for s in lengths]
+    got = [(r.band_order, r.trips, r.pct_of_vendor_trips) for r in reports.trip_duration_bands(split.silver_trips(trips_frame(spark, rows))).collect()]
+    assert got == [(1, 1, 16.67), (2, 2, 33.33), (3, 1, 16.67), (4, 1, 16.67), (5, 1, 16.67)]

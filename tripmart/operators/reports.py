@@ -216,3 +216,36 @@ def approx_trip_minutes_by_zone(silver: DataFrame, accuracy: int = 10000) -> Dat
 def payment_summary(payments: DataFrame) -> DataFrame:
     """The payment table, most used method first."""
     return payments.orderBy(F.desc("trip_count"), "payment_type")
+
+
+# Trip duration bands: (label, lower bound in seconds, inclusive); each band ends where the next starts.
+DURATION_BANDS = (
+    ("under 1 min", 0),
+    ("1 to 60 min", 60),
+    ("1 to 3 h", 3600),
+    ("3 to 24 h", 10800),
+    ("24 h and over", 86400),
+)
+
+
+def trip_duration_bands(silver: DataFrame, bands: tuple[tuple[str, int], ...] = DURATION_BANDS) -> DataFrame:
+    """Validated trips per vendor and duration band, with each band's share of the vendor's trips.
+
+    Validation only requires dropoff after pickup, so meters left running for days pass; this
+    shows how many there are and which vendors send them.
+    """
+    seconds = "timestampdiff(SECOND, tpep_pickup_datetime, tpep_dropoff_datetime)"
+    branches = " ".join(
+        f"WHEN {seconds} >= {lower} THEN {i + 1}" for i, (_, lower) in reversed(list(enumerate(bands)))
+    )
+    labels = " ".join(f"WHEN {i + 1} THEN {sql_string(label)}" for i, (label, _) in enumerate(bands))
+    t = silver.selectExpr("vendorid", f"CASE {branches} END AS band_order").groupBy("vendorid", "band_order").agg(
+        F.expr("count(1) AS trips")
+    )
+    return t.selectExpr(
+        "CAST(vendorid AS INT) AS vendorid",
+        f"CASE band_order {labels} END AS duration_band",
+        "CAST(band_order AS INT) AS band_order",
+        "CAST(trips AS BIGINT) AS trips",
+        f"{ratio_sql('trips', 'sum(trips) OVER (PARTITION BY vendorid)', 2, 100)} AS pct_of_vendor_trips",
+    ).orderBy("vendorid", "band_order")

@@ -172,6 +172,16 @@ def lookup_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.lookup_join_coverage(_silver(spark, tables_dir), _zones(spark, tables_dir))
 
 
+def fare_component_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose total is not the sum of its amount columns, per vendor and payment code."""
+    return quality.fare_component_mismatch(_trips(spark, tables_dir))
+
+
+def trip_duration_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated trips per vendor and duration band."""
+    return reports.trip_duration_bands(_silver(spark, tables_dir))
+
+
 # --- aggregate tables ----------------------------------------------------------------
 
 

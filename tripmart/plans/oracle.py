@@ -423,6 +423,31 @@ AIRPORT_SHARE_BY_HOUR = _with(_SILVER) + f"""SELECT pickup_hour, CAST(count(*) A
 FROM silver GROUP BY 1 ORDER BY 1"""
 
 
+_COMPONENTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+               "congestion_surcharge", "airport_fee", "cbd_congestion_fee")
+
+FARE_COMPONENT_MISMATCH = f"""WITH g AS (
+  SELECT vendorid, payment_type,
+    {_h('total_amount')} - ({' + '.join(f"coalesce({_h(c)}, 0)" for c in _COMPONENTS)}) AS gap
+  FROM yellow_trips)
+SELECT vendorid, payment_type, CAST(count(*) AS BIGINT) AS compared_rows,
+  CAST(count(*) FILTER (WHERE gap != 0) AS BIGINT) AS mismatched_rows,
+  {_q('count(*) FILTER (WHERE gap != 0)', 'count(*)', 3, 100)} AS pct_mismatched,
+  CAST(sum(gap) AS DOUBLE) / 100 AS net_difference, CAST(max(abs(gap)) AS DOUBLE) / 100 AS max_abs_difference
+FROM g WHERE gap IS NOT NULL GROUP BY 1, 2"""
+
+TRIP_DURATION_BANDS = _with(_SILVER) + f""", b AS (
+  SELECT vendorid, CASE WHEN s >= 86400 THEN 5 WHEN s >= 10800 THEN 4 WHEN s >= 3600 THEN 3 WHEN s >= 60 THEN 2
+    ELSE 1 END AS band_order
+  FROM (SELECT vendorid, date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS s FROM silver)),
+t AS (SELECT vendorid, band_order, count(*) AS trips FROM b GROUP BY 1, 2)
+SELECT vendorid, CASE band_order WHEN 1 THEN 'under 1 min' WHEN 2 THEN '1 to 60 min' WHEN 3 THEN '1 to 3 h'
+    WHEN 4 THEN '3 to 24 h' ELSE '24 h and over' END AS duration_band,
+  CAST(band_order AS INTEGER) AS band_order, CAST(trips AS BIGINT) AS trips,
+  {_q('trips', 'sum(trips) OVER (PARTITION BY vendorid)', 2, 100)} AS pct_of_vendor_trips
+FROM t ORDER BY vendorid, band_order"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose result SQL can state exactly."""
     names = [
@@ -439,6 +464,6 @@ def oracle_queries() -> dict[str, str]:
         "outside_period_by_month", "silver_partition_counts", "zone_lookup_audit", "top_zones_by_volume",
         "top_zones_by_revenue", "revenue_concentration", "borough_rollup", "zone_group_share",
         "card_tipping_by_zone", "zone_hour_demand", "top_zones_per_borough", "od_zone_flows",
-        "airport_share_by_hour",
+        "airport_share_by_hour", "fare_component_mismatch", "trip_duration_bands",
     ]
     return {n: globals()[n.upper()] for n in names}
