@@ -163,3 +163,19 @@ def test_trip_duration_bands(spark):
     rows = [row({"tpep_dropoff_datetime": start + dt.timedelta(seconds=s)}, 1) for s in lengths]
     got = [(r.band_order, r.trips, r.pct_of_vendor_trips) for r in reports.trip_duration_bands(split.silver_trips(trips_frame(spark, rows))).collect()]
     assert got == [(1, 1, 16.67), (2, 2, 33.33), (3, 1, 16.67), (4, 1, 16.67), (5, 1, 16.67)]
+
+
+def test_repeat_profile_settles_hash_collisions(spark):
+    # Spark's row hash skips NULLs, so these two different rows hash alike.
+    df = spark.createDataFrame([(None, 1), (1, None), (2, 2), (2, 2), (2, 2)], "a int, b int")
+    r = quality.repeated_row_profile(df).first()
+    assert (r.total_rows, r.distinct_rows, r.extra_copies, r.repeated_contents, r.largest_copy_count) == (5, 3, 2, 1, 3)
+    only_singles = quality.repeated_row_profile(spark.createDataFrame([(1, 1), (1, 2)], "a int, b int")).first()
+    assert (only_singles.distinct_rows, only_singles.largest_copy_count, only_singles.repeated_contents) == (2, 1, 0)
+
+
+def test_repeat_profile_without_broadcast(spark):
+    df = spark.createDataFrame([(None, 1), (1, None), (2, 2), (2, 2), (3, 3)], "a int, b int")
+    a = quality.repeated_row_profile(df).first()
+    b = quality.repeated_row_profile(df, broadcast_max_rows=0).first()
+    assert a == b and (a.distinct_rows, a.extra_copies) == (4, 1)

@@ -40,3 +40,10 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tripmart/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return
+    spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
