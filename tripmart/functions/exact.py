@@ -22,9 +22,21 @@ from pyspark.sql import functions as F
 _WIDE = "DECIMAL(38,0)"
 
 
+# Amounts beyond this magnitude (in dollars) are treated as missing rather than overflow a long.
+_MAX_AMOUNT = 9.0e16
+
+
 def hundredths_sql(x: str) -> str:
-    """Whole hundredths of a two-decimal amount as ``bigint``; NULL for NULL, NaN or infinity."""
-    return f"(CASE WHEN NOT isnan({x}) AND abs({x}) < double('inf') THEN try_cast(round({x} * 100) AS BIGINT) END)"
+    """Whole hundredths of a two-decimal amount as ``bigint``; NULL for NULL, NaN or infinity.
+
+    ``x * 100`` is rounded half away from zero with ``rint`` plus an explicit tie rule, which
+    gives the same integer as ``round`` for every finite double without ``round``'s per-value
+    decimal conversion.
+    """
+    v = f"({x} * 100)"
+    t = f"CAST({v} AS BIGINT)"
+    rounded = f"(CASE WHEN abs({v} - {t}) = 0.5 THEN {t} + CAST(signum({v}) AS BIGINT) ELSE CAST(rint({v}) AS BIGINT) END)"
+    return f"(CASE WHEN NOT isnan({x}) AND abs({x}) < {_MAX_AMOUNT} THEN {rounded} END)"
 
 
 def amount_sql(h: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.config import MonthConfig
 from tripmart.operators import reports, zones
+from tripmart.plans.concurrent import run_together
 from tripmart.sources.sinks import export_csv, read_csv_export
 
 
@@ -25,12 +26,13 @@ def published_reports(
 def export_reports(spark: SparkSession, named: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each report to ``out_dir/<name>`` and return ``report_name, data_rows`` read back.
 
-    The returned counts come from one query over the written files.
+    The exports run at the same time; the returned counts come from one query over the
+    written files.
     """
+    paths = {name: f"{out_dir}/{name}" for name in named}
+    run_together(*[(lambda df=df, path=paths[name]: export_csv(df, path)) for name, df in named.items()])
     counts = None
-    for name, df in named.items():
-        path = f"{out_dir}/{name}"
-        export_csv(df, path)
+    for name, path in paths.items():
         part = read_csv_export(spark, path).selectExpr(
             f"'{name}' AS report_name", "CAST(count(1) AS BIGINT) AS data_rows"
         )

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tripmart.config import MonthConfig, Period
 from tripmart.operators.split import reconcile, rejected_trips, silver_trips
+from tripmart.plans.concurrent import run_together
 from tripmart.plans.monthly_build import ReconciliationError
 from tripmart.sources.sinks import write_partitioned
 from tripmart.sources.trips import CURRENT_LAYOUT, read_trips
@@ -38,12 +39,14 @@ def load_month(
     cfg = base.for_period(month.period)
     label = month.period.label
     trips = read_trips(spark, month.path, month.layout)
-    write_partitioned(silver_trips(trips, cfg), silver_path, only_present_partitions=True)
-    write_partitioned(
-        rejected_trips(trips, cfg).withColumn("source_month", F.lit(label)),
-        rejected_path,
-        by=("source_month",),
-        only_present_partitions=True,
+    run_together(
+        lambda: write_partitioned(silver_trips(trips, cfg), silver_path, only_present_partitions=True),
+        lambda: write_partitioned(
+            rejected_trips(trips, cfg).withColumn("source_month", F.lit(label)),
+            rejected_path,
+            by=("source_month",),
+            only_present_partitions=True,
+        ),
     )
     start = month.period.start
     stored_silver = spark.read.parquet(silver_path).filter(

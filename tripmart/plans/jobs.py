@@ -15,6 +15,7 @@ from tripmart.config import MonthConfig, Period
 from tripmart.functions.exact import amount_sql, hundredths_sql
 from tripmart.operators import gold, quality, reports, split, zones
 from tripmart.plans import exports, incremental, monthly_build
+from tripmart.plans.concurrent import run_together
 from tripmart.sources import sinks, trips as src
 from tripmart.sources.workspace import job_folder
 from tripmart.streaming import demand_stream, split_stream
@@ -430,9 +431,11 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     the raw trips are scanned once per aggregate table rather than once per report.
     """
     tables = monthly_build.MonthTables(job_folder(spark, "export_report_csv"))
-    hourly = sinks.replace_table(spark, _hourly(spark, tables_dir), tables.hourly)
-    zone_perf = sinks.replace_table(spark, _zone_perf(spark, tables_dir), tables.zones)
-    payments = sinks.replace_table(spark, _payments(spark, tables_dir), tables.payments)
+    hourly, zone_perf, payments = run_together(
+        lambda: sinks.replace_table(spark, _hourly(spark, tables_dir), tables.hourly),
+        lambda: sinks.replace_table(spark, _zone_perf(spark, tables_dir), tables.zones),
+        lambda: sinks.replace_table(spark, _payments(spark, tables_dir), tables.payments),
+    )
     named = exports.published_reports(hourly, zone_perf, payments, CFG)
     return exports.export_reports(spark, named, tables.exports)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.config import MonthConfig
 from tripmart.operators import gold
 from tripmart.operators.split import reconcile, rejected_trips, silver_trips
+from tripmart.plans.concurrent import run_together
 from tripmart.plans.exports import export_reports, published_reports
 from tripmart.sources.sinks import replace_table, write_partitioned
 from tripmart.sources.trips import read_trips, read_zone_lookup, register_bronze
@@ -58,11 +59,13 @@ class MonthTables:
 def write_split(spark: SparkSession, trips: DataFrame, tables: MonthTables, cfg: MonthConfig) -> None:
     """Write the validated table (partitioned by pickup year and month) and the rejected table.
 
-    Each is its own scan of the raw file: the validated scan gets the rule conjunction pushed
-    into Parquet, and nothing as large as the raw month is cached.
+    Each is its own scan of the raw file, run at the same time: the validated scan gets the
+    rule conjunction pushed into Parquet, and nothing as large as the raw month is cached.
     """
-    write_partitioned(silver_trips(trips, cfg), tables.silver)
-    replace_table(spark, rejected_trips(trips, cfg), tables.rejected)
+    run_together(
+        lambda: write_partitioned(silver_trips(trips, cfg), tables.silver),
+        lambda: replace_table(spark, rejected_trips(trips, cfg), tables.rejected),
+    )
 
 
 def check_split(spark: SparkSession, trips: DataFrame, tables: MonthTables) -> DataFrame:
@@ -94,11 +97,11 @@ def build_month(
 
     silver = spark.read.parquet(tables.silver)
     silver.createOrReplaceTempView("silver_trips")
-    hourly = replace_table(spark, gold.gold_hourly_demand(silver), tables.hourly, "gold_hourly_demand")
-    zone_perf = replace_table(
-        spark, gold.gold_zone_performance(silver, zone_list), tables.zones, "gold_zone_performance"
+    hourly, zone_perf, payments = run_together(
+        lambda: replace_table(spark, gold.gold_hourly_demand(silver), tables.hourly, "gold_hourly_demand"),
+        lambda: replace_table(spark, gold.gold_zone_performance(silver, zone_list), tables.zones, "gold_zone_performance"),
+        lambda: replace_table(spark, gold.gold_payment_analysis(silver), tables.payments, "gold_payment_analysis"),
     )
-    payments = replace_table(spark, gold.gold_payment_analysis(silver), tables.payments, "gold_payment_analysis")
     if export:
         export_reports(spark, published_reports(hourly, zone_perf, payments, cfg), tables.exports)
 
