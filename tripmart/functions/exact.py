@@ -94,8 +94,3 @@ def amount(h: str) -> Column:
 def exact_ratio(num: str, den: str, digits: int, scale: int = 1) -> Column:
     """Column form of :func:`ratio_sql`."""
     return F.expr(ratio_sql(num, den, digits, scale))
-
-
-def sum_hundredths(x: str) -> Column:
-    """Exact sum of an amount column in hundredths."""
-    return F.expr(f"sum({hundredths_sql(x)})")

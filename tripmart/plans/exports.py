@@ -38,8 +38,3 @@ def export_reports(spark: SparkSession, named: dict[str, DataFrame], out_dir: st
         )
         counts = part if counts is None else counts.unionByName(part)
     return counts
-
-
-def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """An exported report read back, every field as a string."""
-    return read_csv_export(spark, f"{out_dir}/{name}")
