@@ -169,14 +169,16 @@ def month_over_month_demand(
 ) -> DataFrame:
     """Hourly validated trips of two months side by side, per day and as a change in percent.
 
-    Each side is aggregated to 24 rows before the full outer join on the hour.
+    Both months go through one aggregation over their union (a flag says which month a trip
+    belongs to), so the hours of either month appear without a join.
     """
-    cur = current.groupBy("pickup_hour").agg(F.expr("count(1) AS current_n"))
-    old = prior.groupBy("pickup_hour").agg(F.expr("count(1) AS prior_n"))
-    j = old.join(cur, "pickup_hour", "full_outer").selectExpr(
-        "pickup_hour", "coalesce(prior_n, 0) AS p", "coalesce(current_n, 0) AS c"
+    both = current.selectExpr("pickup_hour", "1 AS is_current").unionByName(
+        prior.selectExpr("pickup_hour", "0 AS is_current")
     )
-    return j.selectExpr(
+    t = both.groupBy("pickup_hour").agg(
+        F.expr("count_if(is_current = 0) AS p"), F.expr("count_if(is_current = 1) AS c")
+    )
+    return t.selectExpr(
         "CAST(pickup_hour AS INT) AS pickup_hour",
         "CAST(p AS BIGINT) AS prior_trips",
         "CAST(c AS BIGINT) AS current_trips",

@@ -210,12 +210,21 @@ def borough_hour_demand(silver: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def before_after_by_borough(silver: DataFrame, zones: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:
-    """Before-and-after comparison per pickup borough; days count all validated trips' dates."""
+    """Before-and-after comparison per pickup borough; days count all validated trips' dates.
+
+    One aggregation per pickup id, period and date (bounded by the valid ids and the dates of
+    the period) serves both the day counts, taken over it before the zone join so unmatched
+    trips' dates count too, and the borough sums; the trips are read once.
+    """
     labelled = silver.withColumn("period", F.expr(period_label_sql("pickup_date", cfg)))
-    days = labelled.groupBy("period").agg(F.expr("count(DISTINCT pickup_date) AS days"))
-    named = with_zone_names(zone_sums(labelled, "period"), zones, "period")
-    t = named.groupBy("borough", "period").agg(F.expr("sum(trips) AS trips"), F.expr("sum(total_amount_h) AS rev_h"))
-    return t.join(days, "period", "inner").selectExpr(
+    daily = zone_sums(labelled, "period", "pickup_date").withColumn(
+        "days", F.expr("size(collect_set(pickup_date) OVER (PARTITION BY period))")
+    )
+    named = with_zone_names(daily, zones, "period", "pickup_date", "days")
+    t = named.groupBy("borough", "period").agg(
+        F.expr("sum(trips) AS trips"), F.expr("sum(total_amount_h) AS rev_h"), F.expr("max(days) AS days")
+    )
+    return t.selectExpr(
         "borough",
         "period",
         "CAST(days AS BIGINT) AS days",

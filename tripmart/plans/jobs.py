@@ -231,12 +231,14 @@ def gold_totals_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
             _trip_revenue(gold.gold_payment_analysis(stored), "gold_payment_analysis", "sum(trip_count)", "total_revenue")
         )
     )
-    base = _trip_revenue(stored, "silver_trips", "count(1)", "total_amount").selectExpr("struct(t, r) AS b").scalar()
-    return rows.withColumn("b", base).selectExpr(
+    # the four rows meet in one window; the validated table's row is the reference
+    base_t = "max(CASE WHEN table_name = 'silver_trips' THEN t END) OVER ()"
+    base_r = "max(CASE WHEN table_name = 'silver_trips' THEN r END) OVER ()"
+    return rows.selectExpr(
         "table_name",
         "CAST(t AS BIGINT) AS trips",
         f"{amount_sql('r')} AS revenue",
-        "(t = b.t AND r = b.r) AS matches_silver",
+        f"(t = {base_t} AND r = {base_r}) AS matches_silver",
     )
 
 
