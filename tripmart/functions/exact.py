@@ -5,9 +5,9 @@ result depend on row order, and rounding a double such as 1.005 is ambiguous. In
 every amount is turned into whole hundredths (a ``bigint``), sums are exact integer sums,
 and a quotient is rounded half away from zero with integer division:
 ``round(n / d) = sign(n / d) * ((2|n| + |d|) div 2|d|)``. Only the final value becomes a
-double. The division runs on ``decimal(38, 0)`` so that scaling a large sum cannot
-overflow a long; it is applied to aggregated rows, so its cost does not grow with the
-trip count.
+double, rounded once. The division runs on ``decimal(38, 0)`` so that scaling a large sum
+cannot overflow a long (a decimal overflow raises instead of wrapping); it is applied to
+aggregated rows, so its cost does not grow with the trip count.
 
 The helpers build Spark SQL expression text: each output column then costs one
 expression parse on the JVM side instead of one Python-to-JVM call per operator node.
@@ -39,9 +39,16 @@ def hundredths_sql(x: str) -> str:
     return f"(CASE WHEN NOT isnan({x}) AND abs({x}) < {_MAX_AMOUNT} THEN {rounded} END)"
 
 
+def _scaled_double(q: str, digits: int) -> str:
+    """Integer ``q`` divided by ``10**digits`` as the nearest double (one rounding, any size)."""
+    if not digits:
+        return f"CAST({q} AS DOUBLE)"
+    return f"CAST(CAST({q} AS {_WIDE}) / {10**digits} AS DOUBLE)"
+
+
 def amount_sql(h: str) -> str:
     """An exact count of hundredths back as a double amount."""
-    return f"(CAST({h} AS DOUBLE) / 100.0)"
+    return _scaled_double(h, 2)
 
 
 def ratio_sql(num: str, den: str, digits: int, scale: int = 1) -> str:
@@ -52,10 +59,11 @@ def ratio_sql(num: str, den: str, digits: int, scale: int = 1) -> str:
     """
     n = f"(CAST({num} AS {_WIDE}) * {scale * 10**digits})"
     d = f"CAST({den} AS {_WIDE})"
-    q = f"((abs({n}) * 2 + abs({d})) div (abs({d}) * 2))"
+    top, bottom = f"(abs({n}) * 2 + abs({d}))", f"(abs({d}) * 2)"
+    # floor division kept in decimals: the remainder is taken off first, so the quotient is exact
+    q = f"CAST(({top} - {top} % {bottom}) / {bottom} AS {_WIDE})"
     signed = f"(CASE WHEN ({n} < 0) != ({d} < 0) THEN -{q} ELSE {q} END)"
-    value = f"(CAST({signed} AS DOUBLE) / {float(10**digits)})" if digits else f"CAST({signed} AS DOUBLE)"
-    return f"(CASE WHEN {d} != 0 THEN {value} END)"
+    return f"(CASE WHEN {d} != 0 THEN {_scaled_double(signed, digits)} END)"
 
 
 # Operands below this magnitude keep every intermediate of the long-integer path in range.
@@ -64,7 +72,8 @@ _LONG_SAFE = 10**14
 
 def row_ratio_sql(num: str, den: str, digits: int, scale: int = 1) -> str:
     """:func:`ratio_sql` for per-row use: 64-bit integer arithmetic when the operands are in
-    range (every realistic amount), the decimal path otherwise. Both give the same value.
+    range (every realistic amount), the decimal path otherwise. Both give the same value: in
+    range the quotient stays below 2**53, so dividing it as a double rounds once.
     """
     k = scale * 10**digits
     if k >= _LONG_SAFE:
