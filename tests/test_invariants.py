@@ -33,7 +33,7 @@ def test_split_partitions_the_raw_rows(raw):
 
 def test_breakdown_sums_to_rejected(raw):
     rejected = split.rejected_trips(raw)
-    total = quality.rejection_breakdown(rejected, raw).agg(F.sum("records")).first()[0]
+    total = quality.rejection_breakdown(raw).agg(F.sum("records")).first()[0]
     assert total == rejected.count()
 
 

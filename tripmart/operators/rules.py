@@ -119,7 +119,16 @@ def all_valid(rules: list[Rule]) -> Column:
     return F.expr(all_valid_sql(rules))
 
 
-def first_failure(rules: list[Rule]) -> Column:
+def first_failure_sql(rules: list[Rule]) -> str:
     """Reason of the first rule the row provably fails, else the catch-all reason."""
     branches = " ".join(f"WHEN {r.fails} THEN '{r.reason}'" for r in rules)
-    return F.expr(f"CASE {branches} ELSE '{MISSING_REQUIRED_VALUE}' END")
+    return f"(CASE {branches} ELSE '{MISSING_REQUIRED_VALUE}' END)"
+
+
+def first_failure(rules: list[Rule]) -> Column:
+    return F.expr(first_failure_sql(rules))
+
+
+def reason_or_null_sql(rules: list[Rule]) -> str:
+    """NULL for a validated row, else its rejection reason."""
+    return f"(CASE WHEN coalesce({all_valid_sql(rules)}, false) THEN NULL ELSE {first_failure_sql(rules)} END)"

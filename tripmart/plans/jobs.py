@@ -130,12 +130,12 @@ def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejection_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per reason as a share of all raw rows."""
-    return quality.rejection_breakdown(_rejected(spark, tables_dir), _trips(spark, tables_dir))
+    return quality.rejection_breakdown(_trips(spark, tables_dir), CFG)
 
 
 def rejection_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows per vendor and reason as a share of the vendor's raw rows."""
-    return quality.rejection_by_vendor(_rejected(spark, tables_dir), _trips(spark, tables_dir))
+    return quality.rejection_by_vendor(_trips(spark, tables_dir), CFG)
 
 
 def null_predicate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
