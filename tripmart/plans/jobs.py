@@ -231,7 +231,7 @@ def gold_totals_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
             _trip_revenue(gold.gold_payment_analysis(stored), "gold_payment_analysis", "sum(trip_count)", "total_revenue")
         )
     )
-    # the four rows meet in one window; the validated table's row is the reference
+    # the four rows meet in one window, where each is compared with the validated table's row
     base_t = "max(CASE WHEN table_name = 'silver_trips' THEN t END) OVER ()"
     base_r = "max(CASE WHEN table_name = 'silver_trips' THEN r END) OVER ()"
     return rows.selectExpr(
