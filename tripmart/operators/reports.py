@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.ordering import sorted_report
 from tripmart.config import MonthConfig, Period
 from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
 from tripmart.functions.labels import sql_string
@@ -30,7 +31,7 @@ def demand_by_hour(hourly: DataFrame, days: int = 31) -> DataFrame:
         f"{ratio_sql('trips', str(days), 0)} AS avg_trips_per_day",
         f"{amount_sql('revenue_h')} AS total_revenue",
         f"{ratio_sql('revenue_h', 'trips * 100', 2)} AS revenue_per_trip",
-    ).orderBy("pickup_hour")
+    ).transform(sorted_report, "pickup_hour")
 
 
 def hour_demand_rank(hourly: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def hour_demand_rank(hourly: DataFrame) -> DataFrame:
         "CAST(pickup_hour AS INT) AS pickup_hour",
         "total_trips",
         "CAST(rank() OVER (ORDER BY total_trips DESC) AS INT) AS demand_rank",
-    ).orderBy("demand_rank", "pickup_hour")
+    ).transform(sorted_report, "demand_rank", "pickup_hour")
 
 
 def day_type_sql(dow: str) -> str:
@@ -55,7 +56,7 @@ def weekday_weekend_demand(hourly: DataFrame) -> DataFrame:
     )
     return t.selectExpr(
         "day_type", "CAST(pickup_hour AS INT) AS pickup_hour", f"{ratio_sql('trips', 'hourly_rows', 0)} AS avg_trips"
-    ).orderBy("day_type", "pickup_hour")
+    ).transform(sorted_report, "day_type", "pickup_hour")
 
 
 def demand_by_hour_from_silver(silver: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def demand_by_hour_from_silver(silver: DataFrame) -> DataFrame:
         "CAST(pickup_hour AS INT) AS pickup_hour",
         "CAST(trips AS BIGINT) AS total_trips",
         f"{amount_sql('revenue_h')} AS total_revenue",
-    ).orderBy("pickup_hour")
+    ).transform(sorted_report, "pickup_hour")
 
 
 def hour_band_share(hourly: DataFrame, first_hour: int = 15, last_hour: int = 21) -> DataFrame:
@@ -103,7 +104,7 @@ def daily_demand(hourly: DataFrame) -> DataFrame:
         "CAST(trips AS BIGINT) AS trips",
         f"{amount_sql('revenue_h')} AS total_revenue",
         f"{ratio_sql('revenue_h', 'trips * 100', 2)} AS revenue_per_trip",
-    ).orderBy("pickup_date")
+    ).transform(sorted_report, "pickup_date")
 
 
 def period_label_sql(date_col: str, cfg: MonthConfig = MonthConfig()) -> str:
@@ -141,7 +142,7 @@ def dow_hour_demand(hourly: DataFrame, period: Period = Period.month(2025, 1)) -
         "CAST(trips AS BIGINT) AS trips",
         f"CAST({calendar_days} AS BIGINT) AS calendar_days",
         f"{ratio_sql('trips', calendar_days, 0)} AS avg_trips_per_day",
-    ).orderBy("pickup_dow", "pickup_hour")
+    ).transform(sorted_report, "pickup_dow", "pickup_hour")
 
 
 def tip_rate_by_hour(silver: DataFrame, payment_type: int = 1) -> DataFrame:
@@ -161,7 +162,7 @@ def tip_rate_by_hour(silver: DataFrame, payment_type: int = 1) -> DataFrame:
         "CAST(trips AS BIGINT) AS card_trips",
         f"{ratio_sql('tip_h', 'tips_n * 100', 2)} AS avg_tip",
         f"{ratio_sql('tip_h', 'fare_h', 2, 100)} AS tip_pct_of_fare",
-    ).orderBy("pickup_hour")
+    ).transform(sorted_report, "pickup_hour")
 
 
 def month_over_month_demand(
@@ -185,7 +186,7 @@ def month_over_month_demand(
         f"{ratio_sql('p', str(prior_days), 0)} AS prior_per_day",
         f"{ratio_sql('c', str(current_days), 0)} AS current_per_day",
         f"{ratio_sql('c - p', 'p', 1, 100)} AS pct_change",
-    ).orderBy("pickup_hour")
+    ).transform(sorted_report, "pickup_hour")
 
 
 def approx_fare_quantiles_by_hour(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -199,7 +200,7 @@ def approx_fare_quantiles_by_hour(silver: DataFrame, accuracy: int = 10000) -> D
     )
     return t.selectExpr(
         "CAST(pickup_hour AS INT) AS pickup_hour", "CAST(trips AS BIGINT) AS trips", "q[0] AS fare_p50", "q[1] AS fare_p90"
-    ).orderBy("pickup_hour")
+    ).transform(sorted_report, "pickup_hour")
 
 
 def approx_trip_minutes_by_zone(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -212,12 +213,12 @@ def approx_trip_minutes_by_zone(silver: DataFrame, accuracy: int = 10000) -> Dat
         "CAST(trips AS BIGINT) AS trips",
         "q[0] AS minutes_p50",
         "q[1] AS minutes_p90",
-    ).orderBy("location_id")
+    ).transform(sorted_report, "location_id")
 
 
 def payment_summary(payments: DataFrame) -> DataFrame:
     """The payment table, most used method first."""
-    return payments.orderBy(F.desc("trip_count"), "payment_type")
+    return payments.transform(sorted_report, F.desc("trip_count"), "payment_type")
 
 
 # Trip duration bands: (label, lower bound in seconds, inclusive); each band ends where the next starts.
@@ -250,4 +251,4 @@ def trip_duration_bands(silver: DataFrame, bands: tuple[tuple[str, int], ...] =
         "CAST(band_order AS INT) AS band_order",
         "CAST(trips AS BIGINT) AS trips",
         f"{ratio_sql('trips', 'sum(trips) OVER (PARTITION BY vendorid)', 2, 100)} AS pct_of_vendor_trips",
-    ).orderBy("vendorid", "band_order")
+    ).transform(sorted_report, "vendorid", "band_order")

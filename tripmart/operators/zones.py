@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.ordering import sorted_report
 from tripmart.config import AIRPORT_ZONES, MonthConfig
 from tripmart.functions.calendar import quarter_hour_start_sql
 from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
@@ -66,7 +67,7 @@ def borough_rollup(zone_perf: DataFrame) -> DataFrame:
         "CAST(trips AS BIGINT) AS trips",
         f"{amount_sql('rev_h')} AS revenue",
         f"{ratio_sql('rev_h', 'trips * 100', 2)} AS revenue_per_trip",
-    ).orderBy(F.desc("trips"), "borough")
+    ).transform(sorted_report, F.desc("trips"), "borough")
 
 
 def zone_group_share(zone_perf: DataFrame, members: tuple[int, ...] = AIRPORT_ZONES) -> DataFrame:
@@ -144,7 +145,7 @@ def top_zones_per_borough(zone_perf: DataFrame, k: int = 3) -> DataFrame:
     return (
         ranked.filter(F.col("zone_rank") <= k)
         .selectExpr("borough", "CAST(zone_rank AS INT) AS zone_rank", "location_id", "zone", "trip_count")
-        .orderBy(F.asc_nulls_first("borough"), "zone_rank")
+        .transform(sorted_report, F.asc_nulls_first("borough"), "zone_rank")
     )
 
 
@@ -180,7 +181,7 @@ def airport_share_by_hour(silver: DataFrame, members: tuple[int, ...] = AIRPORT_
         "CAST(air AS BIGINT) AS airport_trips",
         f"{ratio_sql('air', 'trips', 1, 100)} AS pct_airport_trips",
         f"{ratio_sql('air_rev_h', 'rev_h', 1, 100)} AS pct_airport_revenue",
-    ).orderBy("pickup_hour")
+    ).transform(sorted_report, "pickup_hour")
 
 
 def zone_volume_revenue_ranks(zone_perf: DataFrame) -> DataFrame:
