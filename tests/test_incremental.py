@@ -43,3 +43,19 @@ def test_prior_month_january_rows_are_rejected(spark, small_dir, scratch):
     assert "outside_period" in reasons
     silver = spark.read.parquet(f"{scratch}/silver_trips")
     assert {(r.pickup_year, r.pickup_month) for r in silver.select("pickup_year", "pickup_month").distinct().collect()} == {(2024, 12)}
+
+
+def test_reload_with_no_valid_rows_empties_the_month(spark, small_dir, scratch):
+    from tests.edge_rows import row, trips_frame
+
+    incremental_load(spark, _months(small_dir), f"{scratch}/tables")
+    # made-up January file whose two rows both fail validation
+    bad = trips_frame(spark, [row({"passenger_count": 0}, 1), row({"fare_amount": -3.0}, 2)])
+    bad.write.parquet(f"{scratch}/bad.parquet")
+    out = incremental_load(spark, [MonthFile(f"{scratch}/bad.parquet", Period.month(2025, 1))], f"{scratch}/tables")
+    assert [tuple(r) for r in out.collect()] == [("2025-01", 2, 0, 2)]
+    silver = spark.read.parquet(f"{scratch}/tables/silver_trips")
+    months = {(r.pickup_year, r.pickup_month) for r in silver.select("pickup_year", "pickup_month").distinct().collect()}
+    assert months == {(2024, 12)}
+    rejected = spark.read.parquet(f"{scratch}/tables/rejected_trips").filter("source_month = '2025-01'")
+    assert sorted(r.vendorid for r in rejected.collect()) == [1, 2]

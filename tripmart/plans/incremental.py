@@ -1,9 +1,10 @@
 """Loading one more month into multi-month validated and rejected tables.
 
 The validated table is partitioned by pickup year and month and the rejected table by the
-month of the file it came from. A load replaces only the partitions the month's rows fall
-in (dynamic partition overwrite), so other months stay untouched and reloading a month, or
-rerunning after a stop, leaves no duplicates. Each month is reconciled before it counts as
+month of the file it came from. Every validated row of a monthly file lies in that month, so
+a load replaces exactly one partition of each table: other months stay untouched, and
+reloading a month, or rerunning after a stop, leaves no duplicates and no stale rows, even
+when the new file yields no validated row. Each month is reconciled before it counts as
 loaded.
 """
 
@@ -19,7 +20,7 @@ from tripmart.config import MonthConfig, Period
 from tripmart.operators.split import reconcile, rejected_trips, silver_trips
 from tripmart.plans.concurrent import run_together
 from tripmart.plans.monthly_build import ReconciliationError
-from tripmart.sources.sinks import write_partitioned
+from tripmart.sources.sinks import replace_partition
 from tripmart.sources.trips import CURRENT_LAYOUT, read_trips
 
 
@@ -39,16 +40,13 @@ def load_month(
     cfg = base.for_period(month.period)
     label = month.period.label
     trips = read_trips(spark, month.path, month.layout)
+    start = month.period.start
     run_together(
-        lambda: write_partitioned(silver_trips(trips, cfg), silver_path, only_present_partitions=True),
-        lambda: write_partitioned(
-            rejected_trips(trips, cfg).withColumn("source_month", F.lit(label)),
-            rejected_path,
-            by=("source_month",),
-            only_present_partitions=True,
+        lambda: replace_partition(
+            silver_trips(trips, cfg), silver_path, {"pickup_year": start.year, "pickup_month": start.month}
         ),
+        lambda: replace_partition(rejected_trips(trips, cfg), rejected_path, {"source_month": label}),
     )
-    start = month.period.start
     stored_silver = spark.read.parquet(silver_path).filter(
         (F.col("pickup_year") == start.year) & (F.col("pickup_month") == start.month)
     )

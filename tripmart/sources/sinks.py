@@ -24,6 +24,22 @@ def write_partitioned(
     writer.partitionBy(*by).parquet(path)
 
 
+def replace_partition(df: DataFrame, table: str, values: dict[str, object]) -> None:
+    """Replace one partition of a partitioned Parquet table with ``df``, even with no rows.
+
+    ``values`` names the partition (for example ``{"pickup_year": 2025, "pickup_month": 1}``);
+    those columns are dropped from ``df`` since the folder names carry them. Other partitions
+    are untouched, and an empty ``df`` leaves the partition empty rather than stale.
+    """
+    folder = "/".join(f"{k}={v}" for k, v in values.items())
+    (
+        df.drop(*values.keys())
+        .write.mode("overwrite")
+        .option("compression", "snappy")
+        .parquet(f"{table}/{folder}")
+    )
+
+
 def replace_table(
     spark: SparkSession, df: DataFrame, path: str, name: str | None = None
 ) -> DataFrame:
