@@ -66,3 +66,21 @@ def test_zone_window_stream_matches_batch(spark, small_dir, scratch):
     )
     batch = zones.zone_demand_15min(split.silver_trips(raw))
     assert not diff([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
+
+
+def test_split_stream_stopped_midway_then_restarted(spark, small_dir, scratch):
+    import time
+
+    raw, _ = _land_in_pieces(spark, small_dir, scratch, 5, 5)
+    out, ck = f"{scratch}/tables", f"{scratch}/ck"
+    queries = split_stream.start_split(spark, f"{scratch}/landing", out, ck, max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while time.time() < deadline and not all((q.lastProgress or {}).get("batchId", -1) >= 1 for q in queries):
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
+    result = split_stream.stream_validate_split(spark, f"{scratch}/landing", out, ck, max_files_per_trigger=1).first()
+    assert result.reconciliation_status == "PASS" and result.bronze_rows == raw.count()
+    silver = spark.read.parquet(f"{out}/silver_trips")
+    want = split.silver_trips(raw)
+    assert not diff([tuple(r) for r in silver.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
