@@ -179,3 +179,14 @@ def test_repeat_profile_without_broadcast(spark):
     a = quality.repeated_row_profile(df).first()
     b = quality.repeated_row_profile(df, broadcast_max_rows=0).first()
     assert a == b and (a.distinct_rows, a.extra_copies) == (4, 1)
+
+
+def test_street_hail_share(spark):
+    rows = [
+        row({}, 1),
+        row({"payment_type": 0, "passenger_count": None}, 2),
+        row({"payment_type": 0}, 3),
+        row({"payment_type": 0, "tpep_pickup_datetime": None}, 4),
+    ]
+    r = reports.street_hail_share_by_hour(trips_frame(spark, rows)).collect()
+    assert [tuple(x) for x in r] == [(8, 3, 2, 66.7, 1)]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.ordering import sorted_report
+from tripmart.operators.rules import all_valid_sql, outside_period_sql, trip_rules
 from tripmart.config import MonthConfig, Period
 from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
 from tripmart.functions.labels import sql_string
@@ -252,3 +253,25 @@ def trip_duration_bands(silver: DataFrame, bands: tuple[tuple[str, int], ...] =
         "CAST(trips AS BIGINT) AS trips",
         f"{ratio_sql('trips', 'sum(trips) OVER (PARTITION BY vendorid)', 2, 100)} AS pct_of_vendor_trips",
     ).transform(sorted_report, "vendorid", "band_order")
+
+
+def street_hail_share_by_hour(trips: DataFrame, cfg: MonthConfig = MonthConfig(), code: int = 0) -> DataFrame:
+    """Per pickup hour, raw in-period trips from street-hail apps and how many validation drops.
+
+    Street-hail records (payment code 0) come without a passenger count, so the validated
+    tables leave them out; this measures the demand that goes missing that way, hour by hour.
+    """
+    valid = f"coalesce({all_valid_sql(trip_rules(cfg))}, false)"
+    in_period = f"tpep_pickup_datetime IS NOT NULL AND NOT {outside_period_sql(cfg)}"
+    t = trips.filter(F.expr(in_period)).groupBy(F.hour("tpep_pickup_datetime").alias("pickup_hour")).agg(
+        F.expr("count(1) AS raw_trips"),
+        F.expr(f"count_if(payment_type = {int(code)}) AS hail"),
+        F.expr(f"count_if(payment_type = {int(code)} AND NOT {valid}) AS hail_rejected"),
+    )
+    return t.selectExpr(
+        "CAST(pickup_hour AS INT) AS pickup_hour",
+        "CAST(raw_trips AS BIGINT) AS raw_trips",
+        "CAST(hail AS BIGINT) AS street_hail_trips",
+        f"{ratio_sql('hail', 'raw_trips', 1, 100)} AS pct_street_hail",
+        "CAST(hail_rejected AS BIGINT) AS street_hail_rejected",
+    ).transform(sorted_report, "pickup_hour")

@@ -183,6 +183,11 @@ def trip_duration_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trip_duration_bands(_silver(spark, tables_dir))
 
 
+def street_hail_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Street-hail share of raw in-period trips per hour, and how many of them validation drops."""
+    return reports.street_hail_share_by_hour(_trips(spark, tables_dir), CFG)
+
+
 # --- aggregate tables ----------------------------------------------------------------
 
 

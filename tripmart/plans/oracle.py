@@ -448,6 +448,16 @@ SELECT vendorid, CASE band_order WHEN 1 THEN 'under 1 min' WHEN 2 THEN '1 to 60
 FROM t ORDER BY vendorid, band_order"""
 
 
+STREET_HAIL_SHARE_BY_HOUR = f"""SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+  CAST(count(*) AS BIGINT) AS raw_trips,
+  CAST(count(*) FILTER (WHERE payment_type = 0) AS BIGINT) AS street_hail_trips,
+  {_q('count(*) FILTER (WHERE payment_type = 0)', 'count(*)', 1, 100)} AS pct_street_hail,
+  CAST(count(*) FILTER (WHERE payment_type = 0 AND ({_valid(*JAN)}) IS NOT TRUE) AS BIGINT) AS street_hail_rejected
+FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '{JAN[0]}' AND tpep_pickup_datetime < TIMESTAMP '{JAN[1]}'
+GROUP BY 1 ORDER BY 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose result SQL can state exactly."""
     names = [
@@ -465,5 +475,6 @@ def oracle_queries() -> dict[str, str]:
         "top_zones_by_revenue", "revenue_concentration", "borough_rollup", "zone_group_share",
         "card_tipping_by_zone", "zone_hour_demand", "top_zones_per_borough", "od_zone_flows",
         "airport_share_by_hour", "fare_component_mismatch", "trip_duration_bands",
+        "street_hail_share_by_hour",
     ]
     return {n: globals()[n.upper()] for n in names}
