@@ -63,9 +63,16 @@ def load_month(
 def incremental_load(
     spark: SparkSession, months: list[MonthFile], out_dir: str, base: MonthConfig = MonthConfig()
 ) -> DataFrame:
-    """Load each month in turn; one row per month: ``source_month, bronze_rows, silver_rows, rejected_rows``."""
+    """Load the months; one row per month: ``source_month, bronze_rows, silver_rows, rejected_rows``.
+
+    Months write disjoint partition folders and each check reads only its own partitions, so
+    the months load at the same time. Loading the same month twice in one call is refused.
+    """
+    labels = [m.period.label for m in months]
+    if len(set(labels)) != len(labels):
+        raise ValueError(f"a month appears twice: {labels}")
     silver_path, rejected_path = f"{out_dir}/silver_trips", f"{out_dir}/rejected_trips"
-    rows = [load_month(spark, m, silver_path, rejected_path, base) for m in months]
+    rows = run_together(*[(lambda m=m: load_month(spark, m, silver_path, rejected_path, base)) for m in months])
     return spark.createDataFrame(
         rows, "source_month string, bronze_rows bigint, silver_rows bigint, rejected_rows bigint"
     )
