@@ -77,9 +77,9 @@ def with_zone_names(sums: DataFrame, zones: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def gold_zone_performance(silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """Validated trips per pickup zone, with zone names from the lookup (inner join)."""
-    return with_zone_names(zone_sums(silver), zones).selectExpr(
+def finish_zone_performance(named: DataFrame) -> DataFrame:
+    """Named per-zone sums turned into the published zone table."""
+    return named.selectExpr(
         "borough",
         "zone",
         "CAST(pulocationid AS INT) AS location_id",
@@ -92,17 +92,26 @@ def gold_zone_performance(silver: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def gold_payment_analysis(silver: DataFrame) -> DataFrame:
-    """Validated trips per payment code; the tip rate is a ratio of sums.
+def gold_zone_performance(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Validated trips per pickup zone, with zone names from the lookup (inner join)."""
+    return finish_zone_performance(with_zone_names(zone_sums(silver), zones))
 
-    The share of trips uses a total over the aggregated rows (one per payment code).
-    """
-    agg = silver.groupBy("payment_type").agg(
+
+def payment_sums(silver: DataFrame) -> DataFrame:
+    """Exact sums of validated trips per payment code (NULL its own group)."""
+    return silver.groupBy("payment_type").agg(
         F.expr("count(1) AS trips"),
         *_sums("fare_amount", "tip_amount", "total_amount"),
         F.expr("count(tip_amount) AS tips_n"),
     )
-    return agg.selectExpr(
+
+
+def finish_payments(sums: DataFrame) -> DataFrame:
+    """Payment sums turned into the published payment table.
+
+    The share of trips uses a total over the aggregated rows (one per payment code).
+    """
+    return sums.selectExpr(
         "CAST(payment_type AS BIGINT) AS payment_type",
         f"{payment_label_sql('payment_type')} AS payment_label",
         "CAST(trips AS BIGINT) AS trip_count",
@@ -112,3 +121,8 @@ def gold_payment_analysis(silver: DataFrame) -> DataFrame:
         f"{ratio_sql('tip_amount_h', 'fare_amount_h', 2, 100)} AS tip_pct_of_fare",
         f"{amount_sql('total_amount_h')} AS total_revenue",
     )
+
+
+def gold_payment_analysis(silver: DataFrame) -> DataFrame:
+    """Validated trips per payment code; the tip rate is a ratio of sums."""
+    return finish_payments(payment_sums(silver))

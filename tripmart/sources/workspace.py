@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.tripmart.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -47,3 +47,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         return
     spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared root and return it read back.
+
+    This cuts the lineage like a checkpoint, computing ``df`` a single time; the table lives in
+    the shared folder, so it survives the loss of any executor.
+    """
+    path = f"{shared_root(df.sparkSession)}/tripmart/scratch/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
