@@ -42,13 +42,6 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tripmart/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        return
-    spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared root and return it read back.
 
