@@ -190,3 +190,15 @@ def test_street_hail_share(spark):
     ]
     r = reports.street_hail_share_by_hour(trips_frame(spark, rows)).collect()
     assert [tuple(x) for x in r] == [(8, 3, 2, 66.7, 1)]
+
+
+def test_congestion_fee_by_borough(spark):
+    rows = [
+        row({"cbd_congestion_fee": 0.75, "pulocationid": 10}, 1),
+        row({"cbd_congestion_fee": 0.0, "pulocationid": 10}, 2),
+        row({"cbd_congestion_fee": None, "pulocationid": 11}, 3),
+        row({"cbd_congestion_fee": 0.75, "passenger_count": 0, "pulocationid": 10}, 4),
+    ]
+    lookup = spark.createDataFrame([(10, "North", "Ten"), (11, "South", "Eleven")], "locationid int, borough string, zone string")
+    got = [tuple(r) for r in zones.congestion_fee_by_borough(trips_frame(spark, rows), lookup).collect()]
+    assert got == [("North", 2, 1, 50.0, 0.75), ("South", 1, 0, 0.0, 0.0)]

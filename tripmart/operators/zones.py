@@ -18,6 +18,7 @@ from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
 from tripmart.operators.gold import with_zone_names, zone_sums
 from tripmart.operators.reports import period_label_sql
 from tripmart.operators.rules import PICKUP
+from tripmart.operators.split import valid_trips
 
 # Lookup tables up to this many rows are broadcast to every task when labelling trips.
 BROADCAST_LOOKUP_MAX_ROWS = 100_000
@@ -290,3 +291,29 @@ def finish_zone_windows(sums: DataFrame) -> DataFrame:
 def zone_demand_15min(silver: DataFrame) -> DataFrame:
     """Trips and revenue per pickup zone in 15-minute windows of pickup time."""
     return finish_zone_windows(zone_window_sums(silver))
+
+
+def congestion_fee_by_borough(trips: DataFrame, zones: DataFrame, cfg: MonthConfig = MonthConfig()) -> DataFrame:
+    """Congestion fee collected from validated trips per pickup borough.
+
+    The fee column is not kept in the validated table, so the raw rows are validated here
+    with the same rules; they are summed per pickup id before meeting the zone list (an inner
+    join, k lookup rows counting k times). A missing fee counts as no fee.
+    """
+    fee = hundredths_sql("cbd_congestion_fee")
+    per_zone = valid_trips(trips, cfg).groupBy("pulocationid").agg(
+        F.expr("count(1) AS trips"),
+        F.expr(f"count_if({fee} > 0) AS fee_trips"),
+        F.expr(f"coalesce(sum({fee}), 0) AS fee_h"),
+    )
+    lookup = zones.selectExpr("locationid AS pulocationid", "borough")
+    t = lookup.join(F.broadcast(per_zone), "pulocationid", "inner").groupBy("borough").agg(
+        F.expr("sum(trips) AS trips"), F.expr("sum(fee_trips) AS fee_trips"), F.expr("sum(fee_h) AS fee_h")
+    )
+    return t.selectExpr(
+        "borough",
+        "CAST(trips AS BIGINT) AS trips",
+        "CAST(fee_trips AS BIGINT) AS fee_trips",
+        f"{ratio_sql('fee_trips', 'trips', 1, 100)} AS pct_trips_with_fee",
+        f"{amount_sql('fee_h')} AS fee_revenue",
+    ).transform(sorted_report, F.desc("fee_trips"), F.asc_nulls_first("borough"))

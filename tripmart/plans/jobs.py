@@ -188,6 +188,11 @@ def street_hail_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.street_hail_share_by_hour(_trips(spark, tables_dir), CFG)
 
 
+def congestion_fee_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Congestion fee collected from validated trips per pickup borough."""
+    return zones.congestion_fee_by_borough(_trips(spark, tables_dir), _zones(spark, tables_dir), CFG)
+
+
 # --- aggregate tables ----------------------------------------------------------------
 
 

@@ -458,6 +458,14 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '{JAN[0]}' AND tpep_pickup_datetime < TI
 GROUP BY 1 ORDER BY 1"""
 
 
+CONGESTION_FEE_BY_BOROUGH = f"""WITH v AS (SELECT pulocationid, {_h('cbd_congestion_fee')} AS fee FROM yellow_trips WHERE {_valid(*JAN)}),
+t AS (SELECT z.borough, count(*) AS trips, count(*) FILTER (WHERE v.fee > 0) AS fee_trips, coalesce(sum(v.fee), 0) AS fee_h
+      FROM v JOIN zone_lookup z ON z.locationid = v.pulocationid GROUP BY z.borough)
+SELECT borough, CAST(trips AS BIGINT) AS trips, CAST(fee_trips AS BIGINT) AS fee_trips,
+  {_q('fee_trips', 'trips', 1, 100)} AS pct_trips_with_fee, CAST(fee_h AS DOUBLE) / 100 AS fee_revenue
+FROM t ORDER BY fee_trips DESC, borough NULLS FIRST"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose result SQL can state exactly."""
     names = [
@@ -475,6 +483,6 @@ def oracle_queries() -> dict[str, str]:
         "top_zones_by_revenue", "revenue_concentration", "borough_rollup", "zone_group_share",
         "card_tipping_by_zone", "zone_hour_demand", "top_zones_per_borough", "od_zone_flows",
         "airport_share_by_hour", "fare_component_mismatch", "trip_duration_bands",
-        "street_hail_share_by_hour",
+        "street_hail_share_by_hour", "congestion_fee_by_borough",
     ]
     return {n: globals()[n.upper()] for n in names}
