@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.expressions import bind, checkpointed, words
 
 _ROWS_PER_RANGE = 50_000
+_LANES = 64
 
 
 def source_targets(
@@ -95,7 +96,7 @@ def mix_sources(
     the size of the whole corpus, is spent; documents with equal finish times are taken together.
 
     The shuffle is a hash of ``doc_id`` and ``seed``, so reruns agree. NULL and empty texts have
-    size 0 and take nothing from the budget. A NULL source is a source of its own. Extra columns
+    size 0, stay in the mix once and take nothing from the budget. A NULL source is a source of its own. Extra columns
     are ignored, and an empty table gives an empty result. Sources are cut into ranges of their
     shuffled order, so one that holds a third of all rows is spread over many tasks.
     """
@@ -122,9 +123,19 @@ def mix_sources(
             F.ceil(F.col("source_docs") / _ROWS_PER_RANGE).alias("ranges"),
         )
     )
-    queued = sized.select(
-        "doc_id", F.xxhash64(F.col("source").isNull(), "source").alias("queue"), "size", "place"
-    ).join(queues, "queue")
+    # the few rows of sources are sent once per lane, so that the join splits large sources too
+    lane = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
+    queued = (
+        sized.select(
+            "doc_id",
+            F.xxhash64(F.col("source").isNull(), "source").alias("queue"),
+            "size",
+            "place",
+            F.pmod("place", F.lit(_LANES)).cast("int").alias("lane"),
+        )
+        .join(queues.withColumn("lane", lane), ["queue", "lane"])
+        .drop("lane")
+    )
     # the hash spreads evenly over the long range: its upper bits number the ranges in order
     share = (F.shiftright("place", 32) + 2**31) / F.lit(float(2**32))
     positions = checkpointed(

@@ -10,12 +10,17 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.llm.decontamination import contaminated_passages
+from tripmart.llm.identifiers import find_identifiers, identifier_digests
+from tripmart.llm.line_templates import drop_recurring_lines
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.near_duplicates import near_duplicates
+from tripmart.llm.ngram_scores import language_model_scores
 from tripmart.llm.quality import quality_verdicts
 from tripmart.llm.token_files import read_token_files, token_digests, write_token_files
+from tripmart.llm.toxicity import fit_toxicity, score_toxicity
 from tripmart.sources.workspace import shared_root
 
 
@@ -55,3 +60,28 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that contain passages of benchmark items, with the items."""
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
     return contaminated_passages(documents(spark, tables), benchmark)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the held-out quarter of the labels."""
+    docs = documents(spark, tables)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out)
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    scored = score_toxicity(docs, fit_toxicity(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_spans")
+
+
+def personal_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal identifiers in every document."""
+    return identifier_digests(find_identifiers(documents(spark, tables)))
+
+
+def texts_without_recurring_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    return drop_recurring_lines(documents(spark, tables))
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model score of every document."""
+    return language_model_scores(documents(spark, tables))
