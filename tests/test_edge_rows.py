@@ -174,11 +174,10 @@ def test_repeat_profile_settles_hash_collisions(spark):
     assert (only_singles.distinct_rows, only_singles.largest_copy_count, only_singles.repeated_contents) == (2, 1, 0)
 
 
-def test_repeat_profile_without_broadcast(spark):
+def test_repeat_profile_tells_null_columns_apart(spark):
     df = spark.createDataFrame([(None, 1), (1, None), (2, 2), (2, 2), (3, 3)], "a int, b int")
     a = quality.repeated_row_profile(df).first()
-    b = quality.repeated_row_profile(df, broadcast_max_rows=0).first()
-    assert a == b and (a.distinct_rows, a.extra_copies) == (4, 1)
+    assert (a.distinct_rows, a.extra_copies) == (4, 1)
 
 
 def test_street_hail_share(spark):

@@ -37,7 +37,7 @@ def test_ratio_matches_fractions(spark):
 
 
 def _expected_hundredths(x: float) -> int | None:
-    if math.isnan(x) or math.isinf(x) or abs(x) >= 9.0e16:
+    if math.isnan(x) or math.isinf(x) or abs(x) >= 1.0e13:
         return None
     v = x * 100
     return _half_away(Fraction(v))
@@ -59,3 +59,17 @@ def test_large_sums_convert_to_the_nearest_double(spark):
     values = [6 * 10**15 + 1, 2**53 + 1, -(2**60) + 7, 123, -5]
     got = spark.createDataFrame([(v,) for v in values], "h bigint").selectExpr("h", f"{amount_sql('h')} AS a").collect()
     assert all(r.a == float(Fraction(r.h, 100)) for r in got)
+
+
+def test_sums_count_every_finite_amount(spark):
+    from tripmart.functions.exact import amount_sql, sum_hundredths_sql
+
+    def total(*amounts):
+        df = spark.createDataFrame([(x,) for x in amounts], "x double")
+        return df.selectExpr(f"{amount_sql(sum_hundredths_sql('x'))} AS s").first().s
+
+    assert total(1e17, 10.0) == 1e17 + 10
+    assert total(8e16, 8e16, 8e16) == 2.4e17
+    assert total(0.1, 0.2, None, float("nan"), float("inf")) == 0.3
+    assert total(-1.5, 1e7) == 9999998.5
+    assert total(None) is None and total(float("nan")) is None

@@ -78,7 +78,7 @@ def test_failing_control_check_stops_before_aggregates(spark, small_dir, scratch
     real = monthly_build.write_split
 
     def split_missing_a_row(spark_, trips, tables, cfg):
-        real(spark_, trips.limit(trips.count() - 1), tables, cfg)
+        return real(spark_, trips.limit(trips.count() - 1), tables, cfg)
 
     monkeypatch.setattr(monthly_build, "write_split", split_missing_a_row)
     with pytest.raises(monthly_build.ReconciliationError):

@@ -22,21 +22,37 @@ from pyspark.sql import functions as F
 _WIDE = "DECIMAL(38,0)"
 
 
-# Amounts beyond this magnitude (in dollars) are treated as missing rather than overflow a long.
-_MAX_AMOUNT = 9.0e16
+_INFINITY = "double('infinity')"
+# Up to this many dollars a sum of 64-bit hundredths has room for nine billion amounts.
+_NARROW = 1.0e7
+# Amounts beyond this many dollars count as this many, which keeps wide sums in range.
+_WIDEST = 1.0e25
 
 
 def hundredths_sql(x: str) -> str:
-    """Whole hundredths of a two-decimal amount as ``bigint``; NULL for NULL, NaN or infinity.
+    """Whole hundredths of an amount as ``bigint``, rounded half away from zero.
 
-    ``x * 100`` is rounded half away from zero with ``rint`` plus an explicit tie rule, which
-    gives the same integer as ``round`` for every finite double without ``round``'s per-value
-    decimal conversion.
+    NULL for NULL, NaN and infinity, and from ten trillion dollars up, where
+    :func:`wide_hundredths_sql` applies. The expression is short because it runs for every row.
     """
-    v = f"({x} * 100)"
-    t = f"CAST({v} AS BIGINT)"
-    rounded = f"(CASE WHEN abs({v} - {t}) = 0.5 THEN {t} + CAST(signum({v}) AS BIGINT) ELSE CAST(rint({v}) AS BIGINT) END)"
-    return f"(CASE WHEN NOT isnan({x}) AND abs({x}) < {_MAX_AMOUNT} THEN {rounded} END)"
+    v = f"{x} * 100"
+    return f"(CASE WHEN abs({x}) < 1.0e13 THEN CAST({v} + CASE WHEN {x} < 0 THEN -0.5D ELSE 0.5D END AS BIGINT) END)"
+
+
+def wide_hundredths_sql(x: str) -> str:
+    """:func:`hundredths_sql` as a decimal, for finite amounts of any size; slower."""
+    bounded = f"greatest(least({x}, {_WIDEST}D), -{_WIDEST}D)"
+    return f"(CASE WHEN abs({x}) < {_INFINITY} THEN CAST({bounded} * 100 AS {_WIDE}) END)"
+
+
+def sum_hundredths_sql(x: str) -> str:
+    """Sum of an amount in whole hundredths; every finite amount counts and no sum overflows.
+
+    Ordinary amounts are summed as 64-bit integers and the rare larger ones as decimals.
+    """
+    narrow = f"sum(CASE WHEN abs({x}) < {_NARROW}D THEN {hundredths_sql(x)} END)"
+    wide = f"sum(CASE WHEN abs({x}) >= {_NARROW}D THEN {wide_hundredths_sql(x)} END)"
+    return f"coalesce(CAST({narrow} AS {_WIDE}) + coalesce({wide}, 0), {wide})"
 
 
 def _scaled_double(q: str, digits: int) -> str:

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import whole_seconds_sql
-from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
+from tripmart.functions.exact import amount_sql, ratio_sql, sum_hundredths_sql
 from tripmart.functions.labels import payment_label_sql
 from tripmart.operators.rules import DROPOFF, PICKUP
 
 
 def _sums(*names: str) -> list:
-    return [F.expr(f"sum({hundredths_sql(n)}) AS {n}_h") for n in names]
+    return [F.expr(f"{sum_hundredths_sql(n)} AS {n}_h") for n in names]
 
 
 def hourly_sums(silver: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tripmart.operators.ordering import sorted_report
 from tripmart.operators.rules import all_valid_sql, outside_period_sql, trip_rules
 from tripmart.config import MonthConfig, Period
-from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
+from tripmart.functions.exact import amount_sql, ratio_sql, sum_hundredths_sql
 from tripmart.functions.labels import sql_string
 
 
 def _hour_totals(hourly: DataFrame, *keys: str) -> DataFrame:
     return hourly.groupBy(*keys).agg(
-        F.expr("sum(trip_count) AS trips"), F.expr(f"sum({hundredths_sql('total_revenue')}) AS revenue_h")
+        F.expr("sum(trip_count) AS trips"), F.expr(f"{sum_hundredths_sql('total_revenue')} AS revenue_h")
     )
 
 
@@ -63,7 +63,7 @@ def weekday_weekend_demand(hourly: DataFrame) -> DataFrame:
 def demand_by_hour_from_silver(silver: DataFrame) -> DataFrame:
     """Hourly trips and revenue straight from validated trips (same values as from the hourly table)."""
     t = silver.groupBy("pickup_hour").agg(
-        F.expr("count(1) AS trips"), F.expr(f"sum({hundredths_sql('total_amount')}) AS revenue_h")
+        F.expr("count(1) AS trips"), F.expr(f"{sum_hundredths_sql('total_amount')} AS revenue_h")
     )
     return t.selectExpr(
         "CAST(pickup_hour AS INT) AS pickup_hour",
@@ -121,7 +121,7 @@ def before_after_comparison(hourly: DataFrame, cfg: MonthConfig = MonthConfig())
     t = hourly.groupBy(F.expr(period_label_sql("pickup_date", cfg)).alias("period")).agg(
         F.expr("count(DISTINCT pickup_date) AS days"),
         F.expr("sum(trip_count) AS trips"),
-        F.expr(f"sum({hundredths_sql('total_revenue')}) AS revenue_h"),
+        F.expr(f"{sum_hundredths_sql('total_revenue')} AS revenue_h"),
     )
     return t.selectExpr(
         "period",
@@ -154,8 +154,8 @@ def tip_rate_by_hour(silver: DataFrame, payment_type: int = 1) -> DataFrame:
         .agg(
             F.expr("count(1) AS trips"),
             F.expr("count(tip_amount) AS tips_n"),
-            F.expr(f"sum({hundredths_sql('tip_amount')}) AS tip_h"),
-            F.expr(f"sum({hundredths_sql('fare_amount')}) AS fare_h"),
+            F.expr(f"{sum_hundredths_sql('tip_amount')} AS tip_h"),
+            F.expr(f"{sum_hundredths_sql('fare_amount')} AS fare_h"),
         )
     )
     return t.selectExpr(

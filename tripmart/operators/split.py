@@ -33,7 +33,12 @@ SILVER_EXPRESSIONS = (
     ("pickup_hour", f"hour({PICKUP})"),
     ("pickup_dow", iso_weekday_sql(PICKUP)),
     ("trip_minutes", f"CAST({whole_seconds_sql(PICKUP, DROPOFF)} AS DOUBLE) / 60.0"),
-    ("tip_pct_of_fare", row_ratio_sql("tip_h", "fare_h", 2, 100)),
+    # hundredths are missing for amounts too large for them, where a double is as exact
+    (
+        "tip_pct_of_fare",
+        f"CASE WHEN tip_h IS NOT NULL AND fare_h IS NOT NULL THEN {row_ratio_sql('tip_h', 'fare_h', 2, 100)}"
+        " WHEN abs(tip_amount) < double('infinity') THEN round(tip_amount / fare_amount * 100, 2) END",
+    ),
     ("pickup_year", f"year({PICKUP})"),
     ("pickup_month", f"month({PICKUP})"),
 )

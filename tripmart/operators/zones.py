@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 from tripmart.operators.ordering import sorted_report
 from tripmart.config import AIRPORT_ZONES, MonthConfig
 from tripmart.functions.calendar import quarter_hour_start_sql
-from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql
+from tripmart.functions.exact import amount_sql, hundredths_sql, ratio_sql, sum_hundredths_sql, wide_hundredths_sql
 from tripmart.operators.gold import with_zone_names, zone_sums
 from tripmart.operators.reports import period_label_sql
 from tripmart.operators.rules import PICKUP
 from tripmart.operators.split import valid_trips
 
-# Lookup tables up to this many rows are broadcast to every task when labelling trips.
-BROADCAST_LOOKUP_MAX_ROWS = 100_000
-
-
 def _ids(values: tuple[int, ...]) -> str:
     return ", ".join(str(int(v)) for v in values)
 
@@ -48,7 +44,7 @@ def revenue_concentration(zone_perf: DataFrame, cuts: tuple[int, ...] = (5, 10,
     The running sum uses the default range frame, so zones tied with the n-th all count and
     the result does not depend on how ties are ordered.
     """
-    ranked = zone_perf.selectExpr(f"{hundredths_sql('total_revenue')} AS rev_h").selectExpr(
+    ranked = zone_perf.selectExpr(f"{wide_hundredths_sql('total_revenue')} AS rev_h").selectExpr(
         "row_number() OVER (ORDER BY rev_h DESC) AS n",
         "sum(rev_h) OVER (ORDER BY rev_h DESC) AS running",
         "sum(rev_h) OVER () AS grand",
@@ -61,7 +57,7 @@ def revenue_concentration(zone_perf: DataFrame, cuts: tuple[int, ...] = (5, 10,
 def borough_rollup(zone_perf: DataFrame) -> DataFrame:
     """Trips and revenue per borough, most trips first; no subtotal rows."""
     t = zone_perf.groupBy("borough").agg(
-        F.expr("sum(trip_count) AS trips"), F.expr(f"sum({hundredths_sql('total_revenue')}) AS rev_h")
+        F.expr("sum(trip_count) AS trips"), F.expr(f"{sum_hundredths_sql('total_revenue')} AS rev_h")
     )
     return t.selectExpr(
         "borough",
@@ -74,12 +70,12 @@ def borough_rollup(zone_perf: DataFrame) -> DataFrame:
 def zone_group_share(zone_perf: DataFrame, members: tuple[int, ...] = AIRPORT_ZONES) -> DataFrame:
     """One row: trips and revenue of a set of zones and their shares of all zones."""
     inside = f"location_id IN ({_ids(members)})"
-    rev = hundredths_sql("total_revenue")
+    group_revenue = sum_hundredths_sql(f"(CASE WHEN {inside} THEN total_revenue END)")
     t = zone_perf.selectExpr(
         f"coalesce(sum(CASE WHEN {inside} THEN trip_count ELSE 0 END), 0) AS gt",
-        f"coalesce(sum(CASE WHEN {inside} THEN {rev} ELSE 0 END), 0) AS gr",
+        f"coalesce({group_revenue}, 0) AS gr",
         "coalesce(sum(trip_count), 0) AS at",
-        f"coalesce(sum({rev}), 0) AS ar",
+        f"coalesce({sum_hundredths_sql('total_revenue')}, 0) AS ar",
     )
     return t.selectExpr(
         "CAST(gt AS BIGINT) AS group_trips",
@@ -123,7 +119,7 @@ def card_tipping_by_zone(
 def zone_hour_demand(silver: DataFrame) -> DataFrame:
     """Trips and revenue per pickup zone and hour of day."""
     t = silver.groupBy("pulocationid", "pickup_hour").agg(
-        F.expr("count(1) AS trips"), F.expr(f"sum({hundredths_sql('total_amount')}) AS rev_h")
+        F.expr("count(1) AS trips"), F.expr(f"{sum_hundredths_sql('total_amount')} AS rev_h")
     )
     return t.selectExpr(
         "CAST(pulocationid AS INT) AS location_id",
@@ -154,8 +150,8 @@ def od_zone_flows(silver: DataFrame) -> DataFrame:
     """Origin-destination matrix: trips, revenue and mean distance per ordered zone pair."""
     t = silver.groupBy("pulocationid", "dolocationid").agg(
         F.expr("count(1) AS trips"),
-        F.expr(f"sum({hundredths_sql('total_amount')}) AS rev_h"),
-        F.expr(f"sum({hundredths_sql('trip_distance')}) AS dist_h"),
+        F.expr(f"{sum_hundredths_sql('total_amount')} AS rev_h"),
+        F.expr(f"{sum_hundredths_sql('trip_distance')} AS dist_h"),
     )
     return t.selectExpr(
         "CAST(pulocationid AS INT) AS pulocationid",
@@ -169,12 +165,12 @@ def od_zone_flows(silver: DataFrame) -> DataFrame:
 def airport_share_by_hour(silver: DataFrame, members: tuple[int, ...] = AIRPORT_ZONES) -> DataFrame:
     """Per hour of day, the share of trips and revenue that start in the given zones."""
     inside = f"pulocationid IN ({_ids(members)})"
-    rev = hundredths_sql("total_amount")
+    airport_revenue = sum_hundredths_sql(f"(CASE WHEN {inside} THEN total_amount END)")
     t = silver.groupBy("pickup_hour").agg(
         F.expr("count(1) AS trips"),
         F.expr(f"count_if({inside}) AS air"),
-        F.expr(f"sum({rev}) AS rev_h"),
-        F.expr(f"sum(CASE WHEN {inside} THEN {rev} ELSE 0 END) AS air_rev_h"),
+        F.expr(f"{sum_hundredths_sql('total_amount')} AS rev_h"),
+        F.expr(f"coalesce({airport_revenue}, 0) AS air_rev_h"),
     )
     return t.selectExpr(
         "CAST(pickup_hour AS INT) AS pickup_hour",
@@ -187,7 +183,7 @@ def airport_share_by_hour(silver: DataFrame, members: tuple[int, ...] = AIRPORT_
 
 def zone_volume_revenue_ranks(zone_perf: DataFrame) -> DataFrame:
     """Each zone's rank by trips against its rank by revenue (ties share a rank)."""
-    t = zone_perf.withColumn("rev_h", F.expr(hundredths_sql("total_revenue"))).selectExpr(
+    t = zone_perf.withColumn("rev_h", F.expr(wide_hundredths_sql("total_revenue"))).selectExpr(
         "location_id",
         "borough",
         "zone",
@@ -248,19 +244,12 @@ def lookup_join_coverage(silver: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+def silver_trips_with_zones(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Validated trips with pickup and dropoff borough and zone names (left joins on the ids).
 
-    Counting a dimension table is cheap; above the bound the planner picks a shuffle join
-    and adaptive execution splits skewed partitions.
+    Spark broadcasts the zone list if its size allows, and shuffles both sides otherwise.
     """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
-def silver_trips_with_zones(silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """Validated trips with pickup and dropoff borough and zone names (left joins on the ids)."""
-    small = bounded_broadcast(zones.select("locationid", "borough", "zone"))
+    small = zones.select("locationid", "borough", "zone")
     pick = small.selectExpr("locationid AS pulocationid", "borough AS pickup_borough", "zone AS pickup_zone")
     drop = small.selectExpr("locationid AS dolocationid", "borough AS dropoff_borough", "zone AS dropoff_zone")
     cols = silver.columns
@@ -275,7 +264,7 @@ def zone_window_sums(silver: DataFrame) -> DataFrame:
     """Exact trips and revenue per pickup zone and 15-minute window (the mergeable part)."""
     return silver.groupBy(
         F.col("pulocationid").alias("location_id"), F.expr(quarter_hour_start_sql(PICKUP)).alias("window_start")
-    ).agg(F.expr("count(1) AS trips"), F.expr(f"sum({hundredths_sql('total_amount')}) AS rev_h"))
+    ).agg(F.expr("count(1) AS trips"), F.expr(f"{sum_hundredths_sql('total_amount')} AS rev_h"))
 
 
 def finish_zone_windows(sums: DataFrame) -> DataFrame:
@@ -304,7 +293,7 @@ def congestion_fee_by_borough(trips: DataFrame, zones: DataFrame, cfg: MonthConf
     per_zone = valid_trips(trips, cfg).groupBy("pulocationid").agg(
         F.expr("count(1) AS trips"),
         F.expr(f"count_if({fee} > 0) AS fee_trips"),
-        F.expr(f"coalesce(sum({fee}), 0) AS fee_h"),
+        F.expr(f"coalesce({sum_hundredths_sql('cbd_congestion_fee')}, 0) AS fee_h"),
     )
     lookup = zones.selectExpr("locationid AS pulocationid", "borough")
     t = lookup.join(F.broadcast(per_zone), "pulocationid", "inner").groupBy("borough").agg(

@@ -4,23 +4,23 @@ The validated table is partitioned by pickup year and month and the rejected tab
 month of the file it came from. Every validated row of a monthly file lies in that month, so
 a load replaces exactly one partition of each table: other months stay untouched, and
 reloading a month, or rerunning after a stop, leaves no duplicates and no stale rows, even
-when the new file yields no validated row. Each month is reconciled before it counts as
-loaded.
+when the new file yields no validated row. A month is split and reconciled in a staging folder
+first; only one that passes replaces what the tables hold.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.config import MonthConfig, Period
-from tripmart.operators.split import reconcile, rejected_trips, silver_trips
 from tripmart.plans.concurrent import run_together
-from tripmart.plans.monthly_build import ReconciliationError
-from tripmart.sources.sinks import replace_partition
+from tripmart.plans.monthly_build import MonthTables, check_split, write_split
+from tripmart.sources.sinks import remove_folder, replace_partition
 from tripmart.sources.trips import CURRENT_LAYOUT, read_trips
 
 
@@ -41,22 +41,14 @@ def load_month(
     label = month.period.label
     trips = read_trips(spark, month.path, month.layout)
     start = month.period.start
+    staging = MonthTables(f"{os.path.dirname(silver_path)}/staging/{label}-{uuid.uuid4().hex[:12]}")
+    silver, rejected = write_split(spark, trips, staging, cfg)
+    check = check_split(trips, silver, rejected).first()
     run_together(
-        lambda: replace_partition(
-            silver_trips(trips, cfg), silver_path, {"pickup_year": start.year, "pickup_month": start.month}
-        ),
-        lambda: replace_partition(rejected_trips(trips, cfg), rejected_path, {"source_month": label}),
+        lambda: replace_partition(silver, silver_path, {"pickup_year": start.year, "pickup_month": start.month}),
+        lambda: replace_partition(rejected, rejected_path, {"source_month": label}),
     )
-    stored_silver = spark.read.parquet(silver_path).filter(
-        (F.col("pickup_year") == start.year) & (F.col("pickup_month") == start.month)
-    )
-    stored_rejected = spark.read.parquet(rejected_path).filter(F.col("source_month") == label)
-    check = reconcile(trips, stored_silver, stored_rejected).first()
-    if check["reconciliation_status"] != "PASS":
-        raise ReconciliationError(
-            f"{label}: raw {check['bronze_rows']} != validated {check['silver_rows']}"
-            f" + rejected {check['rejected_rows']}"
-        )
+    remove_folder(spark, staging.root)
     return label, check["bronze_rows"], check["silver_rows"], check["rejected_rows"]
 
 

@@ -2,8 +2,8 @@
 
 Each job takes a session and ``tables_dir``, the folder with ``yellow_trips.parquet``,
 ``yellow_trips_prior.parquet`` and ``zone_lookup.parquet``, and returns a DataFrame. Jobs
-that must write tables write them into a fresh folder under the session's shared root (see
-:mod:`tripmart.sources.workspace`) and return what they read back from storage.
+that must write tables write them into a lasting folder under the session's shared root (see
+:mod:`tripmart.sources.workspace`), replacing what the last run left, and return what they read back from storage.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.config import MonthConfig, Period
-from tripmart.functions.exact import amount_sql, hundredths_sql
+from tripmart.functions.exact import amount_sql, sum_hundredths_sql
 from tripmart.operators import gold, quality, reports, split, zones
 from tripmart.plans import exports, incremental, monthly_build
 from tripmart.plans.concurrent import run_together
@@ -24,6 +24,21 @@ CURRENT_FILE = "yellow_trips.parquet"
 PRIOR_FILE = "yellow_trips_prior.parquet"
 ZONE_FILE = "zone_lookup.parquet"
 
+# Columns of the validated table that the aggregate tables are built from.
+GOLD_INPUTS = (
+    "tpep_pickup_datetime",
+    "tpep_dropoff_datetime",
+    "pickup_date",
+    "pickup_hour",
+    "pickup_dow",
+    "pulocationid",
+    "payment_type",
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+)
+
 CFG = MonthConfig()
 PRIOR_PERIOD = Period.month(2024, 12)
 
@@ -89,23 +104,21 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_silver_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the validated table partitioned by pickup year and month; return it read back."""
-    path = f"{job_folder(spark, 'build_silver_trips')}/silver_trips"
-    sinks.write_partitioned(_silver(spark, tables_dir), path)
-    return spark.read.parquet(path)
+    path = f"{job_folder(spark, 'build_silver_trips', tables_dir)}/silver_trips"
+    return sinks.write_partitioned(_silver(spark, tables_dir), path)
 
 
 def build_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected table with one reason per row; return it read back."""
-    path = f"{job_folder(spark, 'build_rejected_trips')}/rejected_trips"
+    path = f"{job_folder(spark, 'build_rejected_trips', tables_dir)}/rejected_trips"
     return sinks.replace_table(spark, _rejected(spark, tables_dir), path)
 
 
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write both split tables, then compare their stored row counts with the raw rows."""
-    tables = monthly_build.MonthTables(job_folder(spark, "reconcile_layers"))
+    tables = monthly_build.MonthTables(job_folder(spark, "reconcile_layers", tables_dir))
     trips = _trips(spark, tables_dir)
-    monthly_build.write_split(spark, trips, tables, CFG)
-    return split.reconcile(trips, spark.read.parquet(tables.silver), spark.read.parquet(tables.rejected))
+    return split.reconcile(trips, *monthly_build.write_split(spark, trips, tables, CFG))
 
 
 def silver_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,19 +211,19 @@ def congestion_fee_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def gold_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the hourly demand table and return it read back."""
-    path = f"{job_folder(spark, 'gold_hourly_demand')}/gold_hourly_demand"
+    path = f"{job_folder(spark, 'gold_hourly_demand', tables_dir)}/gold_hourly_demand"
     return sinks.replace_table(spark, _hourly(spark, tables_dir), path)
 
 
 def gold_zone_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the pickup-zone table and return it read back."""
-    path = f"{job_folder(spark, 'gold_zone_performance')}/gold_zone_performance"
+    path = f"{job_folder(spark, 'gold_zone_performance', tables_dir)}/gold_zone_performance"
     return sinks.replace_table(spark, _zone_perf(spark, tables_dir), path)
 
 
 def gold_payment_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the payment table and return it read back."""
-    path = f"{job_folder(spark, 'gold_payment_analysis')}/gold_payment_analysis"
+    path = f"{job_folder(spark, 'gold_payment_analysis', tables_dir)}/gold_payment_analysis"
     return sinks.replace_table(spark, _payments(spark, tables_dir), path)
 
 
@@ -218,16 +231,18 @@ def _trip_revenue(df: DataFrame, name: str, trips: str, revenue_column: str) ->
     return df.selectExpr(
         f"'{name}' AS table_name",
         f"coalesce({trips}, 0) AS t",
-        f"coalesce(sum({hundredths_sql(revenue_column)}), 0) AS r",
+        f"coalesce({sum_hundredths_sql(revenue_column)}, 0) AS r",
     )
 
 
 def gold_totals_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and revenue of the validated table against each aggregate table built from it.
 
-    The validated table is written once and the aggregates are built from what was stored.
+    The columns of the validated table that the aggregates use are written once, and the
+    aggregates are built from what was stored.
     """
-    stored = build_silver_trips(spark, tables_dir)
+    path = f"{job_folder(spark, 'gold_totals_agreement', tables_dir)}/silver_trips"
+    stored = sinks.replace_table(spark, _silver(spark, tables_dir).select(*GOLD_INPUTS), path)
     lookup = _zones(spark, tables_dir)
     rows = (
         _trip_revenue(stored, "silver_trips", "count(1)", "total_amount")
@@ -254,9 +269,9 @@ def gold_totals_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_trips_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the validated trips labelled with zone names, partitioned; return it read back."""
-    path = f"{job_folder(spark, 'silver_trips_with_zones')}/silver_trips_with_zones"
-    sinks.write_partitioned(zones.silver_trips_with_zones(_silver(spark, tables_dir), _zones(spark, tables_dir)), path)
-    back = spark.read.parquet(path)
+    path = f"{job_folder(spark, 'silver_trips_with_zones', tables_dir)}/silver_trips_with_zones"
+    labelled = zones.silver_trips_with_zones(_silver(spark, tables_dir), _zones(spark, tables_dir))
+    back = sinks.write_partitioned(labelled, path)
     cols = [c for c in back.columns if c not in ("pickup_year", "pickup_month")]
     ordered = cols[:17] + ["pickup_year", "pickup_month"] + cols[17:]
     return back.select(*ordered)
@@ -423,7 +438,7 @@ def zone_demand_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_month_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole monthly job; rows written per table."""
     return monthly_build.build_month(
-        spark, f"{tables_dir}/{CURRENT_FILE}", f"{tables_dir}/{ZONE_FILE}", job_folder(spark, "trip_month_build"), CFG
+        spark, f"{tables_dir}/{CURRENT_FILE}", f"{tables_dir}/{ZONE_FILE}", job_folder(spark, "trip_month_build", tables_dir), CFG
     )
 
 
@@ -433,7 +448,7 @@ def monthly_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         incremental.MonthFile(f"{tables_dir}/{PRIOR_FILE}", PRIOR_PERIOD, src.PRIOR_LAYOUT),
         incremental.MonthFile(f"{tables_dir}/{CURRENT_FILE}", CFG.period, src.CURRENT_LAYOUT),
     ]
-    return incremental.incremental_load(spark, months, job_folder(spark, "monthly_incremental_load"), CFG)
+    return incremental.incremental_load(spark, months, job_folder(spark, "monthly_incremental_load", tables_dir), CFG)
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,7 +457,7 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     The three aggregate tables are stored once and every report reads the stored copy, so
     the raw trips are scanned once per aggregate table rather than once per report.
     """
-    tables = monthly_build.MonthTables(job_folder(spark, "export_report_csv"))
+    tables = monthly_build.MonthTables(job_folder(spark, "export_report_csv", tables_dir))
     hourly, zone_perf, payments = run_together(
         lambda: sinks.replace_table(spark, _hourly(spark, tables_dir), tables.hourly),
         lambda: sinks.replace_table(spark, _zone_perf(spark, tables_dir), tables.zones),
@@ -454,15 +469,15 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_validate_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The split run as a stream over the raw trip file, then reconciled."""
-    root = job_folder(spark, "stream_validate_split")
+    root = job_folder(spark, "stream_validate_split", tables_dir)
     return split_stream.stream_validate_split(
-        spark, tables_dir, f"{root}/tables", f"{root}/checkpoints", CFG, file_glob=CURRENT_FILE
+        spark, f"{tables_dir}/{CURRENT_FILE}*", f"{root}/tables", f"{root}/checkpoints", CFG
     )
 
 
 def stream_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly demand table kept current over a stream of the raw trip file."""
-    root = job_folder(spark, "stream_hourly_demand")
+    root = job_folder(spark, "stream_hourly_demand", tables_dir)
     return demand_stream.stream_hourly_demand(
-        spark, tables_dir, f"{root}/gold_hourly_demand", f"{root}/checkpoint", CFG, file_glob=CURRENT_FILE
+        spark, f"{tables_dir}/{CURRENT_FILE}*", f"{root}/gold_hourly_demand", f"{root}/checkpoint", CFG
     )

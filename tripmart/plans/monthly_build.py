@@ -56,21 +56,23 @@ class MonthTables:
         return f"{self.root}/exports"
 
 
-def write_split(spark: SparkSession, trips: DataFrame, tables: MonthTables, cfg: MonthConfig) -> None:
+def write_split(spark: SparkSession, trips: DataFrame, tables: MonthTables, cfg: MonthConfig) -> list[DataFrame]:
     """Write the validated table (partitioned by pickup year and month) and the rejected table.
 
+    Returns both as read back from storage.
+
     Each is its own scan of the raw file, run at the same time: the validated scan gets the
     rule conjunction pushed into Parquet, and nothing as large as the raw month is cached.
     """
-    run_together(
+    return run_together(
         lambda: write_partitioned(silver_trips(trips, cfg), tables.silver),
         lambda: replace_table(spark, rejected_trips(trips, cfg), tables.rejected),
     )
 
 
-def check_split(spark: SparkSession, trips: DataFrame, tables: MonthTables) -> DataFrame:
+def check_split(trips: DataFrame, silver: DataFrame, rejected: DataFrame) -> DataFrame:
     """The control check on the written tables; raises :class:`ReconciliationError` on FAIL."""
-    result = reconcile(trips, spark.read.parquet(tables.silver), spark.read.parquet(tables.rejected))
+    result = reconcile(trips, silver, rejected)
     row = result.first()
     if row["reconciliation_status"] != "PASS":
         raise ReconciliationError(
@@ -92,10 +94,9 @@ def build_month(
     trips = read_trips(spark, trips_path)
     zone_list = read_zone_lookup(spark, zones_path)
     register_bronze(spark, trips, zone_list)
-    write_split(spark, trips, tables, cfg)
-    check_split(spark, trips, tables)
+    silver, rejected = write_split(spark, trips, tables, cfg)
+    check_split(trips, silver, rejected)
 
-    silver = spark.read.parquet(tables.silver)
     silver.createOrReplaceTempView("silver_trips")
     hourly, zone_perf, payments = run_together(
         lambda: replace_table(spark, gold.gold_hourly_demand(silver), tables.hourly, "gold_hourly_demand"),
@@ -105,23 +106,24 @@ def build_month(
     if export:
         export_reports(spark, published_reports(hourly, zone_perf, payments, cfg), tables.exports)
 
-    written = [
-        ("silver_trips", tables.silver),
-        ("rejected_trips", tables.rejected),
-        ("gold_hourly_demand", tables.hourly),
-        ("gold_zone_performance", tables.zones),
-        ("gold_payment_analysis", tables.payments),
-    ]
-    return stored_row_counts(spark, written)
+    return stored_row_counts(
+        [
+            ("silver_trips", silver),
+            ("rejected_trips", rejected),
+            ("gold_hourly_demand", hourly),
+            ("gold_zone_performance", zone_perf),
+            ("gold_payment_analysis", payments),
+        ]
+    )
 
 
-def stored_row_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
-    """``table_name, row_count`` of Parquet tables as read back from storage, in the given order.
+def stored_row_counts(tables: list[tuple[str, DataFrame]]) -> DataFrame:
+    """``table_name, row_count`` of stored tables, in the given order.
 
     One query counts all of them; each branch reads only file footers and row groups.
     """
     out = None
-    for name, path in tables:
-        part = spark.read.parquet(path).selectExpr(f"'{name}' AS table_name", "CAST(count(1) AS BIGINT) AS row_count")
+    for name, table in tables:
+        part = table.selectExpr(f"'{name}' AS table_name", "CAST(count(1) AS BIGINT) AS row_count")
         out = part if out is None else out.unionByName(part)
     return out

@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    by: tuple[str, ...] = ("pickup_year", "pickup_month"),
-    only_present_partitions: bool = False,
-) -> None:
-    """Write ``df`` partitioned by ``by``.
-
-    By default the whole table is replaced. With ``only_present_partitions`` only the
-    partitions that receive rows are replaced and the others are left alone (dynamic
-    partition overwrite), which is how one month is reloaded into a multi-month table.
-    No shuffle is added: each task writes the partitions its rows fall in.
+def write_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("pickup_year", "pickup_month")) -> DataFrame:
+    """Replace the table at ``path`` with ``df``, partitioned by ``by``; return it read back.
+
+    No shuffle is added: each task writes the partitions its rows fall in. The table is read with
+    the schema of ``df``, so one without rows, which has no files, comes back empty.
     """
-    writer = df.write.mode("overwrite").option("compression", "snappy")
-    if only_present_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(path)
+    df.write.mode("overwrite").option("compression", "snappy").partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partition(df: DataFrame, table: str, values: dict[str, object]) -> None:
@@ -40,6 +31,12 @@ def replace_partition(df: DataFrame, table: str, values: dict[str, object]) -> N
     )
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made, on any file system Spark writes to."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_table(
     spark: SparkSession, df: DataFrame, path: str, name: str | None = None
 ) -> DataFrame:
@@ -48,7 +45,7 @@ def replace_table(
     When ``name`` is given the table is also registered under that name for SQL.
     """
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
     if name:
         back.createOrReplaceTempView(name)
     return back

@@ -8,10 +8,10 @@ a fresh folder of its own, which then also becomes its checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.tripmart.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -37,17 +37,10 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/tripmart/{job}-{uuid.uuid4().hex[:12]}"
+def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The lasting folder of ``job`` over the input tables in ``tables_dir``.
 
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table under the shared root and return it read back.
-
-    This cuts the lineage like a checkpoint, computing ``df`` a single time; the table lives in
-    the shared folder, so it survives the loss of any executor.
+    Another run of the job finds, replaces or continues what the last one left there.
     """
-    path = f"{shared_root(df.sparkSession)}/tripmart/scratch/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    inputs = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/tripmart/{job}-{inputs}"

@@ -61,8 +61,10 @@ def stream_validate_split(
         spark, folder, out_dir, checkpoint_dir, cfg, file_glob, max_files_per_trigger=max_files_per_trigger
     ):
         q.awaitTermination()
+    trips = trip_files(spark, folder, file_glob)
+    silver, rejected = silver_trips(trips, cfg).schema, rejected_trips(trips, cfg).schema
     return reconcile(
-        trip_files(spark, folder, file_glob),
-        spark.read.parquet(f"{out_dir}/silver_trips"),
-        spark.read.parquet(f"{out_dir}/rejected_trips"),
+        trips,
+        spark.read.schema(silver).parquet(f"{out_dir}/silver_trips"),
+        spark.read.schema(rejected).parquet(f"{out_dir}/rejected_trips"),
     )
