@@ -43,30 +43,53 @@ def parse_plain_template(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in _TURN.findall(text)]
 
 
+def _added_turn(
+    before: str, earlier: list[tuple[str, str]], turn: tuple[str, str], render: Render
+) -> tuple[str, int, int] | None:
+    """What the output of ``earlier`` and ``turn`` adds to ``before``, the output of ``earlier``.
+
+    Returns the whole output and where the turn's own text stands in it. Two one-letter stand-ins
+    for the text differ first where it begins, and an empty one shows how long it is. None if the
+    output does not continue the one before.
+    """
+    role, _ = turn
+    after = render([*earlier, turn])
+    a, b, empty = (render([*earlier, (role, probe)]) for probe in ("a", "b", ""))
+    start = len(commonprefix([a, b]))
+    if not after.startswith(before) or start < len(before) or not after.startswith(a[:start]):
+        return None
+    return after, start, start + len(after) - len(empty)
+
+
 def locate_turns(
     turns: list[tuple[str, str]], render: Render
 ) -> tuple[str, list[tuple[int, int]] | None]:
     """The rendered conversation and where in it each turn's own text stands.
 
     ``render`` is a black box. It is given one turn more at a time: what an output adds to the
-    one before is that turn. Two one-letter stand-ins for the turn's text differ first where the
-    text begins, and an empty one shows how long the text is. If an output does not continue the
-    one before, the template rewrites history and no place in it is reliable: the places are
-    then None.
+    one before is that turn. Rendering every turn after only the two before it keeps the cost of
+    long conversations in proportion; one rendering of the whole shows whether the pieces add up
+    to it. If they don't, the turns are located again after all turns before them. If even then an
+    output does not continue the one before, the template rewrites history and no place in it is
+    reliable: the places are None.
     """
-    before, spans = render([]), []
-    for i, (role, text) in enumerate(turns):
-        after = render(turns[: i + 1])
-        if not after.startswith(before):
-            return render(turns), None
-        a, b, empty = (render([*turns[:i], (role, probe)]) for probe in ("a", "b", ""))
-        start = len(commonprefix([a, b]))
-        end = start + len(after) - len(empty)
-        if start < len(before) or not after.startswith(a[:start]):
-            return render(turns), None
-        spans.append((start, end))
-        before = after
-    return before, spans
+    whole = render(turns)
+    for context in (2, len(turns)):
+        pieces, spans = [render([])], []
+        place = len(pieces[0])
+        for i, turn in enumerate(turns):
+            earlier = turns[max(0, i - context) : i]
+            before = render(earlier)
+            added = _added_turn(before, earlier, turn, render)
+            if added is None:
+                break
+            after, start, end = added
+            spans.append((place + start - len(before), place + end - len(before)))
+            pieces.append(after[len(before) :])
+            place += len(pieces[-1])
+        if len(spans) == len(turns) and "".join(pieces) == whole:
+            return whole, spans
+    return whole, None
 
 
 def format_conversations(
