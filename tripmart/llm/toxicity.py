@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -23,11 +24,12 @@ _CHUNK, _CONTEXT = 128, 16
 _TEXTS_AT_ONCE = 1000
 
 
-def _features(word: str) -> list[str]:
+@functools.lru_cache(maxsize=1 << 17)
+def _features(word: str) -> tuple[str, ...]:
     """The word in lower case without punctuation, and its beginnings, which inflected and
     compound forms share."""
     word = word.strip(_EDGES).lower()
-    return [word, *(f"{word[:n]}-" for n in _PREFIXES if len(word) >= n)] if word else []
+    return (word, *(f"{word[:n]}-" for n in _PREFIXES if len(word) >= n)) if word else ()
 
 
 @dataclass
