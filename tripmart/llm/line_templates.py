@@ -2,38 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.expressions import bind, checkpointed, words
+from tripmart.llm.expressions import checkpointed, words
 
 VARIABLE = "<*>"
+_TEXTS_AT_ONCE = 1000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _masked(token: Column) -> Column:
-    """A token, or the mark of a variable field if it holds a digit."""
-    return F.when(token.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(token)
+def _hashed(token: Column) -> Column:
+    """The hash of a token; NULL, for a variable field, if it holds a digit."""
+    return F.when(~token.rlike("[0-9]"), F.xxhash64(token))
 
 
-def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line with a word: row, number of the line, its text and its leaf in the tree.
+def _leaves(lines: pa.Array, depth: int) -> np.ndarray:
+    """The leaf of the tree that each line, trimmed and with a word, belongs to.
 
     The first level of the tree is the number of tokens, the next ones are the leading tokens.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    leaf = bind(
-        words(F.col("line")),
-        lambda w: F.xxhash64(F.size(w), F.transform(F.slice(w, F.lit(1), F.lit(depth)), _masked)),
-    )
-    return (
-        docs.select("row", F.posexplode(lines).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-        .withColumn("leaf", leaf)
+    tokens = pc.ascii_split_whitespace(lines)
+    offsets = tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
+    sizes, values = np.diff(offsets), tokens.flatten()
+    leaf = sizes.astype(np.uint64)
+    for level in range(depth):
+        token = values.take(pa.array(offsets[:-1] + np.minimum(level, sizes - 1)))
+        masked = pc.if_else(pc.match_substring_regex(token, "[0-9]"), VARIABLE, token)
+        hashed = pd.util.hash_array(masked.to_numpy(zero_copy_only=False), categorize=False)
+        leaf = (leaf ^ np.where(level < sizes, hashed, np.uint64(0))) * _ODD
+        leaf ^= leaf >> np.uint64(31)
+    return leaf.view(np.int64)
+
+
+def _lines(docs: DataFrame, depth: int) -> DataFrame:
+    """Every line with a word: row, number of the line, its leaf in the tree and its text."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                rows = batch.slice(at, _TEXTS_AT_ONCE)
+                split = pc.split_pattern(pc.fill_null(rows["text"], ""), "\n")
+                offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+                counts = np.diff(offsets)
+                owner = np.repeat(np.arange(len(counts)), counts)
+                line_no = np.arange(len(owner)) - np.repeat(offsets[:-1], counts)
+                lines = pc.ascii_trim_whitespace(split.flatten())
+                has_word = pc.not_equal(lines, "")
+                lines, kept = lines.filter(has_word), has_word.to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        rows["row"].take(pa.array(owner[kept])),
+                        pa.array(line_no[kept], pa.int32()),
+                        pa.array(_leaves(lines, depth)),
+                        lines,
+                    ],
+                    ["row", "line_no", "leaf", "line"],
+                )
+
+    return docs.select("row", "text").mapInArrow(
+        parse, "row struct<doc_id: long, text_hash: long>, line_no int, leaf long, line string"
     )
 
 
 def recurring_lines(
-    docs: DataFrame, min_docs: int = 5, depth: int = 3, min_constant: float = 0.7
+    docs: DataFrame,
+    min_docs: int = 5,
+    depth: int = 3,
+    min_constant: float = 0.7,
+    max_broadcast_leaves: int = 1_000_000,
 ) -> DataFrame:
     """The lines of ``docs`` (``row``, ``text``) that follow a template of many documents.
 
@@ -42,9 +85,12 @@ def recurring_lines(
     ``min_docs`` documents; all others, and those with digits, are variable fields. Lines of
     which at least ``min_constant`` is constant have a template. Returns ``row``, ``line_no`` and
     ``template`` where at least ``min_docs`` documents share it.
+
+    The leaves that several documents share are broadcast after counting them, so that other
+    lines are dropped where they are read; above ``max_broadcast_leaves`` the join shuffles.
     """
     lines = _lines(docs, depth)
-    busy = (
+    busy = checkpointed(
         lines.select("row", "leaf")
         .distinct()
         .groupBy("leaf")
@@ -52,26 +98,39 @@ def recurring_lines(
         .where(F.col("n_docs") >= min_docs)
         .select("leaf")
     )
-    shared = checkpointed(lines.join(busy, "leaf").distinct())
+    if busy.count() <= max_broadcast_leaves:
+        busy = F.broadcast(busy)
+    shared = checkpointed(
+        lines.join(busy, "leaf").distinct().withColumn("line_id", F.monotonically_increasing_id())
+    )
+    # most rows are handled here, so lines and tokens go by number and hash
     tokens = shared.select(
-        "row", "line_no", "leaf", F.posexplode(F.transform(words(F.col("line")), _masked)).alias("place", "token")
+        "line_id",
+        "leaf",
+        F.xxhash64("row").alias("doc"),
+        F.posexplode(F.transform(words(F.col("line")), _hashed)).alias("place", "token"),
     )
     constants = (
-        tokens.where(F.col("token") != VARIABLE)
+        tokens.where("token is not null")
         .groupBy("leaf", "place", "token")
-        .agg(F.count_distinct("row").alias("n_docs"))
+        .agg(F.count_distinct("doc").alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
         .select("leaf", "place", "token", F.lit(True).alias("constant"))
     )
-    field = F.when(F.col("constant"), F.col("token")).otherwise(VARIABLE)
-    templates = (
-        tokens.join(constants, ["leaf", "place", "token"], "left")
-        .groupBy("row", "line_no", "leaf")
+    field = F.when(F.col("constant"), F.col("token"))
+    fields = (
+        tokens.drop("doc")
+        .join(constants, ["leaf", "place", "token"], "left")
+        .groupBy("line_id")
         .agg(
             F.bit_xor(F.xxhash64("place", field)).alias("fields"),
             F.avg(F.coalesce(F.col("constant").cast("int"), F.lit(0))).alias("share"),
         )
         .where(F.col("share") >= min_constant)
+    )
+    templates = (
+        shared.select("line_id", "row", "line_no", "leaf")
+        .join(fields, "line_id")
         .select("row", "line_no", F.xxhash64("leaf", "fields").alias("template"))
     )
     templates = checkpointed(templates)
