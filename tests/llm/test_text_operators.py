@@ -15,7 +15,7 @@ import pytest
 from tripmart.llm import chat_format, token_files
 from tripmart.llm.decontamination import contaminated_passages
 from tripmart.llm.identifiers import find_identifiers, identifier_digests
-from tripmart.llm.line_templates import drop_recurring_lines
+from tripmart.llm.line_templates import drop_recurring_lines, recurring_lines
 from tripmart.llm.mixing import mix_sources, source_targets
 from tripmart.llm.near_duplicates import fewest_matches, near_duplicates
 from tripmart.llm.ngram_scores import language_model_scores
@@ -186,6 +186,12 @@ def test_chat_round_trip_and_rewritten_history(spark):
 def test_line_templates_generalise_fields(spark):
     texts = [f"{prose(i, 12)}\nPosted by user{i} at {i}:30 in the main forum" for i in range(8)]
     got = {r.doc_id: r for r in drop_recurring_lines(frame(spark, texts)).collect()}
+    rows = frame(spark, texts).selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS row", "text")
+    broadcast, shuffled = (
+        recurring_lines(rows, max_broadcast_leaves=limit).select("row.doc_id", "line_no").collect()
+        for limit in (10**6, 0)
+    )
+    assert sorted(broadcast) == sorted(shuffled) == [(i, 1) for i in range(8)]
     assert got[0].text == texts[0]
     assert all(got[i].text == texts[i].split("\n")[0] and got[i].n_dropped == 1 for i in range(1, 8))
 
@@ -210,7 +216,8 @@ def test_toxicity_on_held_out_texts(spark):
         return " ".join(words)
 
     docs = spark.createDataFrame([(i, text(i), int(i % 3 == 0)) for i in range(600)], "doc_id long, text string, toxic int")
-    model = fit_toxicity(docs.where("doc_id < 450"))
+    known = docs.where("doc_id < 450")
+    model = fit_toxicity(known.drop("toxic"), known.drop("text"))
     rows = score_toxicity(docs.where("doc_id >= 450"), model).collect()
     assert len(rows) == 150 and all(r.predicted == (r.doc_id % 3 == 0) for r in rows)
     spans = {re.match("grobnik|vlasto", text(r.doc_id)[s.start : s.end]) is not None for r in rows for s in r.toxic_spans}

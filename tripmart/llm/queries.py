@@ -67,8 +67,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out)
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(labelled))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_spans")
 
 

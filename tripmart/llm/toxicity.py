@@ -142,24 +142,33 @@ def train_tagger(texts: list[str], toxic: list[bool], rounds: int = 60) -> Toxic
     return ToxicityModel(weights, float(values[-5]), values[-4:].reshape(2, 2))
 
 
-def fit_toxicity(labelled: DataFrame, max_texts: int = 4000, seed: int = 3) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_texts: int = 4000, seed: int = 3
+) -> ToxicityModel:
     """Fit the tagger to at most ``max_texts`` labelled documents, up to a quarter of them toxic.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows with NULL are left out).
-    The sample is drawn by a hash of ``doc_id``, so reruns agree. Only the sample reaches the
-    driver.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows
+    with NULL are left out, and a document with both labels is toxic). The sample is drawn from
+    the labels by a hash of ``doc_id``, so reruns agree. Only its ids are sent to the tasks that
+    read the texts, and only its texts reach the driver. Where rows repeat a ``doc_id``, the first
+    text in order is taken; NULL texts are left out.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
-    rows = [
-        (row["text"], label == 1)
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    clean, toxic = (
+        known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(most)
         for label, most in ((0, max_texts * 3 // 4), (1, max_texts // 4))
-        for row in labelled.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        .orderBy(order, "doc_id")
-        .limit(most)
-        .select("text")
+    )
+    rows = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(clean.unionByName(toxic)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .where("text is not null")
+        .orderBy("toxic", order, "doc_id")
         .collect()
-    ]
-    return train_tagger([text for text, _ in rows], [label for _, label in rows])
+    )
+    return train_tagger([row["text"] for row in rows], [row["toxic"] == 1 for row in rows])
 
 
 def _tag(batch: pa.RecordBatch, model: ToxicityModel, threshold: float) -> pa.RecordBatch:
