@@ -1,7 +1,7 @@
 """One runnable job per report, over a folder holding the input tables.
 
 Each job takes a session and ``tables_dir``, the folder with ``yellow_trips.parquet``,
-``yellow_trips_prior.parquet`` and ``zone_lookup.parquet``, and returns a DataFrame. Jobs
+``yellow_trips_prior.parquet``, ``vendor_trips.parquet`` and ``zone_lookup.parquet``, and returns a DataFrame. Jobs
 that must write tables write them into a lasting folder under the session's shared root (see
 :mod:`tripmart.sources.workspace`), replacing what the last run left, and return what they read back from storage.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.config import MonthConfig, Period
 from tripmart.functions.exact import amount_sql, sum_hundredths_sql
-from tripmart.operators import gold, quality, reports, split, zones
+from tripmart.operators import fleet, gold, quality, refunds, reports, split, zones
 from tripmart.plans import exports, incremental, monthly_build
 from tripmart.plans.concurrent import run_together
 from tripmart.sources import sinks, trips as src
@@ -22,6 +22,7 @@ from tripmart.streaming import demand_stream, split_stream
 
 CURRENT_FILE = "yellow_trips.parquet"
 PRIOR_FILE = "yellow_trips_prior.parquet"
+BILLING_FILE = "vendor_trips.parquet"
 ZONE_FILE = "zone_lookup.parquet"
 
 # Columns of the validated table that the aggregate tables are built from.
@@ -206,6 +207,12 @@ def congestion_fee_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame
     return zones.congestion_fee_by_borough(_trips(spark, tables_dir), _zones(spark, tables_dir), CFG)
 
 
+def refund_pairs_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated trips and fares per vendor that the billing export shows as paid back."""
+    billing = spark.read.schema(src.BILLING_LAYOUT).parquet(f"{tables_dir}/{BILLING_FILE}")
+    return refunds.refund_pairs_profile(billing, CFG)
+
+
 # --- aggregate tables ----------------------------------------------------------------
 
 
@@ -432,6 +439,16 @@ def zone_demand_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.zone_demand_15min(_silver(spark, tables_dir))
 
 
+def cabs_in_use_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many cabs carry passengers at the same time in every hour of the month."""
+    return fleet.cabs_in_use_by_hour(_silver(spark, tables_dir), CFG)
+
+
+def empty_cabs_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty cabs that each zone needs at the start of each day."""
+    return fleet.empty_cabs_needed(_silver(spark, tables_dir), CFG)
+
+
 # --- whole jobs and streams -------------------------------------------------------------
 
 

@@ -54,6 +54,11 @@ PRIOR_LAYOUT = _layout(
     ]
 )
 
+# Billing export of the meter vendors: the vendor's own trip number, then the current layout.
+BILLING_LAYOUT = _layout(
+    [("vendor_trip_id", T.LongType()), *((f.name, f.dataType) for f in CURRENT_LAYOUT.fields)]
+)
+
 ZONE_LAYOUT = _layout(
     [
         ("locationid", T.IntegerType()),
