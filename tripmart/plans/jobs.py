@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.config import MonthConfig, Period
 from tripmart.functions.exact import amount_sql, sum_hundredths_sql
 from tripmart.operators import fleet, gold, quality, refunds, reports, split, zones
-from tripmart.plans import exports, incremental, monthly_build
+from tripmart.plans import exports, incremental, monthly_build, stray_trips
 from tripmart.plans.concurrent import run_together
 from tripmart.sources import sinks, trips as src
 from tripmart.sources.workspace import job_folder
@@ -459,13 +459,23 @@ def trip_month_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def monthly_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the prior month (older layout) and the current month into shared partitioned tables."""
-    months = [
+def _months(tables_dir: str) -> list[incremental.MonthFile]:
+    return [
         incremental.MonthFile(f"{tables_dir}/{PRIOR_FILE}", PRIOR_PERIOD, src.PRIOR_LAYOUT),
         incremental.MonthFile(f"{tables_dir}/{CURRENT_FILE}", CFG.period, src.CURRENT_LAYOUT),
     ]
-    return incremental.incremental_load(spark, months, job_folder(spark, "monthly_incremental_load", tables_dir), CFG)
+
+
+def monthly_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the prior month (older layout) and the current month into shared partitioned tables."""
+    root = job_folder(spark, "monthly_incremental_load", tables_dir)
+    return incremental.incremental_load(spark, _months(tables_dir), root, CFG)
+
+
+def route_stray_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both months rebuilt with every trip in the month it took place, whichever file it came in."""
+    root = job_folder(spark, "route_stray_trips", tables_dir)
+    return stray_trips.route_stray_trips(spark, _months(tables_dir), root, CFG)
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
