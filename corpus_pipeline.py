@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes (spark, docs, tables), where ``docs`` is what the stage before it kept and
-``tables`` is the folder of input tables. All stages but the last return documents with their
-columns unchanged. Every result is stored as Parquet and read again, so a failed run loses one
+``tables`` is the folder of input tables. All stages but the last return documents with the same
+columns; only the first changes texts. Every result is stored as Parquet and read again, so a failed run loses one
 stage at most and no plan spans two stages.
 """
 
@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from tripmart.llm.decontamination import contaminated_passages
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.near_duplicates import near_duplicates
-from tripmart.llm.quality import quality_verdicts
+from tripmart.llm.quality import cleaned_documents
 from tripmart.llm.token_files import read_token_files, token_digests, write_token_files
 from tripmart.sources.workspace import shared_root
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rejected = quality_verdicts(docs).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules, without the boilerplate lines of their hosts."""
+    kept = cleaned_documents(docs).where("verdict.kept")
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -70,6 +70,17 @@ def test_quality_counts_and_boilerplate(spark):
     assert not verdict.base_failed and not verdict.kept
 
 
+def test_boilerplate_is_taken_out_of_the_texts(spark):
+    own = [f"{prose(i, 60)}\n\n {prose(i + 50, 5)}\n" for i in range(30)]
+    texts = [f"{t}  All Rights reserved\nsee the licence" for t in own] + ["all rights reserved", None]
+    docs = frame(spark, texts).union(frame(spark, ["all rights reserved"], None))
+    for limit in (10, 1):  # hashes in the plan, and joined
+        rows = quality_verdicts(docs, min_line_docs=20, max_listed_lines=limit).collect()
+        got = sorted((r.doc_id, r.text or "") for r in rows)
+        assert got == sorted([*enumerate(t.removesuffix("\n") for t in own), (30, ""), (31, ""), (0, "all rights reserved")])
+        assert {r.boilerplate_chars for r in rows if r.kept} == {len("  All Rights reservedsee the licence")}
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(4)
     texts = []

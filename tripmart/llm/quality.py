@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,65 @@ def _repeated_words(tokens: Column) -> Column:
     return F.when(F.size(tokens) >= 3, repeated).otherwise(F.lit(0))
 
 
-def _measures(docs: DataFrame) -> DataFrame:
-    """One row per input row: the counts of its text and its distinct lines, hashed per host."""
+def _lines(text: Column) -> Column:
+    """The lines of a text that hold a word."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(_HAS_WORD))
+
+
+def _line_hash(line: Column) -> Column:
+    """The hash of a line within its host, without regard to case and outer spaces."""
+    normal = F.lower(F.btrim(line, F.lit(WHITE_SPACE)))
+    return F.xxhash64(F.col("source").isNull(), "source", normal)
+
+
+def _boilerplate(docs: DataFrame, min_line_docs: int, min_line_share: float) -> DataFrame:
+    """The hashes (``line``) of all lines that stand in too many texts of their host."""
+    lines = docs.select(
+        "source",
+        F.xxhash64("text").alias("text_hash"),
+        F.explode(F.transform(_lines(F.col("text")), _line_hash)).alias("line"),
+    )
+    frequent = (
+        lines.groupBy("source", "line")
+        .agg(F.count_distinct("text_hash").alias("n_texts"))
+        .where(F.col("n_texts") > min_line_docs)
+    )
+    hosts = docs.groupBy("source").agg(F.count("*").alias("host_docs"))
+    return checkpointed(
+        frequent.alias("f")
+        .join(hosts.alias("h"), F.col("f.source").eqNullSafe(F.col("h.source")))
+        .where(F.col("n_texts") > min_line_share * F.col("host_docs"))
+        .select("line")
+    )
+
+
+def _with_own_boilerplate(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """``docs`` with the hashes of the boilerplate lines of each text in ``own_boilerplate``."""
+    row = F.struct("doc_id", F.xxhash64(F.col("source").isNull(), "source", "text"))
+    hashes = F.array_distinct(F.transform(_lines(F.col("text")), _line_hash))
+    own = (
+        docs.select(row.alias("row"), F.explode(hashes).alias("line"))
+        .join(boilerplate, "line")
+        .groupBy("row")
+        .agg(F.collect_set("line").alias("own_boilerplate"))
+    )
+    none = F.array().cast("array<bigint>")
+    return (
+        docs.withColumn("row", row)
+        .join(own, "row", "left")
+        .withColumn("own_boilerplate", F.coalesce("own_boilerplate", none))
+    )
+
+
+def _verdict(
+    is_boilerplate: Callable[[Column], Column],
+    min_words: int,
+    max_repeat_share: float,
+    min_text_left: float,
+) -> Column:
+    """All counts of a text and what follows from them, as one struct."""
     text = F.coalesce("text", F.lit(""))
-    measures = bind(
+    word_counts = bind(
         words(text),
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
@@ -62,98 +119,93 @@ def _measures(docs: DataFrame) -> DataFrame:
             _repeated_words(w).cast("long").alias("n_repeat_words"),
         ),
     )
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_HAS_WORD))
 
-    def hashed(line: Column) -> Column:
-        normal = F.lower(F.btrim(line, F.lit(WHITE_SPACE)))
-        return F.struct(
-            F.xxhash64(F.col("source").isNull(), "source", normal).alias("line"),
-            F.length(line).alias("chars"),
-        )
+    def removed(lines: Column) -> Column:
+        return F.filter(lines, lambda line: is_boilerplate(_line_hash(line)))
 
-    return (
-        docs.select(
-            "doc_id",
-            "source",
-            F.xxhash64("text").alias("text_hash"),
-            measures.alias("m"),
+    line_counts = bind(
+        _lines(text),
+        lambda x: F.struct(
+            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            F.length(F.array_join(x, "")).cast("long").alias("line_chars"),
+            F.length(F.array_join(removed(x), "")).cast("long").alias("boilerplate_chars"),
+        ),
+    )
+
+    def judged(counts: Column) -> Column:
+        w, x = counts["words"], counts["lines"]
+        repeats = w["n_repeat_words"] > max_repeat_share * w["n_words"]
+        base_failed = (w["n_words"] < min_words) | repeats
+        chars_left = x["line_chars"] - x["boilerplate_chars"]
+        return F.struct(
+            w["n_words"].alias("n_words"),
+            w["word_chars"].alias("word_chars"),
             F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-            bind(
-                lines,
-                lambda x: F.struct(
-                    (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-                    F.length(F.array_join(x, "")).cast("long").alias("line_chars"),
-                    F.transform(x, hashed).alias("lines"),
-                ),
-            ).alias("l"),
+            x["n_dup_lines"].alias("n_dup_lines"),
+            w["n_repeat_words"].alias("n_repeat_words"),
+            base_failed.alias("base_failed"),
+            (~base_failed & (chars_left >= min_text_left * x["line_chars"])).alias("kept"),
+            x["boilerplate_chars"].alias("boilerplate_chars"),
         )
-        .select("doc_id", "source", "text_hash", "m.*", "n_symbols", "l.*")
-    )
 
+    return bind(F.struct(word_counts.alias("words"), line_counts.alias("lines")), judged)
 
-def quality_verdicts(
+
+def cleaned_documents(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_share: float = 0.5,
     min_line_docs: int = 50,
     min_line_share: float = 0.001,
     min_text_left: float = 0.3,
+    max_listed_lines: int = 10_000,
 ) -> DataFrame:
-    """Counts and a verdict for every document.
-
-    ``docs`` has ``doc_id``, ``text`` and ``source`` (the host). Two checks on the text alone
-    reject it (``base_failed``): fewer than ``min_words`` words, or more than
-    ``max_repeat_share`` of them in repeated three-word windows. Then lines, compared without
-    regard to case and outer spaces, are counted over each host. A line is boilerplate if it stands in
-    more than ``min_line_docs`` different texts of the host and in more than ``min_line_share`` of
-    its documents. Taking boilerplate out must leave the share ``min_text_left`` of a document;
-    otherwise the document is depleted and not ``kept``. Exact copies count as one text, so a
-    document is not rejected for having been copied.
-
-    A NULL or empty text has no words and fails. A NULL source is a host of its own. Repeated
-    rows each get the same verdict. Other columns of ``docs`` are ignored. An empty table gives
-    an empty result.
-
-    The text is read in one pass; only line hashes are shuffled, and the counts combine on each
-    task first, so neither a host nor a line that holds a third of all rows burdens one task.
+    """``docs`` with boilerplate lines taken out of ``text``, and a struct ``verdict``.
+
+    See :func:`quality_verdicts` for the rules. All rows and columns of ``docs`` are returned.
+
+    Up to ``max_listed_lines`` hashes of boilerplate lines become part of the plan, so that texts
+    are cleaned where they are read; with more, each text is joined with those it holds.
     """
-    measured = checkpointed(_measures(docs).withColumn("row", F.monotonically_increasing_id()))
-    lines = measured.select("row", "source", "text_hash", F.explode("lines").alias("l")).select(
-        "row", "source", "text_hash", "l.line", "l.chars"
-    )
-    hosts = measured.groupBy("source").agg(F.count("*").alias("host_docs"))
-    frequent = (
-        lines.groupBy("source", "line")
-        .agg(F.count_distinct("text_hash").alias("n_texts"))
-        .where(F.col("n_texts") > min_line_docs)
-    )
-    boilerplate = (
-        frequent.alias("f")
-        .join(hosts.alias("h"), F.col("f.source").eqNullSafe(F.col("h.source")))
-        .where(F.col("n_texts") > min_line_share * F.col("host_docs"))
-        .select("line")
-    )
-    removed = (
-        lines.select("row", "line", "chars")
-        .join(boilerplate, "line")
-        .groupBy("row")
-        .agg(F.sum("chars").alias("boilerplate_chars"))
-    )
-    repeats = F.col("n_repeat_words") > max_repeat_share * F.col("n_words")
-    base_failed = (F.col("n_words") < min_words) | repeats
-    chars_left = F.col("line_chars") - F.col("boilerplate_chars")
-    return (
-        measured.join(removed, "row", "left")
-        .withColumn("boilerplate_chars", F.coalesce("boilerplate_chars", F.lit(0)).cast("long"))
-        .select(
-            "doc_id",
-            "n_words",
-            "word_chars",
-            "n_symbols",
-            "n_dup_lines",
-            "n_repeat_words",
-            base_failed.alias("base_failed"),
-            (~base_failed & (chars_left >= min_text_left * F.col("line_chars"))).alias("kept"),
-            "boilerplate_chars",
-        )
+    boilerplate = _boilerplate(docs, min_line_docs, min_line_share)
+    listed = [row["line"] for row in boilerplate.limit(max_listed_lines + 1).collect()]
+    columns = docs.columns
+    if len(listed) > max_listed_lines:
+        docs = _with_own_boilerplate(docs, boilerplate)
+
+    def is_boilerplate(line: Column) -> Column:
+        if len(listed) > max_listed_lines:
+            return F.array_contains("own_boilerplate", line)
+        return line.isin(listed)
+
+    left = F.filter(F.split("text", "\n"), lambda line: ~is_boilerplate(_line_hash(line)))
+    verdict = _verdict(is_boilerplate, min_words, max_repeat_share, min_text_left)
+    return docs.select(
+        *[F.array_join(left, "\n").alias(c) if c == "text" else F.col(c) for c in columns],
+        verdict.alias("verdict"),
     )
+
+
+def quality_verdicts(docs: DataFrame, **limits: float) -> DataFrame:
+    """Counts, a verdict and the cleaned text for every document.
+
+    ``docs`` has ``doc_id``, ``text`` and ``source`` (the host). ``limits`` are those of
+    :func:`cleaned_documents`. Two checks on the text alone reject it (``base_failed``): fewer than
+    ``min_words`` words, or more than ``max_repeat_share`` of them in repeated three-word windows.
+    Then lines, compared without regard to case and outer spaces, are counted over each host. A
+    line is boilerplate if it stands in more than ``min_line_docs`` different texts of the host and
+    in more than ``min_line_share`` of its documents. ``text`` is returned without these lines,
+    whose length is ``boilerplate_chars``; the other counts are of the whole text. Taking
+    boilerplate out must leave the share ``min_text_left`` of a document; otherwise the document is
+    depleted and not ``kept``. Exact copies count as one text, so a document is not rejected for
+    having been copied.
+
+    A NULL or empty text has no words and fails; it is returned as it is. A NULL source is a host
+    of its own. Repeated rows each get the same verdict. Other columns of ``docs`` are ignored. An
+    empty table gives an empty result.
+
+    Only line hashes are shuffled to count them, and the counts combine on each task first, so
+    neither a host nor a line that holds a third of all rows burdens one task.
+    """
+    judged = cleaned_documents(docs.select("doc_id", "text", "source"), **limits)
+    return judged.select("doc_id", "verdict.*", "text")
