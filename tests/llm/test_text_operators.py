@@ -218,6 +218,14 @@ def test_identifiers_by_format_and_by_context(spark):
     assert rows[8].spans == ""
 
 
+def test_identifiers_are_found_in_other_contexts_too(spark):
+    # made-up personal data
+    texts = [f"please write to ann{i}@mail.example.org today {prose(i, 9)}" for i in range(6)]
+    texts += ["please write to ann#77 today"] + [f"{prose(i, 4)} ann#77 {prose(i + 9, 4)}" for i in range(20, 25)]
+    rows = {r.doc_id: r for r in identifier_digests(find_identifiers(frame(spark, texts))).collect()}
+    assert all(rows[i].spans.startswith("context:") for i in range(6, 12))
+
+
 def test_toxicity_on_held_out_texts(spark):
     # two invented insults, one with varying endings, in otherwise harmless made-up prose
     def text(i):

@@ -117,8 +117,10 @@ def _trusted_values(
 
     Patterns (words beside a value) and values form a graph. A pattern's confidence is the mean
     belief in its values, of which at least ``min_seeds`` must be known; a value is believed as
-    far as the mean of its patterns. Known identifiers keep the belief 1. After ``rounds`` of
-    exchange, values believed at least ``min_confidence`` are returned.
+    far as its best pattern, so that standing elsewhere too does not speak against it. Known
+    identifiers keep the belief 1. Beliefs below ``min_confidence`` count as 0, or a pattern would
+    confirm itself through its own values. Values believed after ``rounds`` of exchange are
+    returned.
     """
     edges = checkpointed(
         candidates.select("value", "seed", F.explode("contexts").alias("pattern"))
@@ -136,8 +138,14 @@ def _trusted_values(
         belief = checkpointed(
             edges.join(patterns, "pattern", "left")
             .groupBy("value")
-            .agg(F.max("seed").alias("seed"), F.avg(F.coalesce("confidence", F.lit(0.0))).alias("mean"))
-            .select("value", F.when(F.col("seed"), 1.0).otherwise(F.col("mean")).alias("belief"))
+            .agg(F.max("seed").alias("seed"), F.max("confidence").alias("best"))
+            .select(
+                "value",
+                F.when(F.col("seed"), 1.0)
+                .when(F.col("best") >= min_confidence, F.col("best"))
+                .otherwise(0.0)
+                .alias("belief"),
+            )
         )
     return belief.where(F.col("belief") >= min_confidence).select("value")
 
