@@ -20,7 +20,7 @@ from tripmart.llm.mixing import mix_sources, source_targets
 from tripmart.llm.near_duplicates import fewest_matches, near_duplicates
 from tripmart.llm.ngram_scores import language_model_scores
 from tripmart.llm.quality import quality_verdicts
-from tripmart.llm.toxicity import fit_toxicity, score_toxicity
+from tripmart.llm.toxicity import fit_toxicity, score_toxicity, train_tagger
 
 SCHEMA = "doc_id long, text string, source string, score double, size string"
 WORDS = [a + b for a in "ba ke li mo nu pra ste tho".split() for b in "dan fer gil hos jat".split()]
@@ -242,3 +242,11 @@ def test_toxicity_on_held_out_texts(spark):
     spans = {re.match("grobnik|vlasto", text(r.doc_id)[s.start : s.end]) is not None for r in rows for s in r.toxic_spans}
     assert spans == {True}
     assert all(r.score < 0.1 for r in score_toxicity(frame(spark, [None, "", " "]), model).collect())
+
+
+def test_toxicity_learns_from_short_texts_and_text_ends():
+    # an invented insult, in made-up comments of fewer words than a training window
+    texts = [prose(i, 6 + i % 9) + (" grobnik" if i % 3 == 0 else "") for i in range(300)]
+    model = train_tagger(texts, [i % 3 == 0 for i in range(300)])
+    insult, harmless = model.scores(["grobnik", prose(1, 1)])
+    assert insult > 0 > harmless

@@ -105,16 +105,19 @@ def train_tagger(texts: list[str], toxic: list[bool], rounds: int = 60) -> Toxic
     size, rows, marks = 32, [], []
     for words, label in zip(split, toxic, strict=True):
         tags = [label and any(f in telling for f in _features(w)) for w in words]
-        for at in range(0, len(words) - size + 1, size):
+        for at in range(0, len(words), size):
             if any(tags[at : at + size]) or at == 0 or not label and at % (8 * size) == 0:
-                rows.append(words[at : at + size])
-                marks.append(tags[at : at + size])
+                missing = max(at + size - len(words), 0)
+                rows.append(words[at : at + size] + [None] * missing)
+                marks.append(tags[at : at + size] + [False] * missing)
     if not rows or not telling:
         return ToxicityModel({}, -10.0, np.zeros((2, 2)))
     names: dict[str, int] = {}
     place, feature = [], []
+    # as in scoring, "toxic" is impossible at the places that lie after the end of a text
+    inside = np.array([[w is not None for w in row] for row in rows])
     for i, word in enumerate(w for row in rows for w in row):
-        for f in _features(word):
+        for f in _features(word or ""):
             place.append(i)
             feature.append(names.setdefault(f, len(names)))
     place_at, feature_at = np.array(place), np.array(feature)
@@ -126,8 +129,9 @@ def train_tagger(texts: list[str], toxic: list[bool], rounds: int = 60) -> Toxic
     values[-5] = -3.0
     for t in range(1, rounds + 1):
         scores = np.bincount(place_at, values[feature_at], minlength=truth.size) + values[-5]
-        p, expected = _marginals(scores.reshape(truth.shape), values[-4:].reshape(2, 2))
-        error = (truth - p).ravel()
+        scores = np.where(inside, scores.reshape(truth.shape), -30.0)
+        p, expected = _marginals(scores, values[-4:].reshape(2, 2))
+        error = np.where(inside, truth - p, 0.0).ravel()
         gradient = np.concatenate(
             [
                 np.bincount(feature_at, error[place_at], minlength=len(names)),
