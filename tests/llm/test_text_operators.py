@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import os
 import random
 import re
@@ -113,10 +114,21 @@ def test_decontamination_tolerates_replaced_tokens(spark):
     texts = [f"{prose(1, 50)} {item.upper()} {prose(2, 50)}", f"{prose(3, 50)} {replaced}", prose(4, 300), None]
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
     for limit in (10**6, 0):  # broadcast and shuffle join
-        rows = contaminated_passages(frame(spark, texts), benchmark, max_broadcast_seeds=limit).collect()
+        rows = contaminated_passages(frame(spark, texts), benchmark, max_broadcast_runs=limit).collect()
         assert {(r.doc_id, r.item_id, r.token) for r in rows} == {(0, 7, 50), (1, 7, 50)}
 
 
+def test_decontamination_finds_short_items_whichever_tokens_are_replaced(spark):
+    item = prose(100, 15).split()
+    texts = [
+        " ".join("zzz" if i in replaced else w for i, w in enumerate(item))
+        for replaced in itertools.combinations(range(15), 3)
+    ]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    rows = contaminated_passages(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.token, r.matched) for r in rows) == [(i, 0, 12) for i in range(455)]
+
+
 def test_mix_meets_targets(spark):
     sources = spark.createDataFrame([("a", 1), ("b", 10), (None, 0), ("e", 1000)], "source string, source_size long")
     assert {r.source: r.target for r in source_targets(sources).collect()} == {"a": 3, "b": 30, None: 0, "e": 978}

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.expressions import bind, checkpointed
 
-#: A spaced seed hashes three tokens, ignores the next ones and hashes three more. These are the
-#: numbers of tokens ignored. Replacing every fourth token or a rarer one leaves seeds intact.
-GAPS = (1, 2)
-_SPAN = 6 + max(GAPS)
+#: Two texts are compared where they share two separate runs of three tokens at the same distance.
+#: Any 12 equal tokens out of 15 hold two such runs, wherever the other three lie.
+_RUN = 3
 
 
 def _tokens(text: Column) -> Column:
@@ -18,28 +17,17 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def _seed_hits(texts: DataFrame, key: str) -> DataFrame:
-    """The hash of every seed at every token position: ``key``, ``seed`` and ``place``."""
+def _runs(texts: DataFrame, key: str) -> DataFrame:
+    """The hash of the three tokens at every position: ``key``, ``place`` and ``run``."""
 
-    def runs(hashes: Column) -> Column:
+    def hashed(hashes: Column) -> Column:
         return F.transform(
-            hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
-        )
-
-    def at_each_place(run: Column) -> Column:
-        places = F.slice(run, F.lit(1), F.greatest(F.size(run) - (_SPAN - 1), F.lit(0)))
-        return F.transform(
-            places,
-            lambda first, i: F.array(
-                *[F.xxhash64(first, F.get(run, i + 3 + gap), F.lit(gap)) for gap in GAPS]
-            ),
+            F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (_RUN - 1), F.lit(0))),
+            lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)),
         )
 
     hashes = F.transform(_tokens(F.col("text")), lambda token: F.xxhash64(token))
-    seeds = bind(hashes, lambda h: bind(runs(h), lambda run: F.flatten(at_each_place(run))))
-    return texts.select(key, F.posexplode(seeds).alias("n", "seed")).select(
-        key, "seed", F.floor(F.col("n") / len(GAPS)).cast("int").alias("place")
-    )
+    return texts.select(key, F.posexplode(bind(hashes, hashed)).alias("place", "run"))
 
 
 def contaminated_passages(
@@ -47,36 +35,36 @@ def contaminated_passages(
     benchmark: DataFrame,
     window: int = 15,
     min_match: float = 0.8,
-    max_broadcast_seeds: int = 1_000_000,
+    max_broadcast_runs: int = 1_000_000,
 ) -> DataFrame:
     """Documents that share a passage with a benchmark item, allowing for replaced tokens.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Hashes of
-    spaced seeds find places where both may agree. There both texts are laid side by side: the
+    runs of three tokens find places where both may agree. There both texts are laid side by side: the
     passage counts if in some run of ``window`` tokens at least the share ``min_match`` is equal,
     position by position. Returns ``doc_id``, ``item_id``, ``token`` (where in the document the
     item's first token lies or would lie) and ``matched`` (equal tokens in the best window), one
     row for the best alignment of each pair.
 
-    Clean documents have no row. NULL and empty texts, and items shorter than a seed, match
+    Clean documents have no row. NULL and empty texts, and items shorter than two runs, match
     nothing; items shorter than ``window`` are compared whole. Repeated rows give one result.
     Other columns are ignored.
 
-    The seeds of the benchmark are broadcast only after counting them; above
-    ``max_broadcast_seeds`` the join shuffles both sides instead. Only documents with a hit are
+    The runs of the benchmark are broadcast only after counting them; above
+    ``max_broadcast_runs`` the join shuffles both sides instead. Only documents with a hit are
     read again for the comparison.
     """
     items = benchmark.select("item_id", "text")
-    known = checkpointed(
-        _seed_hits(items, "item_id").toDF("item_id", "seed", "item_place").distinct()
-    )
-    if known.count() <= max_broadcast_seeds:
+    known = checkpointed(_runs(items, "item_id").toDF("item_id", "item_place", "run").distinct())
+    if known.count() <= max_broadcast_runs:
         known = F.broadcast(known)
     alignments = checkpointed(
-        _seed_hits(docs, "doc_id")
-        .join(known, "seed")
-        .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct()
+        _runs(docs, "doc_id")
+        .join(known, "run")
+        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg((F.max("item_place") - F.min("item_place")).alias("apart"))
+        .where(F.col("apart") >= _RUN)
+        .select("doc_id", "item_id", "shift")
     )
     item_tokens = items.select("item_id", _tokens(F.col("text")).alias("item")).distinct()
     doc_tokens = docs.join(alignments.select("doc_id").distinct(), "doc_id", "left_semi").select(
