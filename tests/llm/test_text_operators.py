@@ -219,6 +219,13 @@ def test_line_templates_generalise_fields(spark):
     assert all(got[i].text == texts[i].split("\n")[0] and got[i].n_dropped == 1 for i in range(1, 8))
 
 
+def test_long_lines_are_dropped_from_the_second_document_on(spark):
+    long, short = prose(90, 60), prose(91, 8)
+    texts = [f"{prose(i, 12)}\n{long}\n{short}" for i in range(2)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(frame(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: f"{prose(1, 12)}\n{short}"}
+
+
 def test_identifiers_by_format_and_by_context(spark):
     # made-up personal data
     texts = [f"{prose(i, 9)} please write to ann{i}@mail.example.org today {prose(i + 50, 9)}" for i in range(6)]

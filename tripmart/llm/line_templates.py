@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.expressions import checkpointed, words
+from tripmart.llm.expressions import WHITE_SPACE, checkpointed, words
 
 VARIABLE = "<*>"
 _TEXTS_AT_ONCE = 1000
@@ -142,13 +142,38 @@ def recurring_lines(
     return templates.join(recurring, "template")
 
 
+def repeated_long_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Lines of at least ``min_words`` words that several documents hold word for word.
+
+    So long a line is not repeated by chance, so two documents are enough. Takes and returns the
+    same columns as :func:`recurring_lines`; ``template`` is the hash of the line.
+    """
+    line = F.btrim("line", F.lit(WHITE_SPACE))
+    lines = checkpointed(
+        docs.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where((F.length("line") >= 2 * min_words - 1) & (F.size(words(F.col("line"))) >= min_words))
+        .select("row", "line_no", F.xxhash64(line).alias("template"))
+    )
+    repeated = (
+        lines.groupBy("template")
+        .agg(F.count_distinct("row").alias("n_docs"), F.min("row").alias("first_row"))
+        .where(F.col("n_docs") >= 2)
+    )
+    return lines.join(repeated, "template")
+
+
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 5, depth: int = 3, min_constant: float = 0.7
+    docs: DataFrame,
+    min_docs: int = 5,
+    depth: int = 3,
+    min_constant: float = 0.7,
+    min_long_words: int = 50,
 ) -> DataFrame:
-    """Texts without the lines whose template recurs across documents.
+    """Texts without the lines whose template recurs across documents, and without repeated long lines.
 
     ``docs`` has ``doc_id`` and ``text``. Returns one row per row of it: ``doc_id``, ``text``
-    without the recurring lines (see :func:`recurring_lines`), ``n_lines`` (with a word) and
+    without the recurring lines (see :func:`recurring_lines` and, for lines of at least
+    ``min_long_words`` words, :func:`repeated_long_lines`), ``n_lines`` (with a word) and
     ``n_dropped``. The document with the lowest ``doc_id`` keeps a template's lines, so that
     nothing vanishes from the corpus altogether.
 
@@ -160,6 +185,7 @@ def drop_recurring_lines(
     numbered = docs.select("doc_id", "text", row.alias("row"))
     dropped = (
         recurring_lines(numbered, min_docs, depth, min_constant)
+        .unionByName(repeated_long_lines(numbered, min_long_words))
         .where(F.col("row") != F.col("first_row"))
         .groupBy("row")
         .agg(F.collect_set("line_no").alias("dropped"))
