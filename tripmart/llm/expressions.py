@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +27,11 @@ def words(text: Column) -> Column:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder.
+    """``df`` computed once and kept as a table in the session's shared folder.
 
     Later steps read the stored rows, so a lost executor costs only the tasks that ran on it.
+    Unlike a checkpoint of the session, this runs the last stage once and not twice.
     """
-    spark = df.sparkSession
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint()
+    path = f"{shared_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.decontamination import contaminated_passages
 from tripmart.llm.identifiers import find_identifiers, identifier_digests
+from tripmart.llm.lexical_search import ranked_search
 from tripmart.llm.line_templates import drop_recurring_lines
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.near_duplicates import near_duplicates
@@ -21,6 +22,7 @@ from tripmart.llm.ngram_scores import language_model_scores
 from tripmart.llm.quality import quality_verdicts
 from tripmart.llm.token_files import read_token_files, token_digests, write_token_files
 from tripmart.llm.toxicity import fit_toxicity, score_toxicity
+from tripmart.llm.warc import read_archives, write_archives
 from tripmart.sources.workspace import shared_root
 
 
@@ -84,3 +86,16 @@ def texts_without_recurring_lines(spark: SparkSession, tables: str) -> DataFrame
 def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     """Language-model score of every document."""
     return language_model_scores(documents(spark, tables))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all web pages to WARC archives and return what the archives hold of each."""
+    folder = f"{shared_root(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(spark.read.parquet(f"{tables}/pages.parquet"), folder)
+    records = read_archives(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
