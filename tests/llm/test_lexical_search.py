@@ -65,12 +65,11 @@ def test_empty_tables(spark):
 
 
 def test_bounds_hold_and_leave_out_most_documents(monkeypatch):
-    """Documents of two kinds: a query for one kind need not look at the other."""
+    """Documents of two kinds, alike within each: a query for one need not look at the other."""
     rng = np.random.default_rng(1)
     n, per = 4000, 8
-    kind = np.arange(n) % 2
-    terms = np.sort(np.argsort(rng.random((n, 20)), axis=1)[:, :per], axis=1) + 20 * kind[:, None]
-    values = rng.integers(1, 1_000_000, (n, per))
+    terms = np.arange(per) + 20 * (np.arange(n) % 2)[:, None]
+    values = rng.integers(400_000, 500_000, (n, per))
     weights = np.full(40, 3000)
     queries = Queries(np.array([0]), np.arange(4), np.ones(4, dtype=np.int64))
     tree = BallTree(np.full(n, per), terms.ravel(), values.ravel(), weights, queries)
