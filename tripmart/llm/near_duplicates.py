@@ -12,14 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.batches import by_size
 from tripmart.llm.components import connected_components
 from tripmart.llm.expressions import checkpointed
 
 _BANDS, _ROWS = 32, 4  # at similarity 0.8 a pair shares no band once in 20 million times
 _HASHES = _BANDS * _ROWS
 _STEP = 16  # MinHash values compared between two looks at the posterior
-_BLOCK = 256  # members of a group that one task compares with as many others
-_TEXTS_AT_ONCE = 500
+_SIGNATURE_BLOCK = 4096  # signatures of a group that one task compares with as many others
+_TEXT_BLOCK, _TEXT_BLOCK_BYTES = 1024, 8 << 20  # the same for whole texts
+_BYTES_AT_ONCE = 4 << 20
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, _HASHES, dtype=np.uint64) | 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,8 +54,7 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 def _sketches(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """MinHash signature and band keys of each text that has words."""
     for batch in batches:
-        for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-            rows = batch.slice(at, _TEXTS_AT_ONCE)
+        for rows in by_size(batch, "text", _BYTES_AT_ONCE):
             hashes, counts = shingles(rows["text"], n)
             has = counts > 0
             if not has.any():
@@ -76,8 +77,9 @@ def _sketches(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
                         np.arange(0, keys.size + 1, _BANDS, dtype=np.int32),
                         pa.array(keys.view(np.int64).ravel()),
                     ),
+                    pc.cast(pc.binary_length(rows["text"]), pa.int64()).filter(pa.array(has)),
                 ],
-                ["doc_id", "signature", "bands"],
+                ["doc_id", "signature", "bands", "n_bytes"],
             )
 
 
@@ -189,17 +191,15 @@ def _verified(table: pa.Table, n: int, threshold: float) -> pa.Table:
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal the members of each group to pairs of blocks, so that any two meet exactly once.
 
-    ``members`` has ``group``, ``size`` (of the group) and ``doc_id``. Groups of up to one block
-    stay whole; in larger ones a member is sent once for each block.
+    ``members`` has ``group``, ``blocks`` (into how many the group is cut) and ``doc_id``. Groups
+    of one block stay whole; in larger ones a member is sent once for each block.
     """
-    blocks = F.ceil(F.col("size") / _BLOCK)
     return (
-        members.withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .drop("blocks", "other", "size")
+        .drop("blocks", "other")
     )
 
 
@@ -232,7 +232,7 @@ def near_duplicates(
     sketches = checkpointed(
         distinct.select(F.col("text_id").alias("doc_id"), "text").mapInArrow(
             lambda batches: _sketches(batches, n),
-            "doc_id long, signature binary, bands array<long>",
+            "doc_id long, signature binary, bands array<long>, n_bytes long",
         )
     )
     bands = sketches.select("doc_id", F.explode("bands").alias("group"))
@@ -247,7 +247,7 @@ def near_duplicates(
         .where("size > 1")
         .groupBy("size", "lowest", "members")
         .agg(F.min("group").alias("group"))
-        .select("group", "size")
+        .select("group", F.ceil(F.col("size") / _SIGNATURE_BLOCK).alias("blocks"))
     )
     fewest = fewest_matches(threshold, tolerance)
     candidates = (
@@ -259,7 +259,12 @@ def near_duplicates(
     grouped = connected_components(candidates).select(
         F.col("node").alias("doc_id"), F.col("component").alias("group")
     )
-    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
+    blocks = F.greatest(F.count("*") / _TEXT_BLOCK, F.sum("n_bytes") / _TEXT_BLOCK_BYTES)
+    sizes = (
+        grouped.join(sketches.select("doc_id", "n_bytes"), "doc_id")
+        .groupBy("group")
+        .agg(F.ceil(blocks).alias("blocks"))
+    )
     verified = checkpointed(
         _in_blocks(grouped.join(sizes, "group"))
         .join(docs.select("doc_id", "text"), "doc_id")
