@@ -24,24 +24,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tripmart.llm.batches import by_size
+from tripmart.llm.storage import storage
+
 _SEEK_TABLE_FRAME = 0x184D2A5E  # frame magic of the seek table in the seekable format
 _SEEK_TABLE_END = 0x8F92EAB1  # last four bytes of a seekable file
 _INDEX_FRAME = 0x184D2A50  # first of the frame magics left to applications
 _CHECKSUMS = 0x80  # descriptor bit: every entry has a checksum
 _FRAME_BYTES = 1 << 20
-_WORDS_REMEMBERED = 1_000_000
-_TEXTS_AT_ONCE = 2_000
+_WORDS_REMEMBERED = 300_000
+_BYTES_AT_ONCE = 6 << 20
 
 
 class Encoder:
     """Token ids of many texts at once.
 
-    Each distinct word is tokenized once and remembered. That is exact for tokenizers that drop
+    Each distinct word of the texts is tokenized once, and the first words met, which are mostly
+    the frequent ones, are remembered. That is exact for tokenizers that drop
     white space, ignore case and never join punctuation to the letters or digits before it, as
     word-level BPE vocabularies do.
     """
@@ -52,22 +55,18 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        new = list(set(words) - self._known.keys())
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)
-        self._known.update(zip(new, ids, strict=True))
-
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _WORDS_REMEMBERED:
-            self._known = {}
-        known = self._known
         parts = []
         for word in words:
             ends = len(word) > 1 and word[-1] in ".," and word[-2].isalnum()
             stem, mark = (word[:-1], word[-1]) if ends else (word, "")
             parts.append((stem.lower() if stem.isascii() else stem, mark))
-        self._learn([stem for stem, _ in parts if stem not in known] + ["", ".", ","])
+        new = list({stem for stem, _ in parts}.union(["", ".", ","]) - self._known.keys())
+        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        learned = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
+        known = self._known | learned if self._known else learned
+        if len(self._known) < _WORDS_REMEMBERED:
+            self._known = known
         return [known[stem] + known[mark] for stem, mark in parts]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,11 +177,6 @@ class FrameReader:
             yield int(starts[i]), int(ids[i]), data[at : at + sizes[i]]
 
 
-def _storage(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    return fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
-
-
 _WRITTEN = StructType(
     [
         StructField("part", LongType()),
@@ -208,11 +202,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sink, writer, total, part = _encoder(tokenizer_json), None, None, 0, 0
-        store, root = _storage(folder)
+        store, root = storage(folder)
         name = f"ids-{uuid.uuid4().hex}.zst"
         for batch in batches:
-            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                rows = batch.slice(start, _TEXTS_AT_ONCE)
+            for rows in by_size(batch, "text", _BYTES_AT_ONCE):
                 if writer is None:
                     part = rows["part"][0].as_py()
                     store.create_dir(root, recursive=True)
@@ -253,7 +246,7 @@ def read_token_files(
     wanted = None if doc_ids is None else np.array(doc_ids, dtype=np.int64)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _storage(folder)
+        store, root = storage(folder)
         for batch in batches:
             for name, first in zip(*(batch[c].to_pylist() for c in ("file", "first")), strict=True):
                 with store.open_input_file(f"{root}/{name}") as source:
@@ -266,7 +259,9 @@ def read_token_files(
                             rows, held = [], 0
                     yield _token_rows(rows)
 
-    return located.select("file", "first").repartition("file").mapInArrow(
+    # a number of its own keeps Spark from merging these tiny partitions into one task
+    spread = located.select("file", "first").repartition(max(files.count(), 1))
+    return spread.mapInArrow(
         read, "doc_id long, start long, ids binary"
     )
 
