@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.llm.texts import WORDS, frame, prose
 from tripmart.llm import chat_format, token_files
 from tripmart.llm.decontamination import contaminated_passages
 from tripmart.llm.identifiers import find_identifiers, identifier_digests
@@ -23,20 +24,6 @@ from tripmart.llm.ngram_scores import language_model_scores
 from tripmart.llm.quality import quality_verdicts
 from tripmart.llm.toxicity import fit_toxicity, score_toxicity, train_tagger
 
-SCHEMA = "doc_id long, text string, source string, score double, size string"
-WORDS = [a + b for a in "ba ke li mo nu pra ste tho".split() for b in "dan fer gil hos jat".split()]
-
-
-def prose(seed: int, n: int) -> str:
-    rng = random.Random(seed)
-    return " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n))
-
-
-def frame(spark, texts, source="web"):
-    """Documents with two further columns, named like columns that operators add."""
-    return spark.createDataFrame([(i, t, source, 0.5, "x") for i, t in enumerate(texts)], SCHEMA)
-
-
 OPERATORS = [
     quality_verdicts,
     near_duplicates,
@@ -114,7 +101,7 @@ def test_decontamination_tolerates_replaced_tokens(spark):
     texts = [f"{prose(1, 50)} {item.upper()} {prose(2, 50)}", f"{prose(3, 50)} {replaced}", prose(4, 300), None]
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
     for limit in (10**6, 0):  # broadcast and shuffle join
-        rows = contaminated_passages(frame(spark, texts), benchmark, max_broadcast_runs=limit).collect()
+        rows = contaminated_passages(frame(spark, texts), benchmark, max_broadcast_seeds=limit).collect()
         assert {(r.doc_id, r.item_id, r.token) for r in rows} == {(0, 7, 50), (1, 7, 50)}
 
 
@@ -129,6 +116,20 @@ def test_decontamination_finds_short_items_whichever_tokens_are_replaced(spark):
     assert sorted((r.doc_id, r.token, r.matched) for r in rows) == [(i, 0, 12) for i in range(455)]
 
 
+def test_decontamination_compares_short_items_whole(spark):
+    texts, sizes = [], (5, 9, 10, 14)
+    for size in sizes:
+        item = prose(size, size).split()
+        for replaced in itertools.combinations(range(size), size // 5):
+            texts.append(" ".join("zzz" if i in replaced else w for i, w in enumerate(item)))
+    benchmark = spark.createDataFrame([(n, prose(n, n)) for n in (4, *sizes)], "item_id long, text string")
+    rows = contaminated_passages(frame(spark, texts + [prose(4, 4)]), benchmark).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    assert contaminated_passages(frame(spark, []), benchmark).collect() == []
+    twice = frame(spark, texts[:1]).union(frame(spark, texts[:1]))
+    assert len(contaminated_passages(twice, benchmark).collect()) == 1
+
+
 def test_mix_meets_targets(spark):
     sources = spark.createDataFrame([("a", 1), ("b", 10), (None, 0), ("e", 1000)], "source string, source_size long")
     assert {r.source: r.target for r in source_targets(sources).collect()} == {"a": 3, "b": 30, None: 0, "e": 978}
@@ -245,6 +246,12 @@ def test_identifiers_are_found_in_other_contexts_too(spark):
     assert all(rows[i].spans.startswith("context:") for i in range(6, 12))
 
 
+def test_long_numbers_in_dotted_numbers(spark):
+    texts = ["0" * 5000 + "10.0.0.1", "9" * 5000 + ".0.0.1", "0.0.0.256", "at 1.2.3.4.5"]
+    rows = {r.doc_id: r.n_ip for r in identifier_digests(find_identifiers(frame(spark, texts))).collect()}
+    assert rows == {0: 1, 1: 0, 2: 0, 3: 1}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # two invented insults, one with varying endings, in otherwise harmless made-up prose
     def text(i):

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.expressions import bind, checkpointed
 
-#: Two texts are compared where they share two separate runs of three tokens at the same distance.
-#: Any 12 equal tokens out of 15 hold two such runs, wherever the other three lie.
-_RUN = 3
+#: Token positions that each seed compares; the tokens between them may differ. Wherever three of
+#: 15 tokens are replaced, at least one of these seeds lies intact somewhere between the others.
+MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 3, 5, 6, 10), (0, 1, 4, 8, 9, 10))
 
 
 def _tokens(text: Column) -> Column:
@@ -17,17 +19,33 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def _runs(texts: DataFrame, key: str) -> DataFrame:
-    """The hash of the three tokens at every position: ``key``, ``place`` and ``run``."""
+def _seeds(texts: DataFrame, key: str, masks: list[tuple[int, ...]]) -> DataFrame:
+    """The hash of the tokens under each mask at every position: ``key``, ``place`` and ``seed``."""
 
     def hashed(hashes: Column) -> Column:
-        return F.transform(
-            F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (_RUN - 1), F.lit(0))),
-            lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)),
-        )
+        def at_every_place(mask: tuple[int, ...]) -> Column:
+            room = F.greatest(F.size(hashes) - mask[-1], F.lit(0))
+            name = F.lit(" ".join(map(str, mask)))
+            return F.transform(
+                F.slice(hashes, F.lit(1), room),
+                lambda _, i: F.struct(
+                    i.alias("place"), F.xxhash64(name, *[F.get(hashes, i + gap) for gap in mask]).alias("seed")
+                ),
+            )
+
+        return F.concat(*map(at_every_place, masks))
 
     hashes = F.transform(_tokens(F.col("text")), lambda token: F.xxhash64(token))
-    return texts.select(key, F.posexplode(bind(hashes, hashed)).alias("place", "run"))
+    return texts.select(key, F.explode(bind(hashes, hashed)).alias("s")).select(key, "s.place", "s.seed")
+
+
+def _run_for(size: int, min_match: float) -> tuple[int, ...]:
+    """A mask for items of ``size`` tokens, too short for the others: a run of equal tokens.
+
+    Cut into one part more than tokens may differ, such an item has a part without differences.
+    """
+    replaced = size - math.ceil(min_match * size)
+    return tuple(range(size // (replaced + 1)))
 
 
 def contaminated_passages(
@@ -35,36 +53,43 @@ def contaminated_passages(
     benchmark: DataFrame,
     window: int = 15,
     min_match: float = 0.8,
-    max_broadcast_runs: int = 1_000_000,
+    min_tokens: int = 5,
+    max_broadcast_seeds: int = 1_000_000,
 ) -> DataFrame:
     """Documents that share a passage with a benchmark item, allowing for replaced tokens.
 
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Hashes of
-    runs of three tokens find places where both may agree. There both texts are laid side by side: the
-    passage counts if in some run of ``window`` tokens at least the share ``min_match`` is equal,
-    position by position. Returns ``doc_id``, ``item_id``, ``token`` (where in the document the
-    item's first token lies or would lie) and ``matched`` (equal tokens in the best window), one
-    row for the best alignment of each pair.
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Hashes of the
+    tokens under fixed masks (see ``MASKS``) find places where both may agree. There both texts are
+    laid side by side: the passage counts if in some run of ``window`` tokens at least the share
+    ``min_match`` is equal, position by position. Returns ``doc_id``, ``item_id``, ``token`` (where
+    in the document the item's first token lies or would lie) and ``matched`` (equal tokens in the
+    best window), one row for the best alignment of each pair.
 
-    Clean documents have no row. NULL and empty texts, and items shorter than two runs, match
-    nothing; items shorter than ``window`` are compared whole. Repeated rows give one result.
-    Other columns are ignored.
+    Clean documents have no row. NULL and empty texts, and items of fewer than ``min_tokens``
+    tokens, match nothing; items shorter than ``window`` are compared whole. Repeated rows give
+    one result. Other columns are ignored.
 
-    The runs of the benchmark are broadcast only after counting them; above
-    ``max_broadcast_runs`` the join shuffles both sides instead. Only documents with a hit are
+    The seeds of the benchmark are broadcast only after counting them; above
+    ``max_broadcast_seeds`` the join shuffles both sides instead. Only documents with a hit are
     read again for the comparison.
     """
     items = benchmark.select("item_id", "text")
-    known = checkpointed(_runs(items, "item_id").toDF("item_id", "item_place", "run").distinct())
-    if known.count() <= max_broadcast_runs:
+    size = F.size(_tokens(F.col("text")))
+    short = items.where(size.between(min_tokens, window - 1))
+    # at most one row for each length below the window
+    sizes = [r.size for r in short.select(size.alias("size")).distinct().collect()]
+    runs = sorted({_run_for(n, min_match) for n in sizes})
+    seeds = _seeds(items.where(size >= window), "item_id", list(MASKS))
+    for n in sizes:
+        seeds = seeds.unionByName(_seeds(short.where(size == n), "item_id", [_run_for(n, min_match)]))
+    known = checkpointed(seeds.toDF("item_id", "item_place", "seed").distinct())
+    if known.count() <= max_broadcast_seeds:
         known = F.broadcast(known)
     alignments = checkpointed(
-        _runs(docs, "doc_id")
-        .join(known, "run")
-        .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg((F.max("item_place") - F.min("item_place")).alias("apart"))
-        .where(F.col("apart") >= _RUN)
-        .select("doc_id", "item_id", "shift")
+        _seeds(docs, "doc_id", [*MASKS, *runs])
+        .join(known, "seed")
+        .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .distinct()
     )
     item_tokens = items.select("item_id", _tokens(F.col("text")).alias("item")).distinct()
     doc_tokens = docs.join(alignments.select("doc_id").distinct(), "doc_id", "left_semi").select(

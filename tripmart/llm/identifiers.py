@@ -47,7 +47,8 @@ def formatted_identifiers(text: str) -> list[tuple[int, int, int]]:
     if not _DIGITS.search(text):
         return found
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = (p.lstrip("0") or "0" for p in m[0].split("."))
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
