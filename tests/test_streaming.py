@@ -84,3 +84,25 @@ def test_split_stream_stopped_midway_then_restarted(spark, small_dir, scratch):
     silver = spark.read.parquet(f"{out}/silver_trips")
     want = split.silver_trips(raw)
     assert not diff([tuple(r) for r in silver.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_streams_read_a_replaced_file_again(spark, scratch, smoke_dir, small_dir):
+    """The jobs resume where they stopped, but a file with new content is no old file."""
+    import shutil
+
+    from tripmart.plans import jobs
+
+    tables = f"{scratch}/tables"
+    os.makedirs(tables)
+    file = f"{tables}/yellow_trips.parquet"
+    for source in (smoke_dir, smoke_dir, small_dir):
+        if source == small_dir or not os.path.exists(file):
+            shutil.copy(f"{source}/yellow_trips.parquet", file)
+        status = jobs.stream_validate_split(spark, tables).first()
+        assert (status.reconciliation_status, status.bronze_rows) == ("PASS", spark.read.parquet(file).count())
+        stream = jobs.stream_hourly_demand(spark, tables).agg({"trip_count": "sum"}).first()[0]
+        assert stream == status.silver_rows
+    # a further file is read on top of the first
+    shutil.copy(f"{smoke_dir}/yellow_trips.parquet", f"{file}.2.parquet")
+    more = jobs.stream_validate_split(spark, tables).first()
+    assert more.reconciliation_status == "PASS" and more.bronze_rows > status.bronze_rows

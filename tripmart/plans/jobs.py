@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tripmart.config import MonthConfig, Period
 from tripmart.functions.exact import amount_sql, sum_hundredths_sql
-from tripmart.operators import fleet, gold, quality, refunds, reports, split, zones
-from tripmart.plans import exports, incremental, monthly_build, stray_trips
+from tripmart.operators import fleet, forecast, gold, quality, refunds, reports, shifts, split, travel, waiting, zones
+from tripmart.plans import exports, incremental, monthly_build, publish, stray_trips
 from tripmart.plans.concurrent import run_together
 from tripmart.sources import sinks, trips as src
 from tripmart.sources.workspace import job_folder
 from tripmart.streaming import demand_stream, split_stream
+from tripmart.streaming.sources import resumable_folder
 
 CURRENT_FILE = "yellow_trips.parquet"
 PRIOR_FILE = "yellow_trips_prior.parquet"
@@ -449,6 +450,33 @@ def empty_cabs_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.empty_cabs_needed(_silver(spark, tables_dir), CFG)
 
 
+def cab_waiting_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long cabs wait in each zone for the next passenger after a dropoff."""
+    return waiting.cab_waiting_times(_silver(spark, tables_dir))
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fastest way from every zone to every other, also where hardly any trip went directly."""
+    return travel.zone_travel_times(_silver(spark, tables_dir))
+
+
+def fee_effect_on_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip minutes before and after the congestion fee, for the same ways at the same time of day."""
+    prior = split.valid_trips(_prior(spark, tables_dir), CFG.for_period(PRIOR_PERIOD))
+    current = split.valid_trips(_trips(spark, tables_dir), CFG)
+    return travel.fee_effect_on_travel_time(prior.unionByName(current), CFG.cut_date)
+
+
+def zone_demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each zone's share of the city's demand changed most."""
+    return shifts.zone_demand_shifts(_silver(spark, tables_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual pickups per zone and hour of the last week of January."""
+    return forecast.zone_demand_forecast(_silver(spark, tables_dir), cfg=CFG)
+
+
 # --- whole jobs and streams -------------------------------------------------------------
 
 
@@ -459,6 +487,12 @@ def trip_month_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_month_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the month's five tables at lasting places; rows and columns found there."""
+    root = job_folder(spark, "publish_month_tables", tables_dir)
+    return publish.publish_month(spark, f"{tables_dir}/{CURRENT_FILE}", f"{tables_dir}/{ZONE_FILE}", root, CFG)
+
+
 def _months(tables_dir: str) -> list[incremental.MonthFile]:
     return [
         incremental.MonthFile(f"{tables_dir}/{PRIOR_FILE}", PRIOR_PERIOD, src.PRIOR_LAYOUT),
@@ -496,15 +530,17 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_validate_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The split run as a stream over the raw trip file, then reconciled."""
-    root = job_folder(spark, "stream_validate_split", tables_dir)
+    files = f"{tables_dir}/{CURRENT_FILE}*"
+    root = resumable_folder(spark, job_folder(spark, "stream_validate_split", tables_dir), files)
     return split_stream.stream_validate_split(
-        spark, f"{tables_dir}/{CURRENT_FILE}*", f"{root}/tables", f"{root}/checkpoints", CFG
+        spark, files, f"{root}/tables", f"{root}/checkpoints", CFG
     )
 
 
 def stream_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly demand table kept current over a stream of the raw trip file."""
-    root = job_folder(spark, "stream_hourly_demand", tables_dir)
+    files = f"{tables_dir}/{CURRENT_FILE}*"
+    root = resumable_folder(spark, job_folder(spark, "stream_hourly_demand", tables_dir), files)
     return demand_stream.stream_hourly_demand(
-        spark, f"{tables_dir}/{CURRENT_FILE}*", f"{root}/gold_hourly_demand", f"{root}/checkpoint", CFG
+        spark, files, f"{root}/gold_hourly_demand", f"{root}/checkpoint", CFG
     )

@@ -37,6 +37,21 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on any file system Spark writes to."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place where nothing is yet; raises OSError if that fails."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))
+    system = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def replace_table(
     spark: SparkSession, df: DataFrame, path: str, name: str | None = None
 ) -> DataFrame:

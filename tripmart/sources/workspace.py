@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.tripmart.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -44,3 +45,14 @@ def job_folder(spark: SparkSession, job: str, tables_dir: str) -> str:
     """
     inputs = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/tripmart/{job}-{inputs}"
+
+
+def stored_step(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a table under the shared folder.
+
+    Later steps read the stored rows, so a plan that repeats a step many times stays short and a
+    lost executor costs only the tasks that ran on it.
+    """
+    path = f"{shared_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
