@@ -13,7 +13,22 @@ from pyspark.sql import functions as F
 
 from tripmart.config import MonthConfig, Period
 from tripmart.functions.exact import amount_sql, sum_hundredths_sql
-from tripmart.operators import fleet, forecast, gold, quality, refunds, reports, shifts, split, travel, waiting, zones
+from tripmart.operators import (
+    double_billing,
+    fleet,
+    forecast,
+    gold,
+    margins,
+    quality,
+    refunds,
+    reports,
+    shifts,
+    split,
+    tariff,
+    travel,
+    waiting,
+    zones,
+)
 from tripmart.plans import exports, incremental, monthly_build, publish, stray_trips
 from tripmart.plans.concurrent import run_together
 from tripmart.sources import sinks, trips as src
@@ -208,10 +223,27 @@ def congestion_fee_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame
     return zones.congestion_fee_by_borough(_trips(spark, tables_dir), _zones(spark, tables_dir), CFG)
 
 
+def _billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(src.BILLING_LAYOUT).parquet(f"{tables_dir}/{BILLING_FILE}")
+
+
+def double_billed_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges that seem to bill the same ride more than once, for review."""
+    return double_billing.double_billed_rides(_billing(spark, tables_dir))
+
+
+def fares_above_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips charged far above the usual tariff, per vendor and rate code; the trips are written."""
+    trips = split.valid_trips(_trips(spark, tables_dir), CFG)
+    usual = tariff.learn_tariff(trips)
+    path = f"{job_folder(spark, 'fares_above_meter', tables_dir)}/overcharged_trips"
+    sinks.replace_table(spark, tariff.overcharged(tariff.with_expected_fare(trips, usual)), path)
+    return tariff.fares_above_meter(trips, usual)
+
+
 def refund_pairs_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated trips and fares per vendor that the billing export shows as paid back."""
-    billing = spark.read.schema(src.BILLING_LAYOUT).parquet(f"{tables_dir}/{BILLING_FILE}")
-    return refunds.refund_pairs_profile(billing, CFG)
+    return refunds.refund_pairs_profile(_billing(spark, tables_dir), CFG)
 
 
 # --- aggregate tables ----------------------------------------------------------------
@@ -467,6 +499,11 @@ def fee_effect_on_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame
     return travel.fee_effect_on_travel_time(prior.unionByName(current), CFG.cut_date)
 
 
+def fee_effect_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margins of error for the change in trips and revenue after the fee, per borough."""
+    return margins.fee_effect_margins(_silver(spark, tables_dir), _zones(spark, tables_dir), CFG)
+
+
 def zone_demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day on which each zone's share of the city's demand changed most."""
     return shifts.zone_demand_shifts(_silver(spark, tables_dir))
