@@ -21,6 +21,7 @@ from tripmart.operators import (
     margins,
     quality,
     refunds,
+    regions,
     reports,
     shifts,
     split,
@@ -33,7 +34,7 @@ from tripmart.plans import exports, incremental, monthly_build, publish, stray_t
 from tripmart.plans.concurrent import run_together
 from tripmart.sources import sinks, trips as src
 from tripmart.sources.workspace import job_folder
-from tripmart.streaming import demand_stream, split_stream
+from tripmart.streaming import alert_stream, demand_stream, split_stream
 from tripmart.streaming.sources import resumable_folder
 
 CURRENT_FILE = "yellow_trips.parquet"
@@ -492,6 +493,11 @@ def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return travel.zone_travel_times(_silver(spark, tables_dir))
 
 
+def travel_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions of zones that riders mostly stay within."""
+    return regions.travel_regions(_silver(spark, tables_dir))
+
+
 def fee_effect_on_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip minutes before and after the congestion fee, for the same ways at the same time of day."""
     prior = split.valid_trips(_prior(spark, tables_dir), CFG.for_period(PRIOR_PERIOD))
@@ -581,3 +587,10 @@ def stream_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand_stream.stream_hourly_demand(
         spark, files, f"{root}/gold_hourly_demand", f"{root}/checkpoint", CFG
     )
+
+
+def quiet_zone_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones without a pickup for an hour, from a stream of the raw trip file."""
+    files = f"{tables_dir}/{CURRENT_FILE}*"
+    root = resumable_folder(spark, job_folder(spark, "quiet_zone_alerts", tables_dir), files)
+    return alert_stream.quiet_zone_alerts(spark, files, root, CFG)
