@@ -94,6 +94,9 @@ def mix_sources(
     times. A document's virtual finish time is the number of words queued up to its end, divided
     by the source's target. The mix takes documents in order of finish time until the budget,
     the size of the whole corpus, is spent; documents with equal finish times are taken together.
+    Finish times are brought forward by half the document's own size: one during which the budget
+    ends is taken if at least half of it fits, so that a long one does not leave its source far
+    from its target.
 
     The shuffle is a hash of ``doc_id`` and ``seed``, so reruns agree. NULL and empty texts have
     size 0, stay in the mix once and take nothing from the budget. A NULL source is a source of its own. Extra columns
@@ -143,11 +146,15 @@ def mix_sources(
             queued, "size", ["place"], F.floor(share * F.col("ranges")), ["queue"]
         ).drop("place", "ranges")
     )
-    finish = (F.col("running") + F.col("epoch") * F.col("source_size")) / F.col("target")
+
+    def finish(epoch: Column) -> Column:
+        """Virtual finish time of a document in an epoch, brought forward by half its own size."""
+        return (F.col("running") - F.col("size") / 2 + epoch * F.col("source_size")) / F.col("target")
+
     turns = (
         positions.where("size > 0")
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch"))
-        .select("size", finish.alias("finish"))
+        .select("size", finish(F.col("epoch")).alias("finish"))
         .where("finish <= 2")
     )
     totals = positions.agg(F.sum("size").alias("budget"), F.count("*").alias("rows"))
@@ -172,8 +179,7 @@ def mix_sources(
                 F.size(
                     F.filter(
                         F.sequence(F.lit(0), F.lit(max_epochs - 1)),
-                        lambda e: (F.col("running") + e * F.col("source_size")) / F.col("target")
-                        <= F.col("last"),
+                        lambda epoch: finish(epoch) <= F.col("last"),
                     )
                 ),
             ).otherwise(1),
