@@ -138,6 +138,13 @@ def test_mix_meets_targets(spark):
     taken = {t: sum(r.taken for r in rows if r.target == t) for t in {r.target for r in rows}}
     assert set(taken) == {2000, 4000} and all(abs(n - t) <= 5 for t, n in taken.items())
     assert max(r.epochs for r in rows) <= 3
+    # a long document at the end of the budget is taken if that brings its source nearer its target
+    for long in (300, 900):
+        uneven = frame(spark, [prose(i, long) for i in range(9)], "a").union(frame(spark, [prose(i, 5) for i in range(1800)], "b"))
+        taken = {}
+        for r in mix_sources(uneven).collect():
+            taken[r.target] = taken.get(r.target, 0) + r.taken
+        assert all(abs(n - t) <= long / 2 + 5 for t, n in taken.items())
 
 
 def _vocabulary() -> str:
@@ -212,7 +219,7 @@ def test_line_templates_generalise_fields(spark):
     got = {r.doc_id: r for r in drop_recurring_lines(frame(spark, texts)).collect()}
     rows = frame(spark, texts).selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS row", "text")
     broadcast, shuffled = (
-        recurring_lines(rows, max_broadcast_leaves=limit).select("row.doc_id", "line_no").collect()
+        recurring_lines(rows, max_broadcast_rows=limit).select("row.doc_id", "line_no").collect()
         for limit in (10**6, 0)
     )
     assert sorted(broadcast) == sorted(shuffled) == [(i, 1) for i in range(8)]
@@ -220,6 +227,14 @@ def test_line_templates_generalise_fields(spark):
     assert all(got[i].text == texts[i].split("\n")[0] and got[i].n_dropped == 1 for i in range(1, 8))
 
 
+def test_long_texts_lose_only_recurring_lines(spark):
+    common = [f"{prose(i, 8)} in every text" for i in range(300)]
+    texts = ["\n".join([x for i, line in enumerate(common) for x in (line, f"own{t}x{i}", "")] * 20) for t in range(6)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(frame(spark, texts)).collect()}
+    assert got[0] == texts[0]
+    assert got[5] == "\n".join(line for line in texts[5].split("\n") if "every" not in line)
+
+
 def test_long_lines_are_dropped_from_the_second_document_on(spark):
     long, short = prose(90, 60), prose(91, 8)
     texts = [f"{prose(i, 12)}\n{long}\n{short}" for i in range(2)]

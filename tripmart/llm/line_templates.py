@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.expressions import WHITE_SPACE, checkpointed, words
+from tripmart.llm.expressions import WHITE_SPACE, bind, checkpointed, words
 
 VARIABLE = "<*>"
 _TEXTS_AT_ONCE = 1000
@@ -71,12 +71,18 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def _broadcast_if_few(df: DataFrame, most_rows: int) -> DataFrame:
+    """``df`` stored, and marked for broadcast if it has at most so many rows."""
+    stored = checkpointed(df)
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def recurring_lines(
     docs: DataFrame,
     min_docs: int = 5,
     depth: int = 3,
     min_constant: float = 0.7,
-    max_broadcast_leaves: int = 1_000_000,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """The lines of ``docs`` (``row``, ``text``) that follow a template of many documents.
 
@@ -86,20 +92,20 @@ def recurring_lines(
     which at least ``min_constant`` is constant have a template. Returns ``row``, ``line_no`` and
     ``template`` where at least ``min_docs`` documents share it.
 
-    The leaves that several documents share are broadcast after counting them, so that other
-    lines are dropped where they are read; above ``max_broadcast_leaves`` the join shuffles.
+    The leaves that several documents share, their constant tokens and the recurring templates are
+    broadcast after counting them, so that the lines of a very common template stay where they
+    are; above ``max_broadcast_rows`` these joins shuffle.
     """
     lines = _lines(docs, depth)
-    busy = checkpointed(
+    busy = _broadcast_if_few(
         lines.select("row", "leaf")
         .distinct()
         .groupBy("leaf")
         .agg(F.count("*").alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
-        .select("leaf")
+        .select("leaf"),
+        max_broadcast_rows,
     )
-    if busy.count() <= max_broadcast_leaves:
-        busy = F.broadcast(busy)
     shared = checkpointed(
         lines.join(busy, "leaf").distinct().withColumn("line_id", F.monotonically_increasing_id())
     )
@@ -110,12 +116,13 @@ def recurring_lines(
         F.xxhash64("row").alias("doc"),
         F.posexplode(F.transform(words(F.col("line")), _hashed)).alias("place", "token"),
     )
-    constants = (
+    constants = _broadcast_if_few(
         tokens.where("token is not null")
         .groupBy("leaf", "place", "token")
         .agg(F.count_distinct("doc").alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
-        .select("leaf", "place", "token", F.lit(True).alias("constant"))
+        .select("leaf", "place", "token", F.lit(True).alias("constant")),
+        max_broadcast_rows,
     )
     field = F.when(F.col("constant"), F.col("token"))
     fields = (
@@ -134,10 +141,11 @@ def recurring_lines(
         .select("row", "line_no", F.xxhash64("leaf", "fields").alias("template"))
     )
     templates = checkpointed(templates)
-    recurring = (
+    recurring = _broadcast_if_few(
         templates.groupBy("template")
         .agg(F.count_distinct("row").alias("n_docs"), F.min("row").alias("first_row"))
-        .where(F.col("n_docs") >= min_docs)
+        .where(F.col("n_docs") >= min_docs),
+        max_broadcast_rows,
     )
     return templates.join(recurring, "template")
 
@@ -188,18 +196,28 @@ def drop_recurring_lines(
         .unionByName(repeated_long_lines(numbered, min_long_words))
         .where(F.col("row") != F.col("first_row"))
         .groupBy("row")
-        .agg(F.collect_set("line_no").alias("dropped"))
+        .agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
     )
     lines = F.split("text", "\n")
     none = F.array().cast("array<int>")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains(F.col("dropped"), i))
+
+    def between_dropped(lines: Column) -> Column:
+        """The stretches of lines before, between and after the dropped ones."""
+        ends = F.concat("dropped", F.array(F.size(lines)))
+        return F.flatten(
+            F.transform(
+                F.arrays_zip(F.concat(F.array(F.lit(-1)), "dropped").alias("last"), ends.alias("next")),
+                lambda gap: F.slice(lines, gap["last"] + 2, gap["next"] - gap["last"] - 1),
+            )
+        )
+
     has_word = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (
         numbered.join(dropped, "row", "left")
         .withColumn("dropped", F.coalesce("dropped", none))
         .select(
             "doc_id",
-            F.when(F.size("dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
+            F.when(F.size("dropped") > 0, F.array_join(bind(lines, between_dropped), "\n")).otherwise(F.col("text")).alias("text"),
             F.coalesce(F.size(has_word), F.lit(0)).alias("n_lines"),
             F.size("dropped").alias("n_dropped"),
         )
