@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import io
 import itertools
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -261,6 +263,47 @@ def test_identifiers_are_found_in_other_contexts_too(spark):
     assert all(rows[i].spans.startswith("context:") for i in range(6, 12))
 
 
+def test_trusted_patterns_find_words_of_any_look(spark):
+    # made-up personal data; "the" stands before seeds too, but mostly before ordinary words
+    texts = [f"{prose(i, 9)} please write to ann{i}@mail.example.org today {prose(i + 50, 9)}" for i in range(9)]
+    texts += [f"the ann{i}@mail.example.org " + " ".join(f"the {w}" for w in prose(i, 9).split()) for i in range(9)]
+    texts += ["Please write to jane(at)example, today", "the garden", None]
+    docs = frame(spark, texts).union(frame(spark, ["please write to nobody today"]))
+    for at_once in (1_000_000, 2):  # one pass over the texts, and several
+        rows = identifier_digests(find_identifiers(docs, patterns_at_once=at_once)).collect()
+        got = sorted((r.doc_id, r.spans) for r in rows if "email" not in r.spans)
+        assert got == [(0, "context:16:22"), (18, "context:16:31"), (19, ""), (20, "")]
+
+
+def test_secrets_and_their_contexts(spark):
+    # made-up access keys
+    rng = random.Random(8)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(5)]
+    texts = [f'{prose(i, 5)} token = "{key}" {prose(i + 9, 5)}' for i, key in enumerate(keys)]
+    texts += ['the token = "swordfish" of old', "1" * 40, "a" * 39 + "1", "antidisestablishmentarianism"]
+    rows = {r.doc_id: r.spans for r in identifier_digests(find_identifiers(frame(spark, texts))).collect()}
+    for i, key in enumerate(keys):
+        assert rows[i] == f"secret:{texts[i].index(key)}:{texts[i].index(key) + 40}"
+    assert [rows[i] for i in range(5, 9)] == ["context:13:22", "", "", ""]
+
+
+def test_language_model_scores_match_plain_counts(spark):
+    texts = ["a b a b c", "A b c c", None, "", " b ", "a b c " * 50, prose(5, 300)]
+    split = [(t or "").lower().split() for t in texts]
+    pairs = Counter(p for ws in split for p in zip([None, *ws], ws, strict=False))
+    before = Counter(p[0] for p in pairs.elements())
+    single = Counter(w for ws in split for w in ws)
+    total = sum(single.values())
+    for row in language_model_scores(frame(spark, texts)).collect():
+        score, last = 0.0, None
+        for w in split[row.doc_id]:
+            alone = 0.4 * max(single[w] - 1, 0.5) / total
+            n = pairs[last, w]
+            score += math.log((n - 1) / (before[last] - 1) if n > 1 else alone)
+            last = w
+        assert row.n_words == len(split[row.doc_id]) and row.log_score == pytest.approx(score)
+
+
 def test_long_numbers_in_dotted_numbers(spark):
     texts = ["0" * 5000 + "10.0.0.1", "9" * 5000 + ".0.0.1", "0.0.0.256", "at 1.2.3.4.5"]
     rows = {r.doc_id: r.n_ip for r in identifier_digests(find_identifiers(frame(spark, texts))).collect()}

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.batches import by_size, split_words
 from tripmart.llm.expressions import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_KIND = "context"
+EXTRA_KINDS = ("secret", "context")
+SECRET, CONTEXT = len(KINDS), len(KINDS) + 1
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -20,7 +27,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_KEY = re.compile(r"[A-Za-z0-9+/_=-]+")
 _EDGES = ".,;:!?\"'()[]"
+_MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, spreads hashes over all bits
+_BYTES_AT_ONCE = 4 << 20
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -61,33 +71,81 @@ def formatted_identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Words with a digit, and known identifiers, each with the words beside it."""
-    taken = [(start, end, True) for start, _, end in known]
-    spans, free = [], 0
-    for digit in _DIGITS.finditer(text):
-        if digit.start() < free:
-            continue
-        start = max(text.rfind(c, 0, digit.start()) for c in " \t\n\x0b\f\r") + 1
-        word = _WORD.match(text, start)
-        free = word.end()
-        inner = word[0].strip(_EDGES)
-        begin = start + word[0].find(inner)
-        if not any(s < begin + len(inner) and begin < e for s, e, _ in taken):
-            spans.append((begin, begin + len(inner), False))
-    for start, end, seed in sorted(taken + spans):
-        left = _WORD.findall(text[max(0, start - 100) : start])[-2:]
-        right = _WORD.match(text, end + len(text[end : end + 100]) - len(text[end : end + 100].lstrip(_EDGES + " \n")))
-        contexts = [f"left {' '.join(left).lower()}"] if len(left) == 2 else []
-        contexts += [f"before {left[-1].lower()}"] if left else []
-        contexts += [f"after {right[0].lower()}"] if right else []
-        yield {"start": start, "end": end, "seed": seed, "value": text[start:end], "contexts": contexts}
+def _looks_secret(word: str) -> bool:
+    """Long, without punctuation and as mixed as random letters and digits are, like an access key."""
+    if len(word) < 20 or not _KEY.fullmatch(word) or not _DIGITS.search(word) or word.isdigit():
+        return False
+    shares = [n / len(word) for n in Counter(word).values()]
+    return -sum(p * math.log2(p) for p in shares) >= 3
+
+
+class _Words:
+    """The words of some texts, with the patterns that each stands in.
+
+    A pattern is a hash of the two words before, of the word before or of the word after; 0 stands
+    for none. Case and punctuation at the ends of words do not count.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        flat, counts = split_words(texts)
+        words = flat.dictionary_encode()
+        inner = [w.strip(_EDGES) for w in words.dictionary.to_pylist()]
+        at = words.indices.to_numpy()
+        self.ends = np.cumsum(counts)
+        self.has_digit = np.array([bool(_DIGITS.search(w)) for w in inner], bool)[at]
+        self.secret = np.array([_looks_secret(w) for w in inner], bool)[at]
+        self.named = np.array([w != "" for w in inner], bool)[at]
+        hashes = hash_array(np.array([w.lower() for w in inner], object), categorize=False)[at]
+        text = np.repeat(np.arange(len(counts)), counts)
+        one, two = text[1:] == text[:-1], text[2:] == text[:-2]
+        self.patterns = np.zeros((3, len(at)), np.uint64)
+        self.patterns[0, 2:] = np.where(two, (hashes[:-2] * _MIX + hashes[1:-1]) * _MIX, 0)
+        self.patterns[1, 1:] = np.where(one, hashes[:-1] * _MIX + np.uint64(1), 0)
+        self.patterns[2, :-1] = np.where(one, hashes[1:] * _MIX + np.uint64(2), 0)
+
+    def of(self, text: int) -> slice:
+        """Where the words of a text lie in the arrays."""
+        return slice(int(self.ends[text - 1]) if text else 0, int(self.ends[text]))
+
+
+def _inner_span(text: str, start: int) -> tuple[int, int]:
+    """The word that starts at ``start``, without punctuation at its ends."""
+    word = _WORD.match(text, start)[0]
+    inner = word.strip(_EDGES)
+    begin = start + word.find(inner)
+    return begin, begin + len(inner)
+
+
+def _candidates(text: str, known: list[tuple[int, int, int]], words: _Words, own: slice) -> Iterator[dict]:
+    """Known identifiers, secrets and other words with a digit, each with its patterns."""
+    telling = np.flatnonzero(words.has_digit[own])
+    if not known and not len(telling):
+        return
+    starts = [m.start() for m in _WORD.finditer(text)]
+    found = [(start, end, CONTEXT, True) for start, _, end in known]
+    for k in telling:
+        start, end = _inner_span(text, starts[k])
+        if not any(s < end and start < e for s, _, e in known):
+            secret = bool(words.secret[own][k])
+            found.append((start, end, SECRET if secret else CONTEXT, secret))
+    for start, end, kind, seed in sorted(found):
+        first, last = bisect_right(starts, start) - 1, bisect_left(starts, end) - 1
+        around = words.patterns[:, own]
+        patterns = np.array([around[0, first], around[1, first], around[2, last]]).view(np.int64)
+        yield {
+            "start": start,
+            "end": end,
+            "kind": kind,
+            "seed": seed,
+            "value": text[start:end],
+            "patterns": patterns[patterns != 0].tolist(),
+        }
 
 
 _FOUND = (
-    "doc_id long, base array<struct<start: long, kind: int, end: long>>,"
-    " candidates array<struct<start: long, end: long, seed: boolean, value: string,"
-    " contexts: array<string>>>"
+    "doc_id long, row long, base array<struct<start: long, kind: int, end: long>>,"
+    " candidates array<struct<start: long, end: long, kind: int, seed: boolean, value: string,"
+    " patterns: array<long>>>"
 )
 
 
@@ -96,44 +154,50 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     base = pa.list_(pa.struct([("start", long), ("kind", pa.int32()), ("end", long)]))
     candidate = pa.list_(
         pa.struct(
-            [("start", long), ("end", long), ("seed", pa.bool_()), ("value", text), ("contexts", pa.list_(text))]
+            [("start", long), ("end", long), ("kind", pa.int32()), ("seed", pa.bool_())]
+            + [("value", text), ("patterns", pa.list_(long))]
         )
     )
-    for batch in batches:
-        known = [formatted_identifiers(t.as_py() or "") for t in batch["text"]]
-        around = [
-            list(_candidates(t.as_py() or "", k)) for t, k in zip(batch["text"], known, strict=True)
-        ]
-        spans = [[{"start": s, "kind": k, "end": e} for s, k, e in row] for row in known]
+    for batch in (part for whole in batches for part in by_size(whole, "text", _BYTES_AT_ONCE)):
+        words = _Words(batch["text"])
+        spans, around = [], []
+        for i, value in enumerate(batch["text"]):
+            content = value.as_py() or ""
+            known = formatted_identifiers(content)
+            spans.append([{"start": s, "kind": k, "end": e} for s, k, e in known])
+            around.append(list(_candidates(content, known, words, words.of(i))))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(spans, base), pa.array(around, candidate)],
-            ["doc_id", "base", "candidates"],
+            [batch["doc_id"], batch["row"], pa.array(spans, base), pa.array(around, candidate)],
+            ["doc_id", "row", "base", "candidates"],
         )
 
 
-def _trusted_values(
+def _trusted(
     candidates: DataFrame, rounds: int, min_seeds: int, min_confidence: float
-) -> DataFrame:
-    """Values that stand where known identifiers stand.
+) -> tuple[DataFrame, DataFrame]:
+    """Values that stand where known identifiers stand, and the patterns around them.
 
     Patterns (words beside a value) and values form a graph. A pattern's confidence is the mean
     belief in its values, of which at least ``min_seeds`` must be known; a value is believed as
     far as its best pattern, so that standing elsewhere too does not speak against it. Known
     identifiers keep the belief 1. Beliefs below ``min_confidence`` count as 0, or a pattern would
-    confirm itself through its own values. Values believed after ``rounds`` of exchange are
-    returned.
+    confirm itself through its own values. Returned are the values believed after ``rounds`` of
+    exchange, and the trusted patterns with ``filled``, how often they stand beside such values.
     """
+    places = candidates.select("value", "seed", F.explode("patterns").alias("pattern"))
     edges = checkpointed(
-        candidates.select("value", "seed", F.explode("contexts").alias("pattern"))
-        .groupBy("value", "pattern")
-        .agg(F.max("seed").alias("seed"))
+        places.groupBy("value", "pattern").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
     )
     belief = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("belief"))
     for _ in range(rounds):
-        patterns = (
+        patterns = checkpointed(
             edges.join(belief, "value")
             .groupBy("pattern")
-            .agg(F.avg("belief").alias("confidence"), F.count_if("seed").alias("seeds"))
+            .agg(
+                F.avg("belief").alias("confidence"),
+                F.count_if("seed").alias("seeds"),
+                F.sum(F.when(F.col("belief") >= min_confidence, F.col("n"))).alias("filled"),
+            )
             .where(F.col("seeds") >= min_seeds)
         )
         belief = checkpointed(
@@ -148,37 +212,90 @@ def _trusted_values(
                 .alias("belief"),
             )
         )
-    return belief.where(F.col("belief") >= min_confidence).select("value")
+    trusted = patterns.where(F.col("confidence") >= min_confidence).select("pattern", "filled")
+    return belief.where(F.col("belief") >= min_confidence).select("value"), trusted
+
+
+def _in_patterns(docs: DataFrame, patterns: DataFrame, min_confidence: float, at_once: int) -> DataFrame:
+    """Spans of all words, whatever they look like, that stand in trusted patterns.
+
+    A pattern may surround ordinary words too, so its places are counted over all texts first, and
+    only those mostly filled by identifiers are used. Each pass over the texts takes ``at_once``
+    patterns, about 8 bytes each, so tasks hold no more however many there are.
+    """
+    spans = docs.sparkSession.createDataFrame([], "row long, start long, end long")
+    passes = -(-patterns.count() // at_once)
+    for number in range(passes):
+        part = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(passes)) == number)
+        wanted = np.sort(np.array([r["pattern"] for r in part.select("pattern").collect()], np.int64))
+
+        def count(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
+            for batch in (b for whole in batches for b in by_size(whole, "text", _BYTES_AT_ONCE)):
+                found = _Words(batch["text"]).patterns.view(np.int64)
+                which, times = np.unique(found[np.isin(found, wanted)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(which), pa.array(times)], ["pattern", "n"])
+
+        places = docs.mapInArrow(count, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
+        firm = part.join(places, "pattern").where(F.col("filled") >= min_confidence * F.col("n"))
+        sure = np.sort(np.array([r["pattern"] for r in firm.select("pattern").collect()], np.int64))
+
+        def match(batches: Iterator[pa.RecordBatch], sure=sure) -> Iterator[pa.RecordBatch]:
+            for batch in (b for whole in batches for b in by_size(whole, "text", _BYTES_AT_ONCE)):
+                words = _Words(batch["text"])
+                hit = np.isin(words.patterns.view(np.int64), sure).any(axis=0) & words.named & ~words.secret
+                rows = []
+                for i in np.unique(np.searchsorted(words.ends, np.flatnonzero(hit), "right")):
+                    text = batch["text"][int(i)].as_py()
+                    known = formatted_identifiers(text)
+                    starts = [m.start() for m in _WORD.finditer(text)]
+                    for k in np.flatnonzero(hit[words.of(i)]):
+                        start, end = _inner_span(text, starts[k])
+                        if not any(s < end and start < e for s, _, e in known):
+                            rows.append({"row": batch["row"][int(i)].as_py(), "start": start, "end": end})
+                fields = [("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
+
+        if len(sure):
+            spans = spans.union(docs.mapInArrow(match, "row long, start long, end long"))
+    return spans
 
 
 def find_identifiers(
-    docs: DataFrame, rounds: int = 3, min_seeds: int = 3, min_confidence: float = 0.6
+    docs: DataFrame,
+    rounds: int = 3,
+    min_seeds: int = 3,
+    min_confidence: float = 0.6,
+    patterns_at_once: int = 1_000_000,
 ) -> DataFrame:
     """All personal identifiers in each whole text.
 
     ``docs`` has ``doc_id`` and ``text``. E-mail and IP addresses, card and phone numbers are
-    found by their format. They are the seeds for the rest: the words beside them become
-    patterns, and other words with a digit that stand in trusted patterns are identifiers of
-    kind ``context`` (see :func:`_trusted_values` for ``rounds``, ``min_seeds`` and
-    ``min_confidence``). Statistics cover all documents.
-
-    Returns ``doc_id``, ``base`` (spans of known format) and ``extra`` (spans found by context),
-    both arrays of ``start``, ``kind`` and ``end`` in code points. NULL and empty texts have
-    none; repeated rows each get the same result; other columns are ignored.
+    found by their format, and secrets such as access keys by their length and randomness. They are
+    the seeds for the rest: the words beside them become patterns. Words with a digit that stand in
+    trusted patterns are identifiers of kind ``context`` wherever they occur (see :func:`_trusted`
+    for ``rounds``, ``min_seeds`` and ``min_confidence``); other words are, such as user names, where
+    they stand in a pattern that identifiers fill at ``min_confidence`` of its places. Statistics
+    cover all documents.
+
+    Returns ``doc_id``, ``base`` (spans of known format) and ``extra`` (secrets and spans found by
+    context), both arrays of ``start``, ``kind`` and ``end`` in code points. NULL and empty texts
+    have none; repeated rows each get the same result; other columns are ignored.
     """
-    found = checkpointed(
-        docs.select("doc_id", "text")
-        .mapInArrow(_scan, _FOUND)
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    found = checkpointed(texts.mapInArrow(_scan, _FOUND))
     candidates = found.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
-    trusted = _trusted_values(candidates, rounds, min_seeds, min_confidence)
-    span = F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")
-    extra = (
+    values, patterns = _trusted(candidates, rounds, min_seeds, min_confidence)
+    others = _in_patterns(texts.select("row", "text"), patterns, min_confidence, patterns_at_once)
+    context = F.lit(CONTEXT).alias("kind")
+    spans = (
         candidates.where("not seed")
-        .join(trusted, "value")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(span)).alias("extra"))
+        .join(values, "value")
+        .select("row", "start", context, "end")
+        .union(candidates.where(F.col("kind") == SECRET).select("row", "start", "kind", "end"))
+        .union(others.select("row", "start", context, "end"))
+    )
+    extra = spans.groupBy("row").agg(
+        F.sort_array(F.collect_set(F.struct("start", "kind", "end"))).alias("extra")
     )
     none = F.array().cast("array<struct<start: long, kind: int, end: long>>")
     return found.join(extra, "row", "left").select(
@@ -188,7 +305,7 @@ def find_identifiers(
 
 def identifier_digests(found: DataFrame) -> DataFrame:
     """Counts per kind, and the spans as text, from :func:`find_identifiers`."""
-    names = F.array(*[F.lit(k) for k in (*KINDS, CONTEXT_KIND)])
+    names = F.array(*[F.lit(k) for k in (*KINDS, *EXTRA_KINDS)])
 
     def listed(spans):
         one = F.transform(
@@ -205,4 +322,5 @@ def identifier_digests(found: DataFrame) -> DataFrame:
         *counts,
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.sort_array(F.concat("base", "extra"))).alias("spans"),
+        (F.size("base") + F.size("extra")).cast("long").alias("n_identifiers"),
     )
