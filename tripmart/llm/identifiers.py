@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import re
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +29,8 @@ _DIGITS = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _KEY = re.compile(r"[A-Za-z0-9+/_=-]+")
 _EDGES = ".,;:!?\"'()[]"
-_MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, spreads hashes over all bits
-_BYTES_AT_ONCE = 4 << 20
+_SLOT = "\t"
+_BYTES_AT_ONCE = 8 << 20
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -79,35 +79,6 @@ def _looks_secret(word: str) -> bool:
     return -sum(p * math.log2(p) for p in shares) >= 3
 
 
-class _Words:
-    """The words of some texts, with the patterns that each stands in.
-
-    A pattern is a hash of the two words before, of the word before or of the word after; 0 stands
-    for none. Case and punctuation at the ends of words do not count.
-    """
-
-    def __init__(self, texts: pa.Array) -> None:
-        flat, counts = split_words(texts)
-        words = flat.dictionary_encode()
-        inner = [w.strip(_EDGES) for w in words.dictionary.to_pylist()]
-        at = words.indices.to_numpy()
-        self.ends = np.cumsum(counts)
-        self.has_digit = np.array([bool(_DIGITS.search(w)) for w in inner], bool)[at]
-        self.secret = np.array([_looks_secret(w) for w in inner], bool)[at]
-        self.named = np.array([w != "" for w in inner], bool)[at]
-        hashes = hash_array(np.array([w.lower() for w in inner], object), categorize=False)[at]
-        text = np.repeat(np.arange(len(counts)), counts)
-        one, two = text[1:] == text[:-1], text[2:] == text[:-2]
-        self.patterns = np.zeros((3, len(at)), np.uint64)
-        self.patterns[0, 2:] = np.where(two, (hashes[:-2] * _MIX + hashes[1:-1]) * _MIX, 0)
-        self.patterns[1, 1:] = np.where(one, hashes[:-1] * _MIX + np.uint64(1), 0)
-        self.patterns[2, :-1] = np.where(one, hashes[1:] * _MIX + np.uint64(2), 0)
-
-    def of(self, text: int) -> slice:
-        """Where the words of a text lie in the arrays."""
-        return slice(int(self.ends[text - 1]) if text else 0, int(self.ends[text]))
-
-
 def _inner_span(text: str, start: int) -> tuple[int, int]:
     """The word that starts at ``start``, without punctuation at its ends."""
     word = _WORD.match(text, start)[0]
@@ -116,36 +87,91 @@ def _inner_span(text: str, start: int) -> tuple[int, int]:
     return begin, begin + len(inner)
 
 
-def _candidates(text: str, known: list[tuple[int, int, int]], words: _Words, own: slice) -> Iterator[dict]:
+def _patterns(text: str, start: int, end: int) -> list[str]:
+    """The two words before a span, the word before and the word after, with a tab for the span.
+
+    Case and punctuation at the ends of words do not count. Words of over 100 characters and those
+    further away than 300 form no pattern.
+    """
+    # the letter stands for the part of the span's own word that lies outside the span
+    before = _WORD.findall(text[max(0, start - 300) : start] + "x")[:-1][-2:]
+    after = _WORD.findall("x" + text[end : end + 300])[1:2]
+    around = [[*before, _SLOT] if len(before) == 2 else [], [*before[-1:], _SLOT], [_SLOT, *after]]
+    plain = [[w if w == _SLOT else w.strip(_EDGES).lower() for w in words] for words in around]
+    return [" ".join(ws) for ws in plain if len(ws) > 1 and all(0 < len(w) <= 100 for w in ws)]
+
+
+def _candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Known identifiers, secrets and other words with a digit, each with its patterns."""
-    telling = np.flatnonzero(words.has_digit[own])
-    if not known and not len(telling):
-        return
-    starts = [m.start() for m in _WORD.finditer(text)]
-    found = [(start, end, CONTEXT, True) for start, _, end in known]
-    for k in telling:
-        start, end = _inner_span(text, starts[k])
+    found, free = [(start, end, CONTEXT, True) for start, _, end in known], 0
+    for digit in _DIGITS.finditer(text):
+        if digit.start() < free:
+            continue
+        word = max(text.rfind(c, free, digit.start()) for c in " \t\n\x0b\f\r") + 1 or free
+        free = _WORD.match(text, word).end()
+        start, end = _inner_span(text, word)
         if not any(s < end and start < e for s, _, e in known):
-            secret = bool(words.secret[own][k])
+            secret = _looks_secret(text[start:end])
             found.append((start, end, SECRET if secret else CONTEXT, secret))
     for start, end, kind, seed in sorted(found):
-        first, last = bisect_right(starts, start) - 1, bisect_left(starts, end) - 1
-        around = words.patterns[:, own]
-        patterns = np.array([around[0, first], around[1, first], around[2, last]]).view(np.int64)
         yield {
             "start": start,
             "end": end,
             "kind": kind,
             "seed": seed,
             "value": text[start:end],
-            "patterns": patterns[patterns != 0].tolist(),
+            "patterns": _patterns(text, start, end),
         }
 
 
+class _PatternSearch:
+    """Finds the places of given patterns among all words of many texts."""
+
+    def __init__(self, patterns: list[str]) -> None:
+        self.patterns = patterns
+        split = [p.split(" ") for p in patterns]
+        vocabulary = sorted({w for words in split for w in words if w != _SLOT})
+        self.vocabulary, self.none = pa.array(vocabulary, pa.string()), len(vocabulary)
+        number = {w: i for i, w in enumerate(vocabulary)} | {_SLOT: self.none}
+        # numbered by both words before the slot, by "none" and the word before, or the word after and "none"
+        pairs = [(ws[1], _SLOT) if ws[0] == _SLOT else [_SLOT, *ws][-3:-1] for ws in split]
+        codes = np.array([self._code(number[a], number[b]) for a, b in pairs], np.int64)
+        self.order = np.argsort(codes)
+        self.codes = codes[self.order]
+
+    def _code(self, first, second):
+        return first * (self.none + 1) + second
+
+    def places(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of patterns and of the words that fill them, and where each text's words end."""
+        flat, counts = split_words(texts)
+        words = flat.dictionary_encode()
+        plain = pc.utf8_lower(pc.utf8_trim(words.dictionary, characters=_EDGES))
+        numbers = pc.fill_null(pc.index_in(plain, value_set=self.vocabulary), self.none).to_numpy()
+        number = numbers[words.indices.to_numpy()].astype(np.int64)
+        ends = np.cumsum(counts)
+        at = np.flatnonzero(number < self.none)
+        text = np.searchsorted(ends, at, "right")
+        first = (ends - counts)[text]
+        before = np.where(at > first, number[at - 1], self.none)
+        follows, leads = at + 1 < ends[text], at > first
+        codes = np.concatenate(
+            [
+                self._code(self.none, number[at])[follows],
+                self._code(before, number[at])[follows & (before < self.none)],
+                self._code(number[at], self.none)[leads],
+            ]
+        )
+        slots = np.concatenate([at[follows] + 1, at[follows & (before < self.none)] + 1, at[leads] - 1])
+        nearest = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        hit = self.codes[nearest] == codes
+        return self.order[nearest[hit]], slots[hit], ends
+
+
 _FOUND = (
     "doc_id long, row long, base array<struct<start: long, kind: int, end: long>>,"
     " candidates array<struct<start: long, end: long, kind: int, seed: boolean, value: string,"
-    " patterns: array<long>>>"
+    " patterns: array<string>>>"
 )
 
 
@@ -155,17 +181,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     candidate = pa.list_(
         pa.struct(
             [("start", long), ("end", long), ("kind", pa.int32()), ("seed", pa.bool_())]
-            + [("value", text), ("patterns", pa.list_(long))]
+            + [("value", text), ("patterns", pa.list_(text))]
         )
     )
     for batch in (part for whole in batches for part in by_size(whole, "text", _BYTES_AT_ONCE)):
-        words = _Words(batch["text"])
-        spans, around = [], []
-        for i, value in enumerate(batch["text"]):
-            content = value.as_py() or ""
-            known = formatted_identifiers(content)
-            spans.append([{"start": s, "kind": k, "end": e} for s, k, e in known])
-            around.append(list(_candidates(content, known, words, words.of(i))))
+        texts = [t.as_py() or "" for t in batch["text"]]
+        known = [formatted_identifiers(t) for t in texts]
+        around = [list(_candidates(t, k)) for t, k in zip(texts, known, strict=True)]
+        spans = [[{"start": s, "kind": k, "end": e} for s, k, e in row] for row in known]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["row"], pa.array(spans, base), pa.array(around, candidate)],
             ["doc_id", "row", "base", "candidates"],
@@ -221,51 +244,56 @@ def _in_patterns(docs: DataFrame, patterns: DataFrame, min_confidence: float, at
 
     A pattern may surround ordinary words too, so its places are counted over all texts first, and
     only those mostly filled by identifiers are used. Each pass over the texts takes ``at_once``
-    patterns, about 8 bytes each, so tasks hold no more however many there are.
+    patterns, of at most two words of 100 characters, so memory does not grow with their number.
     """
     spans = docs.sparkSession.createDataFrame([], "row long, start long, end long")
     passes = -(-patterns.count() // at_once)
     for number in range(passes):
         part = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(passes)) == number)
-        wanted = np.sort(np.array([r["pattern"] for r in part.select("pattern").collect()], np.int64))
+        filled = {r["pattern"]: r["filled"] for r in part.collect()}
+        if not filled:
+            continue
+        search = _PatternSearch(sorted(filled))
 
-        def count(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], search=search) -> Iterator[pa.RecordBatch]:
             for batch in (b for whole in batches for b in by_size(whole, "text", _BYTES_AT_ONCE)):
-                found = _Words(batch["text"]).patterns.view(np.int64)
-                which, times = np.unique(found[np.isin(found, wanted)], return_counts=True)
+                which, times = np.unique(search.places(batch["text"])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(which), pa.array(times)], ["pattern", "n"])
 
         places = docs.mapInArrow(count, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
-        firm = part.join(places, "pattern").where(F.col("filled") >= min_confidence * F.col("n"))
-        sure = np.sort(np.array([r["pattern"] for r in firm.select("pattern").collect()], np.int64))
-
-        def match(batches: Iterator[pa.RecordBatch], sure=sure) -> Iterator[pa.RecordBatch]:
-            for batch in (b for whole in batches for b in by_size(whole, "text", _BYTES_AT_ONCE)):
-                words = _Words(batch["text"])
-                hit = np.isin(words.patterns.view(np.int64), sure).any(axis=0) & words.named & ~words.secret
-                rows = []
-                for i in np.unique(np.searchsorted(words.ends, np.flatnonzero(hit), "right")):
-                    text = batch["text"][int(i)].as_py()
-                    known = formatted_identifiers(text)
-                    starts = [m.start() for m in _WORD.finditer(text)]
-                    for k in np.flatnonzero(hit[words.of(i)]):
-                        start, end = _inner_span(text, starts[k])
-                        if not any(s < end and start < e for s, _, e in known):
-                            rows.append({"row": batch["row"][int(i)].as_py(), "start": start, "end": end})
-                fields = [("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
-
-        if len(sure):
+        counted = {search.patterns[r["pattern"]]: r["n"] for r in places.collect()}
+        sure = sorted(p for p, n in counted.items() if filled[p] >= min_confidence * n)
+        if sure:
+            match = functools.partial(_matches, search=_PatternSearch(sure))
             spans = spans.union(docs.mapInArrow(match, "row long, start long, end long"))
     return spans
 
 
+def _matches(batches: Iterator[pa.RecordBatch], search: _PatternSearch) -> Iterator[pa.RecordBatch]:
+    """Spans of the words in the places of the patterns, but for identifiers of known form."""
+    fields = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+    for batch in (part for whole in batches for part in by_size(whole, "text", _BYTES_AT_ONCE)):
+        _, slots, ends = search.places(batch["text"])
+        slots = np.unique(slots)
+        owners, rows = np.searchsorted(ends, slots, "right"), []
+        for i in np.unique(owners).tolist():
+            text = batch["text"][i].as_py()
+            known = formatted_identifiers(text)
+            starts = [m.start() for m in _WORD.finditer(text)]
+            for k in slots[owners == i] - (ends[i] - len(starts)):
+                start, end = _inner_span(text, starts[k])
+                taken = any(s < end and start < e for s, _, e in known)
+                if start < end and not taken and not _looks_secret(text[start:end]):
+                    rows.append({"row": batch["row"][i].as_py(), "start": start, "end": end})
+        yield pa.RecordBatch.from_pylist(rows, fields)
+
+
 def find_identifiers(
     docs: DataFrame,
     rounds: int = 3,
     min_seeds: int = 3,
     min_confidence: float = 0.6,
-    patterns_at_once: int = 1_000_000,
+    patterns_at_once: int = 200_000,
 ) -> DataFrame:
     """All personal identifiers in each whole text.
 
