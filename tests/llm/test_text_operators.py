@@ -287,21 +287,24 @@ def test_secrets_and_their_contexts(spark):
     assert [rows[i] for i in range(5, 9)] == ["context:13:22", "", "", ""]
 
 
-def test_language_model_scores_match_plain_counts(spark):
-    texts = ["a b a b c", "A b c c", None, "", " b ", "a b c " * 50, prose(5, 300)]
+@pytest.mark.parametrize("settings", [{}, {"most_listed": 5, "part_words": 100}, {"part_words": 40}])
+def test_language_model_scores_match_plain_counts(spark, settings):
+    texts = ["a b a b c", "A b c c", None, "", " b ", "a b c " * 50, prose(5, 300), "z y z y x", "É é É b"]
     split = [(t or "").lower().split() for t in texts]
-    pairs = Counter(p for ws in split for p in zip([None, *ws], ws, strict=False))
-    before = Counter(p[0] for p in pairs.elements())
-    single = Counter(w for ws in split for w in ws)
-    total = sum(single.values())
-    for row in language_model_scores(frame(spark, texts)).collect():
-        score, last = 0.0, None
-        for w in split[row.doc_id]:
-            alone = 0.4 * max(single[w] - 1, 0.5) / total
-            n = pairs[last, w]
-            score += math.log((n - 1) / (before[last] - 1) if n > 1 else alone)
-            last = w
-        assert row.n_words == len(split[row.doc_id]) and row.log_score == pytest.approx(score)
+    counts = Counter(tuple(ws[i : i + n]) for ws in split for n in (1, 2, 3) for i in range(len(ws) - n + 1))
+    total = sum(len(ws) for ws in split)
+    rows = language_model_scores(frame(spark, texts), **settings).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ws, score = split[row.doc_id], 0.0
+        for i in range(len(ws)):
+            longest = n = min(i, 2) + 1
+            while n > 1 and counts[tuple(ws[i - n + 1 : i + 1])] == 1:
+                n -= 1
+            gram = tuple(ws[i - n + 1 : i + 1])
+            share = (counts[gram] - 1) / (counts[gram[:-1]] - 1) if n > 1 else max(counts[gram] - 1, 0.5) / total
+            score += math.log(share * 0.4 ** (longest - n))
+        assert row.n_words == len(ws) and row.log_score == pytest.approx(score)
 
 
 def test_long_numbers_in_dotted_numbers(spark):
