@@ -24,6 +24,17 @@ _PAIRS = 50_000  # no more pairs than this can be so common that they are dealt
 _NONE, _ELSEWHERE = np.uint64(0), np.uint64(2**64 - 1)
 _RARE = np.uint64(1 << 63)  # set in the hash of a word that is not listed
 _NO_DOC = -(2**63)
+_PACKED = "part int, size int, packed binary"
+_PART_SCORES = pa.schema(
+    {
+        "part": pa.int32(),
+        "size": pa.int32(),
+        "packed": pa.binary(),
+        "doc_id": pa.int64(),
+        "word": pa.int64(),
+        "times": pa.int32(),
+    }
+)
 
 
 class Listed(NamedTuple):
@@ -135,48 +146,54 @@ def _deal_windows(
             windows[4, common] = _NONE
             part[common] = _mix(first[common], before[common], word[common])
             windows = np.concatenate([windows, right], axis=1)
-            part = np.concatenate([part, _mix(*right[2:])]) % np.uint64(parts)
-            order = np.argsort(part.astype(np.int32), kind="stable")
-            windows, part = windows[:, order], part[order]
-            filled, starts = np.unique(part, return_index=True)
-            packed = [_pack(windows[:, s:e]) for s, e in zip(starts, [*starts[1:], len(part)], strict=True)]
-            yield pa.record_batch(
-                {
-                    "part": pa.array(filled.astype(np.int32)),
-                    "size": pa.array(np.diff([*starts, len(part)]).astype(np.int32)),
-                    "windows": pa.array(packed, pa.binary()),
-                }
-            )
+            yield pa.record_batch(_packed(windows, np.concatenate([part, _mix(*right[2:])]), parts))
 
 
-def _pack(windows: np.ndarray) -> bytes:
-    """Columns of 64-bit numbers, most of them small, byte by byte: bytes alike compress well."""
-    planes = np.ascontiguousarray(windows).view(np.uint8).reshape(len(windows), -1, 8).transpose(0, 2, 1)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _packed(columns: np.ndarray, hashes: np.ndarray, parts: int) -> dict[str, pa.Array]:
+    """Columns of 64-bit numbers as one compressed value for each part that the hashes name.
 
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 40 * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(5, 8, size).transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+    Most numbers are small or repeat, so they are compressed byte by byte: all lowest bytes first.
+    """
+    part = (hashes % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    columns = columns[:, order]
+    filled, starts = np.unique(part[order], return_index=True)
+    ends = np.append(starts[1:], len(part))
+    values = []
+    for start, end in zip(starts, ends, strict=True):
+        some = np.ascontiguousarray(columns[:, start:end]).view(np.uint8)
+        planes = some.reshape(len(columns), end - start, 8).transpose(0, 2, 1)
+        values.append(pa.compress(planes.tobytes(), "zstd", asbytes=True))
+    return {
+        "part": pa.array(filled),
+        "size": pa.array((ends - starts).astype(np.int32)),
+        "packed": pa.array(values, pa.binary()),
+    }
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], n_columns: int) -> np.ndarray:
+    """All columns that ``_packed`` packed into the values of ``batches``."""
+    found = [np.empty((n_columns, 0), np.uint64)]
+    for batch in batches:
+        for size, packed in zip(batch["size"].to_pylist(), batch["packed"], strict=True):
+            planes = pa.decompress(packed.as_buffer(), 8 * n_columns * size, "zstd")
+            numbers = np.frombuffer(planes, np.uint8).reshape(n_columns, 8, size).transpose(0, 2, 1)
+            found.append(np.ascontiguousarray(numbers).view(np.uint64)[:, :, 0])
+    return np.concatenate(found, axis=1)
 
 
 def _score_part(
-    batches: Iterator[pa.RecordBatch], listed: Listed, backoff: float
+    batches: Iterator[pa.RecordBatch], listed: Listed, backoff: float, parts: int
 ) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of a part and sum the scores they give each document.
 
-    Counts of words that are not listed are left open: such rows name the ``word`` whose logarithm
-    is still to be added ``times`` times.
+    The sums are packed by the hash of the document. Counts of words that are not listed are left
+    open: further rows name the document and the ``word`` whose logarithm is to be added ``times``
+    times.
     """
-    rows = [
-        _unpack(packed.as_py(), size.as_py())
-        for batch in batches
-        for size, packed in zip(batch["size"], batch["windows"], strict=True)
-    ]
-    if not rows:
+    doc, first, before, word, behind = _unpacked(batches, 5)
+    if not len(doc):
         return
-    doc, first, before, word, behind = np.concatenate(rows, axis=1)
-    del rows
     pair_count = _occurrences(_mix(before, word))
     small = (before <= _LISTED) & (word <= _LISTED)
     at, common = _look_up(_pair(before, word), listed.pairs)
@@ -208,24 +225,35 @@ def _score_part(
         counts = listed.counts[words[at[known]].astype(np.int64) - 1]
         score[at[known]] += times * np.log(np.maximum(counts - 1, 0.5))
         rare = at[~known]
-        yield _scores(doc[rare], np.zeros(len(rare), np.int64), np.zeros(len(rare)), words[rare], times)
+        yield _rows(
+            doc_id=pa.array(doc[rare].view(np.int64)),
+            word=pa.array(words[rare].view(np.int64)),
+            times=pa.array(np.full(len(rare), times, np.int32)),
+        )
 
     codes, docs = pd.factorize(doc)
-    n_words = np.bincount(codes, own).astype(np.int64)
-    yield _scores(docs, n_words, np.bincount(codes, score), None, 0)
+    n_words, sums = np.bincount(codes, own).astype(np.uint64), np.bincount(codes, score).view(np.uint64)
+    packed = _packed(np.stack([docs, n_words, sums]), _mix(docs), parts)
+    yield _rows(**packed)
 
 
-def _scores(
-    docs: np.ndarray, n_words: np.ndarray, score: np.ndarray, words: np.ndarray | None, times: int
-) -> pa.RecordBatch:
-    size = len(docs)
+def _rows(**columns: pa.Array) -> pa.RecordBatch:
+    """Rows of a part's scores; columns not given are NULL."""
+    size = len(next(iter(columns.values())))
     return pa.record_batch(
+        [columns.get(f.name, pa.nulls(size, f.type)) for f in _PART_SCORES], schema=_PART_SCORES
+    )
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document from the packed sums of all parts."""
+    doc, n_words, score = _unpacked(batches, 3)
+    codes, docs = pd.factorize(doc)
+    yield pa.record_batch(
         {
             "doc_id": docs.view(np.int64),
-            "n_words": n_words,
-            "log_score": score,
-            "word": pa.nulls(size, pa.int64()) if words is None else pa.array(words.view(np.int64)),
-            "times": np.full(size, times, np.int32),
+            "n_words": np.bincount(codes, n_words.astype(np.float64)).astype(np.int64),
+            "log_score": np.bincount(codes, score.view(np.float64)),
         }
     )
 
@@ -278,26 +306,29 @@ def language_model_scores(
     words = checkpointed(tallied.groupBy("key").agg(F.sum("n").alias("n")))
     listed, different = _survey(texts.select("text"), words, most_listed, part_words)
     parts = max(math.ceil(listed.total / part_words), docs.sparkSession.sparkContext.defaultParallelism)
-    scores = (
-        texts.mapInArrow(
-            partial(_deal_windows, listed=listed, parts=parts), "part int, size int, windows binary"
-        )
+    part_scores = (
+        texts.mapInArrow(partial(_deal_windows, listed=listed, parts=parts), _PACKED)
         .repartitionById(parts, "part")
         .mapInArrow(
-            partial(_score_part, listed=listed, backoff=backoff),
-            "doc_id long, n_words long, log_score double, word long, times int",
+            partial(_score_part, listed=listed, backoff=backoff, parts=parts),
+            f"{_PACKED}, doc_id long, word long, times int",
         )
     )
-    columns = ["doc_id", "n_words", "log_score"]
-    if different > most_listed:
-        scores = checkpointed(scores)
-        rare = words.select(F.col("key").bitwiseOR(F.lit(_NO_DOC)).alias("word"), "n")
+    rare_words = different > most_listed
+    if rare_words:
+        part_scores = checkpointed(part_scores)
+    sums = part_scores.where("part IS NOT NULL").select("part", "size", "packed")
+    scores = sums.repartitionById(parts, "part").mapInArrow(
+        _add_up, "doc_id long, n_words long, log_score double"
+    )
+    if rare_words:
+        counts = words.select(F.col("key").bitwiseOR(F.lit(_NO_DOC)).alias("word"), "n")
         added = F.col("times") * F.ln(F.greatest(F.col("n") - 1, F.lit(0.5)))
-        open_counts = scores.where("word IS NOT NULL").join(rare, "word").withColumn("log_score", added)
-        scores = scores.where("word IS NULL").select(columns).unionAll(open_counts.select(columns))
+        open_counts = part_scores.where("word IS NOT NULL").join(counts, "word")
+        scores = scores.unionAll(open_counts.select("doc_id", F.lit(0).cast("long"), added))
     empty = texts.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_score"))
     return (
-        empty.unionAll(scores.select(columns))
+        empty.unionAll(scores)
         .groupBy("doc_id")
         .agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
         .select(
