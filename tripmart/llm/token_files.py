@@ -36,7 +36,7 @@ _SEEK_TABLE_END = 0x8F92EAB1  # last four bytes of a seekable file
 _INDEX_FRAME = 0x184D2A50  # first of the frame magics left to applications
 _CHECKSUMS = 0x80  # descriptor bit: every entry has a checksum
 _FRAME_BYTES = 1 << 20
-_WORDS_REMEMBERED = 300_000
+_WORDS_REMEMBERED = 600_000
 _BYTES_AT_ONCE = 6 << 20
 
 
@@ -64,10 +64,13 @@ class Encoder:
         new = list({stem for stem, _ in parts}.union(["", ".", ","]) - self._known.keys())
         encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
         learned = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
-        known = self._known | learned if self._known else learned
-        if len(self._known) < _WORDS_REMEMBERED:
-            self._known = known
-        return [known[stem] + known[mark] for stem, mark in parts]
+        known = self._known
+        known.update(learned)
+        ids = [known[stem] + known[mark] for stem, mark in parts]
+        if len(known) > _WORDS_REMEMBERED:
+            for word in learned:
+                del known[word]
+        return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, ``end_id`` after each text, and ids per text."""
