@@ -12,6 +12,7 @@ import pytest
 
 from tests.edge_rows import D, P, row, trips_frame
 from tests.test_fleet_and_refunds import at
+from tests.test_plans import formatted
 from tripmart.operators import double_billing, margins, split, tariff
 from tripmart.plans import jobs
 
@@ -28,6 +29,25 @@ def test_alike_is_not_passed_on(spark):
     assert double_billing.double_billed_rides(trips.limit(0)).collect() == []
 
 
+def test_charges_around_a_full_hour_are_compared(spark):
+    """Also where clocks are set forward between them."""
+    before = dt.datetime(2025, 3, 9, 2, 59, 40)
+    charges = [row({P: before + dt.timedelta(seconds=s), D: before + 20 * MINUTE}) for s in (0, 0, 40, 61)]
+    trips = trips_frame(spark, charges).selectExpr("1L AS vendor_trip_id", "*")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(((r[P] - before).seconds, r.alike_charges) for r in double_billing.double_billed_rides(trips).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(0, 2), (0, 2), (40, 3), (61, 1)]
+
+
+def test_charges_are_shuffled_once(spark, smoke_dir):
+    plan = formatted(jobs.double_billed_rides(spark, smoke_dir)).split("\n\n")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_double_billing_matches_all_pairs(spark, request, tables):
     folder = request.getfixturevalue(tables)

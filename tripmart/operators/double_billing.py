@@ -10,7 +10,8 @@ from tripmart.operators.rules import DROPOFF, PICKUP
 
 _FINITE = "{0} > -double('infinity') AND {0} < double('infinity')"
 _PLACE = ["vendorid", "pulocationid", "dolocationid"]
-_RIDE = [*_PLACE, PICKUP, DROPOFF, "hundredths"]
+_KNOWN = [*_PLACE, PICKUP, DROPOFF]
+_CHARGE = ["vendorid", "vendor_trip_id", PICKUP, DROPOFF, "pulocationid", "dolocationid", "trip_distance", "fare_amount"]
 
 
 def double_billed_rides(billing: DataFrame, seconds: int = 60, hundredths: int = 10) -> DataFrame:
@@ -20,41 +21,41 @@ def double_billed_rides(billing: DataFrame, seconds: int = 60, hundredths: int =
     differ by at most ``seconds`` and distances by at most ``hundredths`` of a mile. A missing
     value is like no other. Repeated rows are charges of their own.
 
-    Equal rides are counted first. Times are cut into cells as long as the tolerance, so a ride can
-    only be like rides in its own and the next cells: it is sent to these nine, which divides
-    busy zones by time and needs no comparison of all their charges.
+    Charges are dealt by vendor, zones and hour of pickup, which divides busy zones. Only the few
+    near the start or end of an hour are sent to the next one too, so hardly any charge moves more
+    than once. Each is then compared with the different rides picked up around the same time;
+    equal rides are counted, not compared.
     """
-    charges = billing.where(f"fare_amount > 0 AND {_FINITE.format('fare_amount')}").selectExpr(
-        "*", f"IF({_FINITE.format('trip_distance')}, {hundredths_sql('trip_distance')}, NULL) AS hundredths"
+    within = f"INTERVAL {seconds} SECONDS"
+    hour = "unix_date(to_date({0})) * 24 + hour({0})"
+    dealt = (
+        billing.where(f"fare_amount > 0 AND {_FINITE.format('fare_amount')} AND {_FINITE.format('trip_distance')}")
+        .dropna(subset=_KNOWN)
+        .select(
+            *_CHARGE,
+            F.expr(f"explode(sequence({hour.format(f'({PICKUP} - {within})')}, {hour.format(f'({PICKUP} + {within})')})) AS hour"),
+        )
+        .repartition(*_PLACE, "hour")
     )
-    cell = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {}) DIV " + str(seconds * 1_000_000)
-    rides = (
-        charges.dropna(subset=_RIDE)
-        .groupBy(*_RIDE)
-        .count()
-        .selectExpr("*", f"{cell.format(PICKUP)} AS from_cell", f"{cell.format(DROPOFF)} AS to_cell")
+    group = ", ".join([*_PLACE, "hour"])
+    equal = f"PARTITION BY {group}, {PICKUP}, {DROPOFF}, hundredths ORDER BY {PICKUP}"
+    counted = dealt.selectExpr("*", f"{hundredths_sql('trip_distance')} AS hundredths").selectExpr(
+        "*",
+        f"count(*) OVER ({equal} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS charges",
+        f"row_number() OVER ({equal}) = 1 AS is_first",
+    )
+    around = counted.selectExpr(
+        "*",
+        f"collect_list(IF(is_first, struct({DROPOFF} AS dropoff, hundredths AS miles, charges), NULL)) OVER ("
+        f"PARTITION BY {group} ORDER BY {PICKUP} RANGE BETWEEN {within} PRECEDING AND {within} FOLLOWING) AS near",
     )
-    near = rides.select(
-        *_PLACE,
-        F.col(PICKUP).alias("pickup"),
-        F.col(DROPOFF).alias("dropoff"),
-        F.col("hundredths").alias("miles"),
-        F.col("count").alias("others"),
-        F.expr("explode(sequence(from_cell - 1, from_cell + 1)) AS from_cell"),
-        "to_cell",
-    ).withColumn("to_cell", F.expr("explode(sequence(to_cell - 1, to_cell + 1))"))
-    within = f"INTERVAL {seconds} SECONDS"
     alike = (
-        rides.join(near, [*_PLACE, "from_cell", "to_cell"])
-        .where(
-            f"{PICKUP} BETWEEN pickup - {within} AND pickup + {within}"
-            f" AND {DROPOFF} BETWEEN dropoff - {within} AND dropoff + {within}"
-            f" AND abs(hundredths - miles) <= {hundredths}"
-        )
-        .groupBy(*_RIDE)
-        .agg((F.sum("others") - 1).alias("alike_charges"))
-        .where("alike_charges > 0")
+        f"aggregate(near, -1L, (n, r) -> n + IF({DROPOFF} BETWEEN r.dropoff - {within} AND r.dropoff + {within}"
+        f" AND abs(hundredths - r.miles) <= {hundredths}, r.charges, 0L))"
     )
-    return charges.join(alike, _RIDE).select(
-        "vendorid", "vendor_trip_id", PICKUP, DROPOFF, "pulocationid", "dolocationid", "trip_distance", "fare_amount", "alike_charges"
+    # a charge sent to two hours is reported in its own
+    return (
+        around.where(f"hour = {hour.format(PICKUP)}")
+        .select(*_CHARGE, F.expr(alike).alias("alike_charges"))
+        .where("alike_charges > 0")
     )
