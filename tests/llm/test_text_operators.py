@@ -183,6 +183,26 @@ def test_frames_are_read_alone_and_checked():
         list(damaged.read(np.array([1])))
 
 
+def test_encoder_remembers_the_first_words_of_a_large_batch(monkeypatch):
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.words = tokenizer, 0
+
+        def encode_batch_fast(self, words, **options):
+            self.words += len(words)
+            return self.tokenizer.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(token_files, "_WORDS_REMEMBERED", 100)
+    encoder = token_files.Encoder(_vocabulary())
+    encoder._tokenizer = counted = Counted(encoder._tokenizer)
+    texts = pa.array([" ".join(f"Word{i}, {i}é." for i in range(150)), None, "word7 WORD149. ,"])
+    first = encoder.encode(texts, 2)
+    before = counted.words
+    again = encoder.encode(texts, 2)
+    assert all(np.array_equal(a, b) for a, b in zip(first, again, strict=True))
+    assert before >= 300 and counted.words - before <= before - 97
+
+
 def test_token_files_round_trip(spark, scratch):
     texts = [prose(i, 30) for i in range(50)] + [None, ""]
     token_files.write_token_files(frame(spark, texts).repartition(4), f"{scratch}/ids", _vocabulary())

@@ -15,6 +15,8 @@ decompresses only those.
 from __future__ import annotations
 
 import functools
+import itertools
+import os
 import struct
 import uuid
 from collections.abc import Iterator
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tripmart.llm.batches import by_size
+from tripmart.llm.batches import by_size, split_words
 from tripmart.llm.storage import storage
 
 _SEEK_TABLE_FRAME = 0x184D2A5E  # frame magic of the seek table in the seekable format
@@ -37,6 +39,7 @@ _INDEX_FRAME = 0x184D2A50  # first of the frame magics left to applications
 _CHECKSUMS = 0x80  # descriptor bit: every entry has a checksum
 _FRAME_BYTES = 1 << 20
 _WORDS_REMEMBERED = 600_000
+_WORDS_AT_ONCE = 20_000
 _BYTES_AT_ONCE = 6 << 20
 
 
@@ -53,49 +56,63 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {}
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        parts = []
-        for word in words:
-            ends = len(word) > 1 and word[-1] in ".," and word[-2].isalnum()
-            stem, mark = (word[:-1], word[-1]) if ends else (word, "")
-            parts.append((stem.lower() if stem.isascii() else stem, mark))
-        new = list({stem for stem, _ in parts}.union(["", ".", ","]) - self._known.keys())
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        learned = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
-        known = self._known
-        known.update(learned)
-        ids = [known[stem] + known[mark] for stem, mark in parts]
-        if len(known) > _WORDS_REMEMBERED:
-            for word in learned:
-                del known[word]
-        return ids
+        self._known = pa.array(["", ".", ","])
+        self._ids, self._sizes = self._tokenize(self._known)
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in one array, and how many each has."""
+        ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(at, _WORDS_AT_ONCE).to_pylist()
+            lists = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(lists), "<u4", sizes[-1].sum()))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_tokenize`, but looks up the words remembered."""
+        folded = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        ends = pc.match_substring_regex(folded, "[0-9A-Za-z][.,]$")
+        stems = pc.if_else(ends, pc.utf8_slice_codeunits(folded, 0, -1), folded).dictionary_encode()
+        marks = pc.if_else(ends, pc.if_else(pc.ends_with(folded, "."), 1, 2), 0)  # places in _known
+        place = pc.index_in(stems.dictionary, value_set=self._known)
+        new = stems.dictionary.filter(pc.is_null(place))
+        new_ids, new_sizes = self._tokenize(new)
+        ids, sizes = np.concatenate([self._ids, new_ids]), np.concatenate([self._sizes, new_sizes])
+        places = pc.fill_null(place, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        places[places < 0] = np.arange(len(self._sizes), len(sizes))
+        if len(self._known) < _WORDS_REMEMBERED:
+            self._known = pa.concat_arrays([self._known, new])[:_WORDS_REMEMBERED]
+            self._sizes = sizes[:_WORDS_REMEMBERED]
+            self._ids = ids[: self._sizes.sum()]
+        parts = np.stack([places[stems.indices.to_numpy()], marks.to_numpy()], axis=1)
+        return _pick(ids, sizes, parts.ravel()), sizes[parts].sum(axis=1)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, ``end_id`` after each text, and ids per text."""
-        trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts, ""))
-        # every text gets an empty last word, whose place the end id takes
-        closed = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
-        split = pc.ascii_split_whitespace(closed)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        end = np.array([end_id], dtype="<u4").tobytes()
-        ids = [x if w else end for w, x in zip(distinct, self._word_ids(distinct), strict=True)]
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        place = np.cumsum(sizes) - sizes
-        which = words.indices.to_numpy()
-        counts = sizes[which]
-        ends = np.cumsum(counts)
-        source = np.repeat(place[which] - (ends - counts), counts) + np.arange(counts.sum())
-        flat = np.frombuffer(b"".join(ids), dtype="<u4")[source]
-        offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return flat, np.diff(np.concatenate([[0], ends])[offsets])
+        words, n_words = split_words(texts)
+        coded = words.dictionary_encode()
+        which = coded.indices.to_numpy()
+        ids, sizes = self._word_ids(coded.dictionary.cast(pa.string()))
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])[np.cumsum(n_words)]
+        return np.insert(_pick(ids, sizes, which), ends, end_id), np.diff(ends, prepend=0) + 1
+
+
+def _pick(ids: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The ids of the words numbered ``which``; ``ids`` holds those of all words, ``sizes`` how many each has."""
+    starts, counts = (np.cumsum(sizes) - sizes)[which], sizes[which]
+    before = np.cumsum(counts) - counts
+    return ids[np.repeat(starts - before, counts) + np.arange(counts.sum())]
 
 
 @functools.cache
 def _encoder(tokenizer_json: str) -> Encoder:
-    """One encoder per Python process, so that a worker's later tasks know its words."""
+    """One encoder per Python process, so that a worker's later tasks know its words.
+
+    Spark runs a task on every core, so the tokenizer gets no threads of its own: they would
+    compete with the other tasks.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(tokenizer_json)
 
 
