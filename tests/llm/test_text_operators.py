@@ -188,9 +188,9 @@ def test_encoder_remembers_the_first_words_of_a_large_batch(monkeypatch):
         def __init__(self, tokenizer):
             self.tokenizer, self.words = tokenizer, 0
 
-        def encode_batch_fast(self, words, **options):
-            self.words += len(words)
-            return self.tokenizer.encode_batch_fast(words, **options)
+        def encode(self, text, **options):
+            self.words += len(text.split())
+            return self.tokenizer.encode(text, **options)
 
     monkeypatch.setattr(token_files, "_WORDS_REMEMBERED", 100)
     encoder = token_files.Encoder(_vocabulary())

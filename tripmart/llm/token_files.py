@@ -15,7 +15,6 @@ decompresses only those.
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 import struct
 import uuid
@@ -39,7 +38,7 @@ _INDEX_FRAME = 0x184D2A50  # first of the frame magics left to applications
 _CHECKSUMS = 0x80  # descriptor bit: every entry has a checksum
 _FRAME_BYTES = 1 << 20
 _WORDS_REMEMBERED = 600_000
-_WORDS_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 200
 _BYTES_AT_ONCE = 6 << 20
 
 
@@ -56,6 +55,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.no_truncation()
         self._known = pa.array(["", ".", ","])
         self._ids, self._sizes = self._tokenize(self._known)
 
@@ -64,9 +64,12 @@ class Encoder:
         ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
         for at in range(0, len(words), _WORDS_AT_ONCE):
             some = words.slice(at, _WORDS_AT_ONCE).to_pylist()
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, lists), np.int64, len(lists)))
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), "<u4", sizes[-1].sum()))
+            # one text of several words takes less time than a text for each
+            coded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids.append(np.array(coded.ids, "<u4"))
+            starts = np.fromiter((start for start, _ in coded.offsets), np.int64, len(ids[-1]))
+            ends = np.cumsum([len(word) + 1 for word in some])
+            sizes.append(np.bincount(np.searchsorted(ends, starts, "right"), minlength=len(some)))
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
