@@ -97,7 +97,7 @@ def test_streams_read_a_replaced_file_again(spark, scratch, smoke_dir, small_dir
     file = f"{tables}/yellow_trips.parquet"
     for source in (smoke_dir, smoke_dir, small_dir):
         if source == small_dir or not os.path.exists(file):
-            shutil.copy(f"{source}/yellow_trips.parquet", file)
+            shutil.copyfile(f"{source}/yellow_trips.parquet", file)  # the given tables may be read-only
         status = jobs.stream_validate_split(spark, tables).first()
         assert (status.reconciliation_status, status.bronze_rows) == ("PASS", spark.read.parquet(file).count())
         stream = jobs.stream_hourly_demand(spark, tables).agg({"trip_count": "sum"}).first()[0]
